@@ -1,6 +1,8 @@
 """The business rules, each stated once and shared by batch jobs, streams and reports."""
 
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,15 +11,17 @@ from bookwright.schema import ACCEPTED, EXPIRED, INVALID_MATURITY_DATE, LOWER_VE
 
 RunDate = date | Column
 
+DECIDING_FIELDS = ("trade_id", "version", "maturity_date", "updated_at")
+
+
+def all_present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter reaches Parquet scans."""
+    return reduce(and_, [F.col(name).isNotNull() for name in names])
+
 
 def is_complete() -> Column:
-    """Whether an event has the four fields without which the rules cannot decide on it."""
-    return (
-        F.col("trade_id").isNotNull()
-        & F.col("version").isNotNull()
-        & F.col("maturity_date").isNotNull()
-        & F.col("updated_at").isNotNull()
-    )
+    """Whether an event has the fields without which the rules cannot decide on it."""
+    return all_present(*DECIDING_FIELDS)
 
 
 def has_matured(run_date: RunDate) -> Column:

@@ -113,15 +113,20 @@ def normalize(lines: DataFrame) -> DataFrame:
     return well_formed(decode_trades(lines)).drop("line_text")
 
 
-def label_origins(event_lines: DataFrame, snapshot_lines: DataFrame | None) -> DataFrame:
-    """Both inputs of a run in one table, told apart by ``origin``.
+def keep_malformed_text(decoded: DataFrame, source: str = "line_text") -> DataFrame:
+    """Blank out the source of well-formed rows, which need not be stored beside their fields."""
+    return decoded.withColumn(source, F.when(F.col("problem").isNotNull(), F.col(source)))
 
-    Blank snapshot lines are padding and are left out; a blank event line stays, as a fault.
-    """
+
+def filled(snapshot_lines: DataFrame) -> DataFrame:
+    """A snapshot without its blank lines. There they are padding; among events, a fault."""
+    return snapshot_lines.where(~parsing.is_blank(F.col("line_text")))
+
+
+def label_origins(event_lines: DataFrame, snapshot_lines: DataFrame | None) -> DataFrame:
+    """Both inputs of a run in one table, told apart by ``origin``."""
     events = event_lines.withColumn("origin", F.lit(EVENTS))
     if snapshot_lines is None:
         return events
-    filled = snapshot_lines.where(~parsing.is_blank(F.col("line_text")))
-    return events.unionByName(
-        filled.withColumn("origin", F.lit(SNAPSHOT)), allowMissingColumns=True
-    )
+    stored = filled(snapshot_lines).withColumn("origin", F.lit(SNAPSHOT))
+    return events.unionByName(stored, allowMissingColumns=True)

@@ -9,7 +9,7 @@ needs none: an accepted event never lowers the version and a rejected one never
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import cached_property
 
@@ -77,6 +77,15 @@ class Reconciliation:
         events = self.records.where("is_event")
         return SlicedWindow(events, self.keys, ["is_event", *self.order], self.event_count)
 
+    def carrying(self, *fields: str) -> "Reconciliation":
+        """The same reconciliation with only the deciding columns and ``fields``.
+
+        Catalyst does not prune columns out of the whole rows that :meth:`current` chooses from.
+        """
+        needed = {*rules.DECIDING_FIELDS, *self.keys, *self.precedence, *fields}
+        kept = [name for name in self.records.columns if name in needed]
+        return replace(self, records=self.records.select(*kept))
+
     def contender(self, *fields: str) -> Column:
         """A struct with ``fields`` whose maximum over records is the current one among them."""
         carried = [name for name in fields if name not in self.precedence]
@@ -114,7 +123,8 @@ class Reconciliation:
 
     def valid(self) -> DataFrame:
         """The current row of every trade with an event, even if that is still the stored row."""
-        return refresh_status(self.current().where("touched"), self.run_date).select(*TRADE_FIELDS)
+        touched = self.carrying(*TRADE_FIELDS[:-1]).current().where("touched")
+        return refresh_status(touched, self.run_date).select(*TRADE_FIELDS)
 
     def whole_book(self) -> DataFrame:
         """Every stored or accepted trade, with expiry applied also to those without events.
@@ -212,6 +222,17 @@ def audit_records(records: DataFrame, clock: datetime | None, *carried: str) ->
     return stamped.select(*AUDIT.names, *carried)
 
 
+def both_routes(routed: DataFrame, clock: datetime | None) -> DataFrame:
+    """Routed records as one flat table, in which ``route`` is ``valid`` or ``rejected``."""
+    is_rejected = F.col("reason").isNotNull()
+    return routed.select(
+        F.when(is_rejected, "rejected").otherwise("valid").alias("route"),
+        *TRADE_FIELDS,
+        "reason",
+        F.when(is_rejected, time_stamp(clock)).alias("rejected_at"),
+    )
+
+
 def flatten_audit(audit: DataFrame) -> DataFrame:
     """Audit records with the payload spread into columns; key and version stay the record's own."""
     fields = [name if name in AUDIT.names else f"payload.{name}" for name in TRADE_FIELDS]
@@ -220,7 +241,7 @@ def flatten_audit(audit: DataFrame) -> DataFrame:
 
 
 def side_by_side(valid: DataFrame, audit: DataFrame) -> DataFrame:
-    """A run's two outputs as one flat table, told apart by ``route``."""
+    """A run's two stored outputs in the flat form of :func:`both_routes`."""
     return valid.select(F.lit("valid").alias("route"), "*").unionByName(
         flatten_audit(audit).withColumn("route", F.lit("rejected")), allowMissingColumns=True
     )

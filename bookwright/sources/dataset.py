@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bookwright.schema import AUDIT, BOOK, LONG, MESSAGE, STAGING, TEXT, TIME, TRADE, layout
+from bookwright.session import spread
 
 TABLES = {
     "trade_events": layout(layout(seq=LONG), TRADE, received_at=TIME),
@@ -23,3 +24,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table under its declared schema, which spares Spark from reading footers to infer it."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of JSON lines, spread over the cores for decoding."""
+    return spread(read_table(spark, data_dir, name), "seq")
