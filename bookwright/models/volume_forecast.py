@@ -9,6 +9,8 @@ from bookwright.functions.times import EPOCH, HOUR, as_utc, floor_time, micros,
 
 HISTORY = timedelta(weeks=4)
 
+_MIN_DAYS_OF_A_KIND = 3
+
 
 def _hourly_counts(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """``actual_events`` for every hour of the period, silent hours included."""
@@ -22,32 +24,47 @@ def _hourly_counts(events: DataFrame, start: datetime, end: datetime) -> DataFra
     return counted.withColumn("actual_events", F.coalesce("count", F.lit(0)))
 
 
+def _with_usual_count(hours: DataFrame) -> DataFrame:
+    """Add ``usual``: the median for that hour on days of its kind, working days or weekends.
+
+    While a kind has too few days for a median to outvote one bad day, all days stand in for it.
+    """
+    is_weekend = F.weekday(utc_date("hour_start")) >= 5
+    any_day = Window.partitionBy("hour_of_day")
+    like_days = Window.partitionBy("hour_of_day", is_weekend)
+    medians = hours.withColumns(
+        {
+            "of_all": F.median("observed").over(any_day),
+            "of_kind": F.median("observed").over(like_days),
+            "days": F.count("observed").over(like_days),
+        }
+    )
+    has_enough = F.min("days").over(Window.partitionBy(is_weekend)) >= _MIN_DAYS_OF_A_KIND
+    usual = F.coalesce(F.when(has_enough, F.col("of_kind")), "of_all", F.lit(0.0))
+    return medians.select(*hours.columns, usual.alias("usual"))
+
+
 def forecast_volume(events: DataFrame, cutoff: datetime, hours: int = 72) -> DataFrame:
     """Forecast and actual count for each hour from ``cutoff``, learnt from the weeks before it.
 
-    The forecast is the usual count for that hour of a working day or weekend, times the level that
-    the same weekday last had. Both are medians, so an outage and the rush after it are not learnt.
-    Everything after the first aggregation works on one row per hour.
+    The forecast is the usual count for that hour, times the level that the same weekday last had.
+    Both are medians, so an outage and the rush after it are not learnt. Everything after the first
+    aggregation works on one row per hour.
     """
     cutoff = as_utc(cutoff)
     if (cutoff - EPOCH) % HOUR:
         raise ValueError("The cutoff must be a full hour.")
     hour_start, actual, day = F.col("hour_start"), F.col("actual_events"), utc_date("hour_start")
     has_begun = F.sum(actual).over(Window.orderBy(hour_start)) > 0
-    observed = F.median("observed")
-    usual = F.coalesce(
-        observed.over(Window.partitionBy("hour_of_day", F.weekday(day) >= 5)),
-        observed.over(Window.partitionBy("hour_of_day")),
-        F.lit(0.0),
-    )
     level = F.median(F.try_divide("observed", "usual")).over(Window.partitionBy(day))
-    weekday_level = F.last("level", True).over(Window.partitionBy(F.weekday(day)).orderBy(hour_start))
+    same_weekday = Window.partitionBy(F.weekday(day)).orderBy(hour_start)
+    last_level = F.coalesce(F.last("level", ignorenulls=True).over(same_weekday), F.lit(1.0))
     return (
         _hourly_counts(events, cutoff - HISTORY, cutoff + hours * HOUR)
         .withColumn("observed", F.when(has_begun & (hour_start < cutoff), actual))
-        .withColumn("usual", usual)
+        .transform(_with_usual_count)
         .withColumn("level", level)
-        .withColumn("forecast_events", F.col("usual") * F.coalesce(weekday_level, F.lit(1.0)))
+        .withColumn("forecast_events", F.col("usual") * last_level)
         .where(hour_start >= cutoff)
         .select(hour_start, actual, "forecast_events")
     )

@@ -66,6 +66,17 @@ def merge_trades(
     return both.withColumn("merged", merged).select("trade_id", "merged.*")
 
 
+def merge_in_turn(book: DataFrame, staging: DataFrame) -> DataFrame:
+    """The book after merging the batches of ``staging`` one after the other.
+
+    That differs from merging them at once only for a new trade whose first batch has no version,
+    which no later batch can overwrite. So two merges suffice: each trade's first batch, then all.
+    """
+    earliest_last = staging.withColumn("age", F.bitwise_not("batch_id"))
+    openers = greatest_per_key(earliest_last, ["trade_id"], ["age", "version", "seq"])
+    return merge_trades(merge_trades(book, openers.where(F.col("version").isNull())), staging)
+
+
 def preview_merge(book: DataFrame, staging: DataFrame) -> DataFrame:
     """The chosen staged rows with the ``stored_version`` and ``merge_action`` that await them."""
     action = (

@@ -11,8 +11,12 @@ from bookwright.operators.decode import normalize
 from bookwright.operators.reconcile import audit_records, flatten_audit
 from bookwright.plans.export import export_events, export_snapshot
 from bookwright.queries import sql_parts as sql
-from bookwright.queries.reconciliation import RECONCILE_TRADES_SQL, reconcile_trades, typed_run
-from bookwright.queries.sandbox import CLOCK, RUN_DATE, Sandbox
+from bookwright.queries.reconciliation import (
+    RECONCILE_TRADES_SQL,
+    REJECTION_AUDIT_SQL,
+    reconcile_trades,
+)
+from bookwright.queries.sandbox import CLOCK, RUN_DATE, Sandbox, typed_run
 from bookwright.schema import AUDIT, BOOK, TRADE, TRADE_FIELDS
 from bookwright.sinks.folders import OutputFolder
 from bookwright.sinks.tables import AppendTable
@@ -20,6 +24,7 @@ from bookwright.sinks.topics import FolderTopic, rejection_messages, trade_messa
 from bookwright.sources.dataset import read_table
 from bookwright.sources.lines import read_lines
 
+# JSON text carries times without a fraction.
 _IN_WHOLE_SECONDS = "* REPLACE (date_trunc('second', updated_at) AS updated_at)"
 
 
@@ -92,7 +97,7 @@ def sink_valid_jsonl(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     return folder.replace(reconcile_trades(spark, data_dir, run_date))
 
 
-SINK_VALID_JSONL_SQL = RECONCILE_TRADES_SQL
+SINK_VALID_JSONL_SQL = f"SELECT {_IN_WHOLE_SECONDS} FROM ({RECONCILE_TRADES_SQL})"
 
 
 def sink_valid_table(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -114,8 +119,8 @@ def sink_rejected_jsonl(
     return flatten_audit(folder.replace(records))
 
 
-SINK_REJECTED_JSONL_SQL = f"""{sql.TYPED_RUN}
-    SELECT {sql.FIELDS}, reason, {sql.NOW} AS rejected_at FROM classified WHERE reason IS NOT NULL"""
+_REJECTIONS = f"SELECT * EXCLUDE (seq) FROM ({REJECTION_AUDIT_SQL})"
+SINK_REJECTED_JSONL_SQL = f"SELECT {_IN_WHOLE_SECONDS} FROM ({_REJECTIONS})"
 
 
 def sink_rejected_table(
@@ -127,4 +132,4 @@ def sink_rejected_table(
     return flatten_audit(table.read().drop("run_id"))
 
 
-SINK_REJECTED_TABLE_SQL = f"{SINK_REJECTED_JSONL_SQL} UNION ALL SELECT * FROM {sql.FLAT_AUDIT_LOG}"
+SINK_REJECTED_TABLE_SQL = f"{_REJECTIONS} UNION ALL SELECT * FROM {sql.FLAT_AUDIT_LOG}"

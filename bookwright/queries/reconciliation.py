@@ -12,7 +12,7 @@ from bookwright.operators.decode import normalize
 from bookwright.plans.catch_up import catch_up
 from bookwright.queries import sql_parts as sql
 from bookwright.queries.intake import snapshot_last_wins
-from bookwright.queries.sandbox import CLOCK, RUN_DATE, Sandbox, events_and_book
+from bookwright.queries.sandbox import CLOCK, RUN_DATE, Sandbox, events_and_book, typed_run
 from bookwright.reports import decisions
 from bookwright.schema import (
     AUDIT,
@@ -29,11 +29,6 @@ from bookwright.sinks.tables import AppendTable, ReplaceTable
 from bookwright.sources.dataset import read_line_table, read_table
 
 
-def typed_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> ops.Reconciliation:
-    """The reconciliation of the dataset's typed events with its book."""
-    return ops.reconcile(*events_and_book(spark, data_dir), run_date=run_date)
-
-
 def reconcile_trades(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The current row of every trade that the events touch."""
     return typed_run(spark, data_dir, run_date).valid()

@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bookwright.operators.reconcile import Reconciliation, reconcile
 from bookwright.session import scratch_path
 from bookwright.sinks.tables import AppendTable, register_table, sql_text
 from bookwright.sources.dataset import TABLES, read_table, table_path
@@ -20,6 +21,11 @@ def events_and_book(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return read_table(spark, data_dir, "trade_events"), read_table(spark, data_dir, "trade_book")
 
 
+def typed_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> Reconciliation:
+    """The reconciliation of the dataset's typed events with its book."""
+    return reconcile(*events_and_book(spark, data_dir), run_date=run_date)
+
+
 class Sandbox:
     """A new folder and database inside the shared folder, for one job over a dataset."""
 

@@ -24,7 +24,9 @@ _FIRST_DAY = f"(SELECT min({_ARRIVAL_DAY}) FROM trade_messages)"
 _LAST_DAY = f"(SELECT max({_ARRIVAL_DAY}) FROM trade_messages)"
 _IN_WINDOW = "updated_at, version, message_id"
 _WINDOWS = sql.reconciled_per("window_start", sql.MESSAGE_EVENTS, sql.DAY, _IN_WINDOW)
-_LIVE_BOOK = sql.reconciled(sql.MESSAGE_EVENTS, day=_ARRIVAL_DAY, order=f"window_start, {_IN_WINDOW}")
+LIVE_BOOK_RUN = sql.reconciled(
+    sql.MESSAGE_EVENTS, day=_ARRIVAL_DAY, order=f"window_start, {_IN_WINDOW}"
+)
 
 
 def scan_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +126,7 @@ def stream_continuous_reconcile(spark: SparkSession, data_dir: str) -> DataFrame
     return book.read()
 
 
-STREAM_CONTINUOUS_RECONCILE_SQL = f"{_LIVE_BOOK} SELECT {sql.trade_on(_LAST_DAY)} FROM latest"
+STREAM_CONTINUOUS_RECONCILE_SQL = f"{LIVE_BOOK_RUN} SELECT {sql.trade_on(_LAST_DAY)} FROM latest"
 
 
 def stream_instant_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +151,7 @@ def stream_live_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.read()
 
 
-STREAM_LIVE_EXPOSURE_SQL = f"""{_LIVE_BOOK}
+STREAM_LIVE_EXPOSURE_SQL = f"""{LIVE_BOOK_RUN}
     SELECT portfolio, count(*) AS trades, sum({sql.NOTIONAL}) AS notional
     FROM latest WHERE {sql.is_live(_LAST_DAY)} GROUP BY portfolio"""
 
@@ -162,7 +164,7 @@ def stream_expiry_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return notices.read()
 
 
-STREAM_EXPIRY_NOTICES_SQL = f"""{_LIVE_BOOK},
+STREAM_EXPIRY_NOTICES_SQL = f"""{LIVE_BOOK_RUN},
     midnights AS (
         SELECT unnest(generate_series({_FIRST_DAY} + 1, {_LAST_DAY}, INTERVAL 1 DAY))::DATE
             AS expired_on)

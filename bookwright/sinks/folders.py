@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bookwright.functions.json_text import WIRE_FORMAT
+from bookwright.schema import TEXT, layout
 from bookwright.session import no_rows
 from bookwright.sinks.editions import Editions
 
@@ -50,7 +51,7 @@ class OutputFolder:
         """The latest rows for every value of ``column``, which comes back as text."""
         parts = self._editions.latest_parts(column)
         if not parts:
-            return no_rows(self._spark, schema).withColumn(column, F.lit(""))
+            return no_rows(self._spark, layout(schema, **{column: TEXT}))
         folder_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
         rows = self._reader(schema).load(list(parts.values()))
         return rows.withColumn(column, F.substring_index(folder_name, "=", -1))
