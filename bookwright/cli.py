@@ -19,6 +19,7 @@ from bookwright.plans.scheduled import run_scheduled
 from bookwright.queries.index import all_queries
 from bookwright.schema import AUDIT, BOOK
 from bookwright.session import build_session
+from bookwright.sinks.editions import Editions
 from bookwright.sinks.outputs import Outputs
 from bookwright.sinks.tables import AppendTable, ReplaceTable
 from bookwright.sinks.topics import FolderTopic, KafkaTopic, rejection_messages, trade_messages
@@ -29,6 +30,7 @@ from bookwright.streaming.followers import AuditTrail, ExpiryNotices, LiveExposu
 from bookwright.streaming.landing import Quarantine
 from bookwright.streaming.monitors import AmendmentSessions, LateArrivals, SurgeAlerts, Throughput
 from bookwright.streaming.stream import Stream
+from bookwright.streaming.windowed import merge_windows
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -63,6 +65,7 @@ _HELP = {
     "clock": "the UTC time put on rejections; by default now",
     "every": "seconds between batches; without it, stop when no message is left",
     "allowed-delay": "seconds to wait for a window's messages, dropping later ones",
+    "folder": "an output folder, or the folder <table>.editions of a table",
     "data": "a dataset folder",
     "query": "the name of a query; the subcommand 'queries' lists them",
 }
@@ -178,7 +181,8 @@ def _live(spark: SparkSession, args: Namespace) -> None:
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Watch a topic's throughput, lateness, surges of bad messages and amendment storms."""
     stream = _stream(spark, args)
-    stream.run(*[step(stream) for step in (Throughput, LateArrivals, SurgeAlerts, AmendmentSessions)])
+    monitors = (Throughput, LateArrivals, SurgeAlerts, AmendmentSessions)
+    stream.run(*[monitor(stream) for monitor in monitors])
 
 
 @_command("merge", "staging-table book-table", "log-table")
@@ -190,6 +194,12 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
         curate.merge_staging(spark, args.staging_table, args.book_table)
 
 
+@_command("merge-windows", "valid-table book-table")
+def _merge_windows(spark: SparkSession, args: Namespace) -> None:
+    """Merge the valid rows of a windowed stream into the book."""
+    merge_windows(spark, args.valid_table, args.book_table)
+
+
 @_command("compact", "staging-table book-table")
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Shrink staging to the rows that would still change the book."""
@@ -236,6 +246,13 @@ def _publish_rejections(spark: SparkSession, args: Namespace) -> None:
     _publish(rejection_messages(audit.read()), args)
 
 
+@_command("superseded", "folder")
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the editions in an output folder that newer ones have replaced, newest first."""
+    for path in Editions(spark, args.folder).superseded():
+        print(path)
+
+
 @_command("query", "query data", "output")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a query on a dataset; show its first rows, or write all of them as Parquet."""

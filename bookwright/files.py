@@ -32,7 +32,9 @@ class Location:
             return []
         found = self._store.listStatus(self._path)
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-        return sorted(path.getName() for path in paths)
+        # Joined in the JVM, because fetching the entries one by one costs two calls each.
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""

@@ -42,7 +42,8 @@ def _before_end_mark(text: Column, mark_field: str) -> Column:
     Spark's parsers stop at the end of the first value, so they would take two objects run together
     for one. The mark is read as the array's second element only if the text is exactly one value.
     """
-    return F.concat(F.lit(f'{{"{_WRAPPER}":['), text, F.lit(f',{{"{mark_field}":"{_END_MARK}"}}]}}'))
+    mark = f'{{"{mark_field}":"{_END_MARK}"}}'
+    return F.concat(F.lit(f'{{"{_WRAPPER}":['), text, F.lit(f",{mark}]}}"))
 
 
 def scan_object(text: Column, fields: Sequence[str]) -> Column:

@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookwright.functions.rules import all_present
-from bookwright.functions.times import DAY, as_utc, micros, micros_between, seconds_between, utc_date
+from bookwright.functions.times import (
+    DAY,
+    as_utc,
+    micros,
+    micros_between,
+    seconds_between,
+    utc_date,
+)
 from bookwright.operators.sliced_window import SlicedWindow, min_before
 from bookwright.session import cached, materialize, scratch_path
 
@@ -59,14 +66,18 @@ def _with_risk(trades: DataFrame, training: DataFrame) -> DataFrame:
     """
     label = F.col("amended").cast("double").alias("label")
     with cached(training.groupBy(*_FEATURES, label).count()) as examples:
-        total, amended = examples.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
+        weight = F.col("count")
+        total, amended = examples.agg(F.sum(weight), F.sum(weight * F.col("label"))).first()
         if not total or amended in (0, total):
             return trades.withColumn("risk", F.lit(((amended or 0) + 1) / ((total or 0) + 2)))
         hasher = FeatureHasher(
             inputCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES
         )
         regression = LogisticRegression(
-            weightCol="count", regParam=1 / (_PRIOR_VARIANCE * total), standardization=False, tol=1e-4
+            weightCol="count",
+            regParam=1 / (_PRIOR_VARIANCE * total),
+            standardization=False,
+            tol=1e-4,
         )
         model_path = scratch_path(trades.sparkSession, "amendment-risk")
         regression.fit(hasher.transform(examples)).save(model_path)
@@ -83,7 +94,8 @@ def amendment_risks(events: DataFrame, scored_from: datetime, scored_until: date
     """
     scored_from, scored_until = as_utc(scored_from), as_utc(scored_until)
     received_at = F.col("received_at")
-    known = events.where(all_present("trade_id", "version") & (received_at < scored_until + HORIZON))
+    known = events.where(all_present("trade_id", "version"))
+    known = known.where(received_at < scored_until + HORIZON)
     trades = materialize(_first_events(known), "first-events")
     scored = _with_risk(
         trades.where((received_at >= scored_from) & (received_at < scored_until)),

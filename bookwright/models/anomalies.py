@@ -39,6 +39,7 @@ def amendment_signals(events: DataFrame, book: DataFrame, run_date: date) -> Dat
     replaced = F.col("replaced")
     changes_something = F.struct(*_WATCHED) != F.struct(*[f"replaced.{name}" for name in _WATCHED])
     new_counterparty = ~replaced["counterparty"].eqNullSafe(F.col("counterparty"))
+    gap = F.abs(seconds_between("replaced.updated_at", "updated_at"))
     return (
         run.classified(replaced=max_before(run.contender(*_WATCHED)))
         .where(is_accepted() & replaced.isNotNull() & changes_something)
@@ -48,7 +49,7 @@ def amendment_signals(events: DataFrame, book: DataFrame, run_date: date) -> Dat
             F.max(_relative_move("price")).alias("price_move"),
             F.max(_relative_move("quantity")).alias("size_move"),
             F.count_if(new_counterparty).alias("counterparty_changes"),
-            F.min(F.abs(seconds_between("replaced.updated_at", "updated_at"))).alias("shortest_gap"),
+            F.min(gap).alias("shortest_gap"),
         )
     )
 

@@ -1,7 +1,7 @@
 """A line of price against tenor per instrument, fitted by least absolute deviations.
 
-Such a line ignores how wrong a mistyped price is, but has no closed form. Following the idea of Park
-and Klabjan, "An aggregate and iterative disaggregate algorithm" (2016), Spark condenses an
+Such a line ignores how wrong a mistyped price is, but has no closed form. Following the idea of
+Park and Klabjan, "An aggregate and iterative disaggregate algorithm" (2016), Spark condenses an
 instrument's trades into a grid of cells around a trial line, and the line is fitted to the cells'
 centres. Their error is a lower bound for every line, and the cells' extents give an upper bound for
 the fitted one. Where the two are not close yet, the grid is laid again around the fitted line.
@@ -39,7 +39,7 @@ def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
 
 
 def fit_weighted_line(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope of least weighted absolute error, by golden-section search of the slope."""
+    """Intercept and slope of least weighted absolute error, found by golden-section search."""
 
     def error(slope: float) -> float:
         rest = y - slope * x
@@ -97,18 +97,18 @@ def _cells(points: DataFrame, resolution: int) -> DataFrame:
         doublings = F.log2(F.abs(distance) + finest) - F.log2(F.lit(finest))
         return F.signum(distance) * F.ceil(doublings * resolution)
 
-    measured = points.withColumn("residual", _residual())
-    grid = [band(F.col("tenor") - F.col("middle"), 1.0), band(F.col("residual"), ABSOLUTE_TOLERANCE)]
-    extents = {
-        f"{prefix}{name}": aggregate(name)
-        for name in ("tenor", "residual")
-        for prefix, aggregate in (("", F.avg), ("min_", F.min), ("max_", F.max))
-    } | {"trades": F.count("*")}
     trial_line = ["instrument", "base", "slope"]
-    cells = measured.groupBy(*trial_line, *grid)
-    return cells.agg(*[each.alias(name) for name, each in extents.items()]).select(
-        *trial_line, *extents
+    cells = points.withColumn("residual", _residual()).groupBy(
+        *trial_line,
+        band(F.col("tenor") - F.col("middle"), 1.0).alias("across"),
+        band(F.col("residual"), ABSOLUTE_TOLERANCE).alias("up"),
     )
+    extents = [
+        aggregate(name).alias(f"{prefix}{name}")
+        for name in ("tenor", "residual")
+        for prefix, aggregate in (("", F.avg), ("min_", F.min), ("max_", F.max))
+    ]
+    return cells.agg(F.count("*").alias("trades"), *extents).drop("across", "up")
 
 
 def fit_price_curves(book: DataFrame, min_trades: int = 10) -> DataFrame:

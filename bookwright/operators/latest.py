@@ -15,8 +15,8 @@ def greatest_per_key(
 
     Every task reduces its own rows first, so a hot key sends one row per task into the shuffle.
     """
-    others = [name for name in rows.columns if name not in keys]
-    last = F.max_by(F.struct(*others), F.struct(*order)).alias("last")
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    last = F.max(F.struct(*order, *others)).alias("last")
     grouped = rows.groupBy(*keys).agg(last, *[total.alias(name) for name, total in totals.items()])
     return grouped.select(*keys, "last.*", *totals).select(*rows.columns, *totals)
 

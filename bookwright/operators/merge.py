@@ -6,11 +6,12 @@ both versions are known and the staged one is not lower. Nothing is ever deleted
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookwright.functions.rules import may_overwrite
 from bookwright.operators.latest import greatest_per_key
+from bookwright.operators.skew import split_by_keys
 from bookwright.operators.sliced_window import SlicedWindow, max_before, min_before
 from bookwright.schema import TRADE_FIELDS
 
@@ -24,57 +25,57 @@ SKIP = "SKIP"
 STAGING_ORDER = ("batch_id", "seq")
 
 
+class InvalidBookError(ValueError):
+    """The target of a merge has a null or repeated trade_id."""
+
+
 def choose_staged(staging: DataFrame, order: Sequence[str] = STAGING_ORDER) -> DataFrame:
     """Each trade's staged row of highest version, and its number of ``staged_rows``."""
     return greatest_per_key(staging, ["trade_id"], ["version", *order], staged_rows=F.count("*"))
 
 
-def require_unique_keys(book: DataFrame) -> DataFrame:
-    """``book``, made to fail when it is read if a trade_id is null or repeated.
-
-    The check shares its shuffle and sort with a following join on trade_id.
-    """
-
-    def holds(condition: Column, complaint: Column | str) -> Column:
-        return F.assert_true(condition, complaint).isNull()
-
-    copy_no = F.row_number().over(Window.partitionBy("trade_id").orderBy("trade_id"))
-    repeated = F.concat(F.lit("The book repeats trade_id "), "trade_id")
-    return (
-        book.where(holds(F.col("trade_id").isNotNull(), "The book has a null trade_id"))
-        .withColumn("copy_no", copy_no)
-        .where(holds(F.col("copy_no") == 1, repeated))
-        .drop("copy_no")
-    )
+def _check_keys(book: DataFrame) -> None:
+    """Parquet enforces no key. Only the key column is read and shuffled to check it."""
+    copies = book.groupBy("trade_id").count()
+    fault = copies.where(F.col("trade_id").isNull() | (F.col("count") > 1)).first()
+    if fault and fault.trade_id is None:
+        raise InvalidBookError("The book has a null trade_id")
+    if fault:
+        raise InvalidBookError(f"The book repeats trade_id {fault.trade_id}")
 
 
 def _packed(trades: DataFrame, name: str) -> DataFrame:
     return trades.select("trade_id", F.struct(*TRADE_FIELDS[1:]).alias(name))
 
 
-def merge_trades(
-    book: DataFrame, staging: DataFrame, order: Sequence[str] = STAGING_ORDER
-) -> DataFrame:
-    """The book after merging ``staging``, in which a trade may come any number of times."""
-    both = _packed(require_unique_keys(book), "stored").join(
-        _packed(choose_staged(staging, order), "staged"), "trade_id", "full"
-    )
-    takes_staged = F.col("stored").isNull() | may_overwrite(
-        F.col("staged.version"), F.col("stored.version")
-    )
-    merged = F.when(takes_staged, F.col("staged")).otherwise(F.col("stored"))
+def _upsert(book: DataFrame, chosen: DataFrame) -> DataFrame:
+    stored, staged = F.col("stored"), F.col("staged")
+    both = _packed(book, "stored").join(_packed(chosen, "staged"), "trade_id", "full")
+    takes_staged = stored.isNull() | may_overwrite(staged["version"], stored["version"])
+    merged = F.when(takes_staged, staged).otherwise(stored)
     return both.withColumn("merged", merged).select("trade_id", "merged.*")
 
 
-def merge_in_turn(book: DataFrame, staging: DataFrame) -> DataFrame:
-    """The book after merging the batches of ``staging`` one after the other.
-
-    That differs from merging them at once only for a new trade whose first batch has no version,
-    which no later batch can overwrite. So two merges suffice: each trade's first batch, then all.
-    """
+def _unversioned_openers(staging: DataFrame) -> DataFrame:
+    """The row that stands for a trade in its first batch, where that row has no version."""
     earliest_last = staging.withColumn("age", F.bitwise_not("batch_id"))
     openers = greatest_per_key(earliest_last, ["trade_id"], ["age", "version", "seq"])
-    return merge_trades(merge_trades(book, openers.where(F.col("version").isNull())), staging)
+    return openers.where(F.col("version").isNull())
+
+
+def merge_trades(
+    book: DataFrame, staging: DataFrame, order: Sequence[str] = STAGING_ORDER, in_turn: bool = False
+) -> DataFrame:
+    """The book after merging ``staging``, in which a trade may come any number of times.
+
+    With ``in_turn``, the result is that of merging batch after batch. It differs only for a new
+    trade whose first batch has no version, since no later batch can overwrite that row.
+    """
+    _check_keys(book)
+    named, others = split_by_keys(book, staging, ["trade_id"], staging.count())
+    if in_turn:
+        named = _upsert(named, _unversioned_openers(staging))
+    return _upsert(named, choose_staged(staging, order)).unionByName(others.select(*TRADE_FIELDS))
 
 
 def preview_merge(book: DataFrame, staging: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ SAMPLED_PER_HOT_GROUP = 128
 SLICES_PER_HOT_GROUP = 4
 
 # The most 8-byte key hashes that are ever broadcast.
-MAX_BROADCAST_KEYS = 4_000_000
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def group_hash(keys: Sequence[str]) -> Column:
@@ -104,15 +104,23 @@ def salted_join(
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 
-def prune_to_keys(
+def split_by_keys(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int
-) -> DataFrame:
-    """Drop rows whose key is not in ``wanted`` before they are shuffled, where that is cheap.
+) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows whose key may be in ``wanted``, and rows whose key is not.
 
     This spares a small batch from shuffling a large book. ``wanted_count`` bounds the size of
-    ``wanted``; if that is too much to broadcast, all rows stay. Callers must tolerate extra rows.
+    ``wanted``; if that is too much to broadcast, all rows are in the first part.
     """
     if wanted_count > MAX_BROADCAST_KEYS:
-        return rows
-    hashes = wanted.select(group_hash(keys).alias("wanted")).distinct()
-    return rows.join(F.broadcast(hashes), group_hash(keys) == F.col("wanted"), "left_semi")
+        return rows, rows.where(F.lit(False))
+    hashes = F.broadcast(wanted.select(group_hash(keys).alias("wanted")).distinct())
+    matches = group_hash(keys) == F.col("wanted")
+    return rows.join(hashes, matches, "left_semi"), rows.join(hashes, matches, "left_anti")
+
+
+def prune_to_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int
+) -> DataFrame:
+    """The first part of :func:`split_by_keys`: all rows with a wanted key, and perhaps others."""
+    return split_by_keys(rows, wanted, keys, wanted_count)[0]

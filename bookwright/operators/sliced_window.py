@@ -160,11 +160,15 @@ class SlicedWindow:
         position = F.struct(group_hash(self._keys).alias("group"), *self._order)
         strides = [1 << bit for bit in reversed(range(len(self._cut_groups).bit_length()))]
 
-        def advance(passed: Column, stride: Column) -> Column:
-            is_passed = F.try_element_at(self._cuts, passed + stride) <= position
-            return F.when(is_passed, passed + stride).otherwise(passed)
+        def search(sought: Column) -> Column:
+            def advance(passed: Column, stride: Column) -> Column:
+                is_passed = F.try_element_at(self._cuts, passed + stride) <= sought
+                return F.when(is_passed, passed + stride).otherwise(passed)
 
-        return F.when(self._is_hot, F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
+            return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+        # As a lambda's argument, the position is built once per row and not once per stride.
+        return F.when(self._is_hot, F.transform(F.array(position), search)[0]).otherwise(0)
 
     def _other_slices(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """For each slice of a hot group, what the group's other slices add to each measure."""

@@ -76,7 +76,8 @@ def _reconciled(spark: SparkSession, run: BatchRun) -> Iterator[_Results]:
         records = tag_records(intake.events, intake.stored)
         reconciliation = Reconciliation(records, run_date, event_count=intake.counts.events)
         with cached(reconciliation.routed().drop("seq")) as routed:
-            yield _Results(valid_rows(routed), audit_records(routed, clock), run_date, intake.counts)
+            audit = audit_records(routed, clock)
+            yield _Results(valid_rows(routed), audit, run_date, intake.counts)
 
 
 def run_batch(spark: SparkSession, run: BatchRun, outputs: Outputs) -> LineCounts:

@@ -45,4 +45,5 @@ def catch_up(
     rejected = chain.rejected().withColumn("run_id", F.col("run_date").cast("string"))
     audit.append_runs(audit_records(rejected, clock, "run_id"), [day.isoformat() for day in days])
     current = chain.current().withColumn("accepted_on", F.coalesce("run_date", "accepted_on"))
-    return book.replace(refresh_status(current, days[-1]), {CAUGHT_UP_THROUGH: days[-1].isoformat()})
+    last_day = days[-1]
+    return book.replace(refresh_status(current, last_day), {CAUGHT_UP_THROUGH: str(last_day)})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bookwright.functions.rules import status_on
 from bookwright.functions.times import resolve_run_date
-from bookwright.operators.merge import batch_effects, merge_in_turn, merge_trades, still_effective
+from bookwright.operators.merge import batch_effects, merge_trades, still_effective
 from bookwright.operators.reconcile import refresh_status
 from bookwright.schema import BOOK, LONG, STAGING, layout
 from bookwright.sinks.tables import AppendTable, ReplaceTable
@@ -34,7 +34,7 @@ def stage(valid: DataFrame, staging_table: str, run_id: str) -> None:
 def merge_staging(spark: SparkSession, staging_table: str, book_table: str) -> DataFrame:
     """Merge everything in staging into the book, and return the new book.
 
-    A book with a null or repeated trade_id is refused. A merge that fails leaves the book as it was.
+    A book with a null or repeated trade_id is refused. A failed merge leaves the book as it was.
     """
     staged = AppendTable(spark, staging_table, STAGING, create=False).read()
     book = ReplaceTable(spark, book_table, BOOK)
@@ -61,7 +61,7 @@ def merge_new_batches(
         log.append(batch_effects(book.read(), pending.where(batch_id <= newest)), run_id)
         merged = log.read().where(F.col("run_id") == run_id).agg(F.max(batch_id)).first()[0]
         logged = pending.where(batch_id <= merged)
-        book.replace(merge_in_turn(book.read(), logged), {MERGED_THROUGH: merged})
+        book.replace(merge_trades(book.read(), logged, in_turn=True), {MERGED_THROUGH: merged})
     return log.read().select(*MERGE_LOG.names)
 
 

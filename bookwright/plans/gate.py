@@ -31,7 +31,8 @@ def gate_files(lines: DataFrame, ready_folder: str, held_folder: str) -> DataFra
     files = materialize(per_file, "checked-files")
 
     passed = F.col("first_bad_seq").isNull()
-    sorted_out = salted_join(lines, files.select("file_name", "first_bad_seq"), ["file_name"], "seq")
+    verdicts = files.select("file_name", "first_bad_seq")
+    sorted_out = salted_join(lines, verdicts, ["file_name"], "seq")
     # In a well-formed record, a line break can only be white space between two tokens.
     ready = sorted_out.where(passed).orderBy("seq").select(F.translate("line_text", "\r\n", "  "))
     held = OutputFolder(spark, held_folder, "parquet").replace(sorted_out.where(~passed))

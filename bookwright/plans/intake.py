@@ -76,6 +76,6 @@ def take_in(
         if strict and counts.malformed:
             example = intake.malformed.select("seq.file", "problem").first()
             raise MalformedInputError(
-                f"{counts.malformed} malformed line(s), such as in {example.file}: {example.problem}"
+                f"{counts.malformed} malformed line(s), as in {example.file}: {example.problem}"
             )
         yield intake

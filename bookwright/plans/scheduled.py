@@ -65,7 +65,7 @@ def run_scheduled(
 
 
 def summarize_runs(spark: SparkSession, valid_folder: str, rejected_folder: str) -> DataFrame:
-    """From the runs' output, per ``run_at`` and trade: its final row, if any, and its rejections."""
+    """What was written per ``run_at`` and trade: its final row, if any, and its rejections."""
     final = F.struct("version", "price", "updated_at", "status").alias("final")
     valid = OutputFolder(spark, valid_folder).read_parts(TRADE, RUN).select(RUN, "trade_id", final)
     audit = OutputFolder(spark, rejected_folder).read_parts(AUDIT, RUN)

@@ -91,7 +91,9 @@ REVIVED_TRADES_SQL = f"""{sql.TYPED_RUN},
     WHERE b.maturity_date < {sql.DAY}"""
 
 
-def ordering_rule_impact(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def ordering_rule_impact(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """How many version rejections come only from applying events in time order."""
     return decisions.ordering_impact(*events_and_book(spark, data_dir), run_date)
 
@@ -103,7 +105,8 @@ ORDERING_RULE_IMPACT_SQL = f"""
     SELECT trade_id, t.event_count, t.lower_version AS time_order_rejections,
         v.lower_version AS version_order_rejections
     FROM ({sql.TYPED_RUN} {_TOO_LOW_PER_TRADE}) t
-    JOIN ({sql.reconciled(order="version, updated_at, seq")} {_TOO_LOW_PER_TRADE}) v USING (trade_id)
+    JOIN ({sql.reconciled(order="version, updated_at, seq")} {_TOO_LOW_PER_TRADE}) v
+        USING (trade_id)
     WHERE t.lower_version > 0"""
 
 

@@ -28,7 +28,7 @@ NORMALIZE_TRADES_SQL = f"SELECT seq, {sql.FIELDS} FROM {sql.LINE_EVENTS}"
 
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unreadable event and snapshot lines, set aside with their first fault for senders to repair."""
+    """Unreadable event and snapshot lines, set aside with their first fault for repair."""
     lines = decode.label_origins(
         read_line_table(spark, data_dir, "trade_lines"),
         read_line_table(spark, data_dir, "snapshot_lines"),
@@ -103,8 +103,9 @@ def decode_json_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DECODE_JSON_PAYLOADS_SQL = f"""
-    SELECT message_id, body_text IS NOT NULL AS is_utf8, doc IS NOT NULL AS is_object, trade_id
-    FROM {sql.decoded("(SELECT *, try(decode(body)) AS body_text FROM trade_messages)", "body_text")}"""
+    SELECT message_id, try(decode(body)) IS NOT NULL AS is_utf8, doc IS NOT NULL AS is_object,
+        trade_id
+    FROM {sql.decoded("trade_messages", "try(decode(body))")}"""
 
 
 def _event_objects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,7 +120,8 @@ def classify_events(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
 
 
 CLASSIFY_EVENTS_SQL = f"""{sql.TYPED_RUN}
-    SELECT seq, trade_id, version, event_no, current_version, coalesce(reason, 'ACCEPTED') AS outcome
+    SELECT seq, trade_id, version, event_no, current_version,
+        coalesce(reason, 'ACCEPTED') AS outcome
     FROM classified"""
 
 
@@ -146,7 +147,9 @@ def running_version_bar(spark: SparkSession, data_dir: str, run_date: date = RUN
     """The version that was current just before each event, and whether the event raised it."""
     raises = ops.is_accepted() & ~F.col("version").eqNullSafe(F.col("current_version"))
     events = typed_run(spark, data_dir, run_date).events()
-    return events.select("seq", "trade_id", "version", "current_version", raises.alias("raises_bar"))
+    return events.select(
+        "seq", "trade_id", "version", "current_version", raises.alias("raises_bar")
+    )
 
 
 RUNNING_VERSION_BAR_SQL = f"""{sql.TYPED_RUN}
@@ -155,7 +158,9 @@ RUNNING_VERSION_BAR_SQL = f"""{sql.TYPED_RUN}
     FROM classified"""
 
 
-def reject_past_maturity(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def reject_past_maturity(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """The events rejected for having matured. That needs no history, so it is only a scan."""
     events = read_table(spark, data_dir, "trade_events")
     return events.where(is_complete() & has_matured(run_date)).select(
@@ -168,7 +173,9 @@ REJECT_PAST_MATURITY_SQL = f"""{sql.TYPED_RUN}
     FROM classified WHERE reason = 'INVALID_MATURITY_DATE'"""
 
 
-def reject_lower_version(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def reject_lower_version(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """The events rejected for a version below the current one, with that version."""
     events = typed_run(spark, data_dir, run_date).events()
     too_low = events.where(F.col("reason") == LOWER_VERSION)

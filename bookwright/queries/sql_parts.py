@@ -150,7 +150,8 @@ def reconciled(
 
 def reconciled_per(run: str, events: str, day: str, order: str) -> str:
     """:func:`reconciled` for independent runs, each against the snapshot."""
-    stored = f"(FROM (SELECT DISTINCT {run}, trade_id FROM events) JOIN {SNAPSHOT} USING (trade_id))"
+    touched = f"(SELECT DISTINCT {run}, trade_id FROM events)"
+    stored = f"(SELECT * FROM {touched} JOIN {SNAPSHOT} USING (trade_id))"
     return reconciled(events, stored, day, order, f"{run}, trade_id")
 
 
@@ -168,7 +169,8 @@ def chosen(staging: str = "trade_staging", order: str = "batch_id DESC, seq DESC
     """Each trade's staged row that a merge considers."""
     return f"""(
     SELECT *, count(*) OVER (PARTITION BY trade_id) AS staged_rows FROM {staging}
-    QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY version DESC NULLS LAST, {order}) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY trade_id ORDER BY version DESC NULLS LAST, {order}) = 1)"""
 
 
 def merged(staged: str) -> str:

@@ -98,7 +98,8 @@ def stream_window_reconcile(
 STREAM_WINDOW_RECONCILE_SQL = f"""{_WINDOWS}
     SELECT window_start, 'valid' AS route, {sql.trade_on()}, reason FROM latest
     UNION ALL
-    SELECT window_start, 'rejected', {sql.FIELDS}, reason FROM classified WHERE reason IS NOT NULL"""
+    SELECT window_start, 'rejected', {sql.FIELDS}, reason
+    FROM classified WHERE reason IS NOT NULL"""
 
 
 def stream_stage_merge(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -202,7 +203,8 @@ STREAM_LATE_ARRIVALS_SQL = f"""
     SELECT window_start,
         count(*) FILTER (arrived_at < window_start + INTERVAL 15 MINUTE) AS on_time,
         count(*) - on_time AS late, max(arrived_at) AS last_arrived_at
-    FROM (SELECT arrived_at, {sql.floor_time("updated_at")} AS window_start FROM {sql.MESSAGE_EVENTS})
+    FROM (
+        SELECT arrived_at, {sql.floor_time("updated_at")} AS window_start FROM {sql.MESSAGE_EVENTS})
     GROUP BY window_start"""
 
 

@@ -57,7 +57,8 @@ def largest_counterparties(book: DataFrame, run_date: date, places: int = 5) ->
     pairs = named.groupBy("portfolio", "counterparty").agg(*exposure_totals())
     # Spark applies this limit in every task before the shuffle, so no portfolio is gathered whole.
     ranking = Window.partitionBy("portfolio").orderBy(F.desc("notional"), "counterparty")
-    leaders = pairs.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    placed = pairs.withColumn("place", F.row_number().over(ranking))
+    leaders = placed.where(F.col("place") <= places)
     wholes = named.groupBy("portfolio").agg(F.sum(notional()).alias("whole"))
     share = F.try_divide("notional", "whole").alias("portfolio_share")
     return leaders.join(wholes, "portfolio").select(
@@ -94,7 +95,9 @@ def after_daily_runs(events: DataFrame, book: DataFrame) -> DataFrame:
     bounds = {
         "first_day": F.coalesce(F.unix_date("accepted_on"), F.lit(min(days, default=0))),
         "last_day": F.least(
-            F.unix_date("replaced_on") - 1, F.unix_date("maturity_date"), F.lit(max(days, default=0))
+            F.unix_date("replaced_on") - 1,
+            F.unix_date("maturity_date"),
+            F.lit(max(days, default=0)),
         ),
     }
 

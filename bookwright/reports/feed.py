@@ -88,7 +88,8 @@ def distinct_trades(events: DataFrame) -> DataFrame:
     days = Window.partitionBy("portfolio").orderBy(F.unix_date("received_on"))
 
     def since(first_day: int) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(days.rangeBetween(first_day, 0)))
+        period = days.rangeBetween(first_day, Window.currentRow)
+        return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(period))
 
     return daily.select(
         "portfolio",

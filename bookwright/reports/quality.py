@@ -9,10 +9,11 @@ from bookwright.schema import EXPIRED, LABELS, TRADE_FIELDS, VALID
 
 def _implausible_values() -> dict[str, Column]:
     """For each field that has such a test, the finding on a value that is present but doubtful."""
+    price = F.col("price")
     return {
         **{name: F.when(F.trim(name) == "", "BLANK") for name in LABELS},
         "quantity": F.when(F.col("quantity") <= 0, "NOT_POSITIVE"),
-        "price": F.when(~is_finite("price"), "NOT_FINITE").when(F.col("price") <= 0, "NOT_POSITIVE"),
+        "price": F.when(~is_finite(price), "NOT_FINITE").when(price <= 0, "NOT_POSITIVE"),
         "maturity_date": F.when(F.col("maturity_date") < F.col("trade_date"), "BEFORE_TRADE_DATE"),
         "status": F.when(~F.col("status").isin(VALID, EXPIRED), "UNKNOWN"),
     }
@@ -31,7 +32,7 @@ def field_faults(book: DataFrame) -> DataFrame:
 
 
 def snapshot_breaks(book: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """The trades on which the book and a loaded snapshot disagree. Status is derived and ignored."""
+    """The trades on which the book and a loaded snapshot disagree, status aside."""
     compared = [name for name in TRADE_FIELDS if name not in ("trade_id", "status")]
     ours, theirs = F.col("book"), F.col("snapshot")
     both = book.select("trade_id", F.struct(*compared).alias("book")).join(

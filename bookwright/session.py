@@ -19,6 +19,7 @@ _DEFAULTS = {
     # Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -75,9 +76,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def spread(scan: DataFrame, by: str) -> DataFrame:
-    """Deal a plain scan out over all cores if its files would leave most of them idle.
+    """Deal a plain scan out over all cores if its files would leave half of them idle.
 
     That happens with a few files that cannot be split, and pays off before costly work per row.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, by) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, by) if 2 * scan.rdd.getNumPartitions() <= cores else scan

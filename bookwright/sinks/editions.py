@@ -3,7 +3,7 @@
 Spark's overwrite mode deletes first and writes afterwards, so a job that fails leaves nothing, and
 a job cannot replace what it is reading. Instead, each write goes to a new numbered subfolder, an
 *edition*, and ends by adding a marker file. Readers take the newest edition that has the marker.
-Older editions stay until the store's retention rules remove them.
+Older editions stay until their owner removes them.
 """
 
 import json
@@ -69,6 +69,17 @@ class Editions:
                     parts.setdefault(unquote(name.partition("=")[2]), f"{edition.path}/{name}")
         return parts
 
+    def superseded(self) -> list[str]:
+        """The editions, newest first, of which newer ones have replaced everything."""
+        replaced, found = set(), []
+        for edition in self.newest_first():
+            names = Location(self._spark, edition.path).names()
+            parts = {name for name in names if "=" in name} or {"the whole"}
+            if parts <= replaced:
+                found.append(edition.path)
+            replaced |= parts
+        return found
+
     def publish(self, write: Callable[[str], None], notes: dict | None = None) -> Edition:
         """Have ``write`` fill a new edition, and make that visible if it succeeds."""
         names = self._names()

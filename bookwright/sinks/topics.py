@@ -33,7 +33,7 @@ def rejection_messages(audit: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of Parquet files in place of a broker's topic. Streaming jobs can subscribe to it."""
+    """A folder of Parquet files in place of a broker's topic. Streams can subscribe to it."""
 
     path: str
 

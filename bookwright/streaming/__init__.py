@@ -1 +1 @@
-"""Structured Streaming jobs. A :class:`~bookwright.streaming.stream.Stream` runs a list of steps."""
+"""Structured Streaming jobs: a :class:`~bookwright.streaming.stream.Stream` and its steps."""

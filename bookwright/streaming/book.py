@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bookwright.functions.rules import has_matured, rejection_reason
 from bookwright.functions.times import WINDOW, floor_time, utc_date, window_of
 from bookwright.operators.reconcile import Reconciliation, refresh_status, tag_records
-from bookwright.operators.skew import prune_to_keys
+from bookwright.operators.skew import prune_to_keys, split_by_keys
 from bookwright.operators.sliced_window import max_before
 from bookwright.schema import BOOK, LONG, TIME, TRADE_FIELDS, layout
 from bookwright.sinks.editions import Edition
@@ -63,6 +63,11 @@ class BookState:
         """The current row of each trade."""
         return self.reconciliation().current().select(*LIVE_BOOK.names)
 
+    def whole_book(self) -> DataFrame:
+        """The same as :meth:`current`, but trades without events bypass the shuffle."""
+        named, others = split_by_keys(self.stored, self.events, ["trade_id"], self.event_count)
+        return replace(self, stored=named).current().unionByName(others)
+
 
 class LiveBook(Step):
     """Upserts accepted trades into the book, and expires stored trades as the date advances.
@@ -98,8 +103,11 @@ class LiveBook(Step):
         return self._table.read().select(*TRADE_FIELDS)
 
     def state(self, batch: MicroBatch, rewind_to: datetime | None = None) -> BookState:
-        """The book after ``batch``, starting from an edition that holds no arrival since
-        ``rewind_to``, so that the course of events from then on can be retraced."""
+        """The book after ``batch``.
+
+        With ``rewind_to``, its stored part holds no arrival from that moment on, so that the course
+        of events since then can be retraced.
+        """
 
         def is_early_enough(written: Progress) -> bool:
             return written.batch_id < batch.id and (not rewind_to or written.reached < rewind_to)
@@ -110,7 +118,8 @@ class LiveBook(Step):
                 break
         since = takewhile(lambda earlier: earlier != written, batch.inbox.before(batch.id))
         batches = [batch.progress, *since]
-        return BookState(self._table.read(edition), batch.inbox.events(batches), batches, self._order)
+        events = batch.inbox.events(batches)
+        return BookState(self._table.read(edition), events, batches, self._order)
 
     def decisions(self, batch: MicroBatch) -> DataFrame:
         """The classified events of ``batch``, and earlier ones whose current version it changes.
@@ -135,9 +144,9 @@ class LiveBook(Step):
         events = affected.events(
             former_version=max_before(F.when(affected.eligible & ~is_new, F.col("version")))
         )
-        return events.where(is_new | ~former_version.eqNullSafe(F.col("current_version"))).withColumns(
-            {"is_new": is_new, "former_reason": rejection_reason(~affected.eligible, former_version)}
-        )
+        former_reason = rejection_reason(~affected.eligible, former_version)
+        changed = events.where(is_new | ~former_version.eqNullSafe(F.col("current_version")))
+        return changed.withColumns({"is_new": is_new, "former_reason": former_reason})
 
     def on_batch(self, batch: MicroBatch) -> None:
         written = self.written_through
@@ -153,5 +162,5 @@ class LiveBook(Step):
             self._rewrite(last)
 
     def _rewrite(self, batch: MicroBatch) -> None:
-        book = refresh_status(self.state(batch).current(), batch.stream_date)
+        book = refresh_status(self.state(batch).whole_book(), batch.stream_date)
         self._table.replace(book, {self._note: asdict(batch.progress)})

@@ -2,10 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from bookwright.operators.latest import greatest_per_key
 from bookwright.schema import LONG, layout
+from bookwright.sinks.tables import BY_BATCH
 from bookwright.streaming.inbox import MESSAGE_KEY
 from bookwright.streaming.stream import Stream
 
@@ -29,9 +30,11 @@ class MessageLog:
 class ChangeLog:
     """A set of rows kept as additions (``change`` 1) and withdrawals (``change`` -1)."""
 
-    def __init__(self, stream: Stream, role: str, schema: StructType):
+    def __init__(
+        self, stream: Stream, role: str, schema: StructType, partition: StructField = BY_BATCH
+    ):
         self._columns = schema.names
-        self.table = stream.table(role, layout(schema, change=LONG))
+        self.table = stream.table(role, layout(schema, change=LONG), partition)
 
     def _net(self, changes: DataFrame) -> DataFrame:
         summed = changes.groupBy(*self._columns).agg(F.sum("change").alias("change"))
@@ -42,9 +45,9 @@ class ChangeLog:
         changes = self.table.read()
         return self._net(changes if scope is None else changes.where(scope)).drop("change")
 
-    def record(self, batch_id: int, rows: DataFrame, instead_of: DataFrame | None) -> None:
+    def record(self, run: object, rows: DataFrame, instead_of: DataFrame | None) -> None:
         """Let ``rows`` take the place of ``instead_of``. A row in both is not written again."""
         changes = rows.select(*self._columns, F.lit(1).alias("change"))
         if instead_of is not None:
             changes = self._net(changes.unionByName(instead_of.withColumn("change", F.lit(-1))))
-        self.table.append(changes, batch_id)
+        self.table.append(changes, run)

@@ -134,8 +134,7 @@ class ExpiryNotices(Step):
         self.log = ChangeLog(stream, "notices", NOTICE)
 
     def on_batch(self, batch: MicroBatch) -> None:
-        previous, earliest = batch.previous, batch.progress.earliest
-        first_day = (min(earliest, previous.reached) if previous else earliest).date() + DAY
+        first_day = batch.affects_from.date() + DAY
         if first_day > batch.stream_date:
             return
         ends_now = F.col("maturity_date").between(first_day - DAY, batch.stream_date - DAY)
@@ -152,7 +151,7 @@ class ExpiryNotices(Step):
         self.log.record(
             batch.id,
             due.withColumn("expired_on", expired_on),
-            instead_of=self.log.read(announced) if previous else None,
+            instead_of=self.log.read(announced) if batch.previous else None,
         )
 
     def read(self) -> DataFrame:

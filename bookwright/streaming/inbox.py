@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from datetime import date, datetime, timedelta
+from functools import cached_property
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,7 +81,8 @@ class Inbox:
     def land(self, deliveries: DataFrame, batch_id: int) -> Progress | None:
         """Store the messages not seen before. A batch without deliveries leaves no trace."""
         arrival = F.unix_micros("arrived_at")
-        count, earliest, latest = deliveries.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
+        extent = deliveries.agg(F.count("*"), F.min(arrival), F.max(arrival))
+        count, earliest, latest = extent.first()
         if not count:
             return None
         previous = next(self.before(batch_id), None)
@@ -126,11 +128,17 @@ class MicroBatch:
         """The UTC day that the stream has reached."""
         return self.progress.reached.date()
 
-    @property
+    @cached_property
     def previous(self) -> Progress | None:
         """The batch before this one."""
         return next(self.inbox.before(self.id), None)
 
+    @property
+    def affects_from(self) -> datetime:
+        """The start of the stream time that this batch adds messages to or moves past."""
+        previous, earliest = self.previous, self.progress.earliest
+        return min(earliest, previous.reached) if previous else earliest
+
     @property
     def messages(self) -> DataFrame:
         """The messages that this batch delivered for the first time."""

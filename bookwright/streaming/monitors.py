@@ -21,6 +21,7 @@ from bookwright.functions.times import (
 )
 from bookwright.operators.sessions import session_pieces
 from bookwright.schema import LONG, TEXT, TIME, TRADE, layout
+from bookwright.sinks.tables import BY_RUN
 from bookwright.streaming.corrections import ChangeLog
 from bookwright.streaming.inbox import MicroBatch
 from bookwright.streaming.stream import Step, Stream
@@ -31,11 +32,6 @@ def _summed(shares: DataFrame, window_start: Column | str, *counts: str) -> Data
     return shares.groupBy(window_start).agg(*totals)
 
 
-def _written_since(batch: MicroBatch, moment: datetime) -> Column:
-    """Prunes a job's table to the batches, this one included, that reach ``moment``."""
-    return F.col("batch_id").between(batch.back_to(moment)[-1].batch_id, batch.id)
-
-
 class Throughput(Step):
     """Counts deliveries, messages, keys and bytes per five-minute window, in ``<name>_counts``."""
 
@@ -109,9 +105,10 @@ class LateArrivals(Step):
 class SurgeAlerts(Step):
     """Records in ``<name>_alerts`` each sliding window in which bad messages surge.
 
-    A window lasts ``span``, a multiple of five minutes, and one starts every five minutes. It alerts
-    with at least ``min_messages`` of which a ``bad_share`` are malformed or already matured. An
-    alert is raised as soon as that holds, and withdrawn should later messages dilute it.
+    A window lasts ``span``, and one starts every five minutes. It alerts if it has at least
+    ``min_messages``, of which a ``bad_share`` are malformed or already matured. The alert is
+    written once, when the window has ended or the stream is drained. It is withdrawn only if
+    messages that are delivered after that dilute it.
     """
 
     _COUNTS = ("messages", "malformed", "matured")
@@ -128,7 +125,7 @@ class SurgeAlerts(Step):
         self._span, self._min_messages, self._bad_share = span, min_messages, bad_share
         schema = layout(window_start=TIME, **dict.fromkeys(self._COUNTS, LONG))
         self._shares = stream.table("quality", schema)
-        self.alerts = ChangeLog(stream, "alerts", layout(window_start=TIME))
+        self.alerts = ChangeLog(stream, "alerts", layout(window_start=TIME), BY_RUN)
 
     def _sliding(self, shares: DataFrame) -> DataFrame:
         """Five-minute counts, and not messages, are what is copied into overlapping windows."""
@@ -146,13 +143,23 @@ class SurgeAlerts(Step):
             F.count_if(has_matured(utc_date("arrived_at"))).alias("matured"),
         )
         self._shares.append(share, batch.id)
-
-        first_affected = window_of(batch.progress.earliest) - self._span + WINDOW
-        is_affected = F.col("window_start") >= first_affected
-        scope = is_affected & _written_since(batch, first_affected)
-        alerting = self._sliding(self._shares.read().where(scope)).where(is_affected & F.col("alert"))
-        raised = self.alerts.read(scope) if batch.previous else None
-        self.alerts.record(batch.id, alerting, instead_of=raised)
+        has_ended = F.col("window_start") <= batch.progress.reached - self._span
+        self._review(batch, batch.affects_from, has_ended, "running")
+
+    def on_drained(self, last: MicroBatch) -> None:
+        self._review(last, last.progress.reached, F.lit(True), "drained")
+
+    def _review(self, batch: MicroBatch, since: datetime, is_due: Column, occasion: str) -> None:
+        """Bring the alerts up to date for the windows that are due and end after ``since``."""
+        first_window = window_of(since) - self._span + WINDOW
+        first_batch = batch.back_to(first_window)[-1].batch_id
+        reviewed = is_due & (F.col("window_start") >= first_window)
+        shares = self._shares.read().where(F.col("batch_id") >= first_batch)
+        self.alerts.record(
+            f"{batch.id:012d}-{occasion}",
+            self._sliding(shares).where(reviewed & F.col("alert")),
+            instead_of=self.alerts.read(reviewed & (F.col("run_id") >= f"{first_batch:012d}")),
+        )
 
     def read(self) -> DataFrame:
         """One row per sliding window with a message, alerting or not."""
@@ -179,15 +186,16 @@ class AmendmentSessions(Step):
             "trade_key", "start", "end", "messages"
         )
         horizon, still_open = batch.progress.earliest - self._gap, None
-        if batch.previous:
-            is_open = (F.col("last_arrived_at") >= horizon) & _written_since(batch, horizon)
-            still_open = self.log.read(is_open)
+        recent = batch.back_to(horizon)
+        if len(recent) > 1:
+            is_recent = F.col("batch_id") >= recent[-1].batch_id
+            still_open = self.log.read(is_recent & (F.col("last_arrived_at") >= horizon))
             activity = activity.union(still_open)
-        total = F.sum("messages")
-        size = sum(recent.deliveries for recent in batch.back_to(horizon))
-        pieces = session_pieces(activity, "trade_key", self._gap, {"messages": total}, (), size)
-        sessions = pieces.groupBy("trade_key", F.col("session_start").alias("first_arrived_at")).agg(
-            F.max("end").alias("last_arrived_at"), total.alias("messages")
+        total, size = F.sum("messages"), sum(each.deliveries for each in recent)
+        sessions = (
+            session_pieces(activity, "trade_key", self._gap, {"messages": total}, row_count=size)
+            .groupBy("trade_key", F.col("session_start").alias("first_arrived_at"))
+            .agg(F.max("end").alias("last_arrived_at"), total.alias("messages"))
         )
         self.log.record(batch.id, sessions, instead_of=still_open)
 

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from bookwright.files import Location
 from bookwright.functions.times import as_utc, interval
@@ -66,9 +66,11 @@ class Stream:
         """The name of one of the job's own tables."""
         return f"{self.name}_{role}"
 
-    def table(self, role: str, schema: StructType) -> AppendTable:
+    def table(
+        self, role: str, schema: StructType, partition: StructField = BY_BATCH
+    ) -> AppendTable:
         """One of the job's own tables, to which each micro-batch appends once."""
-        return AppendTable(self.spark, self.table_name(role), schema, BY_BATCH)
+        return AppendTable(self.spark, self.table_name(role), schema, partition)
 
     def _inbox(self, steps: tuple[Step, ...]) -> Inbox:
         decodes = any(step.reads_trades for step in steps)
@@ -90,7 +92,8 @@ class Stream:
         source = self.messages
         if self.allowed_delay is not None:
             source = whole_windows(source, self.allowed_delay)
-        writer = source.writeStream.foreachBatch(process).option("checkpointLocation", self.checkpoint)
+        writer = source.writeStream.foreachBatch(process)
+        writer = writer.option("checkpointLocation", self.checkpoint)
         if self.trigger_every is None:
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=interval(self.trigger_every)).start()

@@ -17,6 +17,7 @@ MAX_LONG = 2**63 - 1
 _IDS = [*(f"T{number}" for number in range(40)), "t1", "T1 ", " T2", "7", "", "é", "É", "😀", "ｚ"]
 _LABELS = ["NORTH", "north", "SOUTH", "", "  ", 'a "b"\\', "line\nbreak", "東京", "\N{NBSP}"]
 _DAY_START = datetime(2026, 5, 2, tzinfo=UTC)
+_BEFORE_EPOCH = datetime(1969, 12, 31, 23, 57, tzinfo=UTC)
 
 
 class _Maker:
@@ -47,7 +48,7 @@ class _Maker:
             "version": between(0, 6),
             "trade_date": self.rarely(TODAY - timedelta(between(1, 2)), date(2025, 3, 1), date.max),
             "maturity_date": self.rarely(TODAY + timedelta(between(-3, 8)), date(2099, 12, 31)),
-            "updated_at": self.rarely(self.moment(-1, 2), datetime(1969, 12, 31, 23, 57, tzinfo=UTC)),
+            "updated_at": self.rarely(self.moment(-1, 2), _BEFORE_EPOCH),
             "status": pick(["VALID", "EXPIRED", "valid", "PENDING"]),
         }
         if row["trade_id"] == "T0":

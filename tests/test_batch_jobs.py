@@ -18,7 +18,17 @@ from bookwright.plans.scheduled import run_scheduled, summarize_runs
 from bookwright.schema import TRADE
 from bookwright.sinks.folders import OutputFolder
 from bookwright.sources.lines import read_lines
-from tests.builders import NOON, TODAY, YESTERDAY, as_json, at, events_frame, frame, trade, write_lines
+from tests.builders import (
+    NOON,
+    TODAY,
+    YESTERDAY,
+    as_json,
+    at,
+    events_frame,
+    frame,
+    trade,
+    write_lines,
+)
 from tests.compare import assert_same_rows, records
 
 # Made up for the tests: a line that was cut off.
@@ -123,11 +133,11 @@ def test_line_order_holds_across_splits_and_files(spark, tmp_path):
 
 
 def test_retried_scheduled_run_replaces_only_its_own_output(spark, tmp_path):
-    before_midnight, after = (datetime(2026, 5, day, hour, tzinfo=UTC) for day, hour in ((1, 23), (2, 0)))
+    before_midnight, after = datetime(2026, 5, 1, 23, tzinfo=UTC), datetime(2026, 5, 2, tzinfo=UTC)
     last_day = trade("A", maturity_date=YESTERDAY)
     write_lines(tmp_path / "in/run=20260501T230000Z/e.jsonl", [last_day])
     write_lines(tmp_path / "in/run=20260502T000000Z/e.jsonl", [last_day])
-    folders = {"valid_folder": str(tmp_path / "valid"), "rejected_folder": str(tmp_path / "rejected")}
+    folders = {f"{name}_folder": str(tmp_path / name) for name in ("valid", "rejected")}
 
     def summary(**options) -> set[tuple]:
         run_scheduled(spark, str(tmp_path / "in"), **folders, **options)

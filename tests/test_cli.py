@@ -14,8 +14,8 @@ EVENTS = [trade("A", 2), trade("A", 1, updated_at=at(1)), trade("B", maturity_da
 
 @pytest.fixture
 def run(spark, tmp_path, database):
-    def command(line: str) -> None:
-        assert main(shlex.split(line.format(dir=tmp_path, db=database))) == 0
+    def command(*parts: str) -> None:
+        assert main(shlex.split(" ".join(parts).format(dir=tmp_path, db=database))) == 0
 
     rows = [event | {"seq": seq, "received_at": NOON} for seq, event in enumerate(EVENTS)]
     write_parquet(tmp_path / "events.parquet", rows, TABLES["trade_events"])
@@ -26,24 +26,27 @@ def test_from_exported_files_to_the_next_snapshot(spark, run, tmp_path, database
     tables = "--staging-table {db}.staging --book-table {db}.book"
     run("export-events --events {dir}/events.parquet --output {dir}/lines")
     run("gate --input {dir}/lines --ready {dir}/ready --held {dir}/held")
-    run("run-and-merge --input {dir}/ready --run-date 2026-05-02 --audit-table {db}.audit " + tables)
-    run("compact " + tables)
+    run("run-and-merge --input {dir}/ready --run-date 2026-05-02 --audit-table {db}.audit", tables)
+    run("compact", tables)
     run("expire --book-table {db}.book --run-date 2026-05-03")
-    run("merge " + tables)
+    run("merge", tables)
     run("publish-rejections --audit-table {db}.audit --topic {dir}/rejections")
     run("export-snapshot --book-table {db}.book --output {dir}/snapshot --quarantine {dir}/unfit")
-    run("run --input {dir}/lines --snapshot {dir}/snapshot --run-date 2026-05-03 --valid-table {db}.v")
+    run(
+        "run --input {dir}/lines --snapshot {dir}/snapshot",
+        "--run-date 2026-05-03 --valid-table {db}.valid",
+    )
 
     book = [EVENTS[0], EVENTS[2] | {"status": "EXPIRED"}]
     assert_same_rows(spark.table(f"{database}.book"), book)
-    assert_same_rows(spark.table(f"{database}.v").drop("run_id"), book)
+    assert_same_rows(spark.table(f"{database}.valid").drop("run_id"), book)
     assert spark.read.parquet(f"{tmp_path}/rejections").count() == 1
 
 
 def test_query_is_listed_and_can_be_saved(spark, run, tmp_path, awkward_dir, capsys):
     run("queries")
     assert "maturity_ladder: How much of each portfolio" in capsys.readouterr().out
-    run("query --query maturity_ladder --output {dir}/ladder --data " + awkward_dir)
+    run("query --query maturity_ladder --output {dir}/ladder --data", awkward_dir)
     assert "band" in spark.read.parquet(f"{tmp_path}/ladder").columns
 
 

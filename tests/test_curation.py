@@ -3,9 +3,9 @@
 from datetime import date
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from bookwright.operators.merge import InvalidBookError
 from bookwright.plans import curate
 from bookwright.plans.catch_up import catch_up
 from bookwright.queries import curation, reconciliation
@@ -55,7 +55,7 @@ def test_merge_refuses_a_bad_book_and_leaves_it(spark, database, tmp_path, secon
     staging, book, rows = f"{database}.staging", f"{database}.book", [trade("A"), trade(second_id)]
     register_table(spark, book, TRADE, write_parquet(tmp_path / "book.parquet", rows, TRADE))
     curate.stage(frame(spark, [trade("Z")]), staging, "only")
-    with pytest.raises(PySparkException, match=complaint):
+    with pytest.raises(InvalidBookError, match=complaint):
         curate.merge_staging(spark, staging, book)
     assert_same_rows(spark.table(book), rows)
 
@@ -113,7 +113,8 @@ def test_compaction_stopped_halfway_does_not_change_the_merge(spark, database, m
     with monkeypatch.context() as patched, pytest.raises(Stopped):
         patched.setattr(spark, "sql", stop_at_second_switch)
         curate.compact(spark, staging, book)
-    assert_same_rows(curate.merge_staging(spark, staging, book), [trade("A", price=2.0), trade("B")])
+    merged = curate.merge_staging(spark, staging, book)
+    assert_same_rows(merged, [trade("A", price=2.0), trade("B")])
     assert curate.compact(spark, staging, book).isEmpty()
 
 
@@ -127,7 +128,7 @@ def test_sweep_changes_only_status_and_only_once(spark, database):
     assert_same_rows(spark.table(book), swept)
 
 
-def test_catch_up_in_parts_equals_catching_up_at_once(spark, awkward_dir, stop_before_book_is_written):
+def test_catch_up_in_parts_equals_all_at_once(spark, awkward_dir, stop_before_book_is_written):
     sandbox = Sandbox(spark, awkward_dir)
     events = read_table(spark, awkward_dir, "trade_events")
     tables = (sandbox.copy_of_book(), sandbox.table("audit"))

@@ -134,7 +134,8 @@ def sound(**changes) -> dict:
 
 @pytest.mark.parametrize(("name", "text", "value"), VALUES, ids=[f"{n}={t}" for n, t, _ in VALUES])
 def test_value(decoded, name, text, value):
-    expected = fault(name, f"{name} is null or unreadable") if value is BAD else sound(**{name: value})
+    unreadable = fault(name, f"{name} is null or unreadable")
+    expected = unreadable if value is BAD else sound(**{name: value})
     assert decoded[having(name, text).encode()] == expected
 
 
@@ -186,6 +187,7 @@ def test_encoded_events_are_plain_json_and_decode_to_themselves(spark, tmp_path)
 
     texts = {row["seq"]: row["json_text"] for row in records(encoded)}
     for seq in (0, 1):
-        assert list(json.loads(texts[seq]).items()) == list(json.loads(as_json(events[seq])).items())
+        written, expected = json.loads(texts[seq]), json.loads(as_json(events[seq]))
+        assert list(written.items()) == list(expected.items())
     decoded_again = encoded.select(json_text.decode(F.col("json_text"), TRADE).alias("event"))
     assert_same_rows(decoded_again.select("event.*"), events)

@@ -2,11 +2,11 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from bookwright.functions.times import DAY
 from bookwright.queries import audit, feed
 from bookwright.reports.audit import review_sample
 from bookwright.reports.feed import flooding_trades
@@ -26,11 +26,12 @@ def test_distinct_trades_are_within_five_percent(spark, data_dir):
     for event in run_sql("FROM trade_events WHERE trade_id IS NOT NULL", data_dir):
         seen[event["portfolio"], event["received_at"].date()].append(event["trade_id"])
     estimates = records(feed.approx_distinct_trades(spark, data_dir))
-    assert Counter((row["portfolio"], row["received_on"]) for row in estimates) == Counter(list(seen))
+    assert len(estimates) == len(seen)
+    assert {(row["portfolio"], row["received_on"]) for row in estimates} == seen.keys()
     for row in estimates:
         assert row["event_count"] == len(seen[row["portfolio"], row["received_on"]])
         for column, days in (("trades_day", 1), ("trades_7d", 7), ("trades_to_date", 99)):
-            period = [(row["portfolio"], row["received_on"] - timedelta(age)) for age in range(days)]
+            period = [(row["portfolio"], row["received_on"] - age * DAY) for age in range(days)]
             exact = len({trade_id for key in period for trade_id in seen.get(key, ())})
             assert row[column] == pytest.approx(exact, rel=0.05, abs=2)
 
@@ -83,7 +84,8 @@ def test_review_sample_is_drawn_from_each_stratum_in_any_row_order(spark, data_d
         assert {row["stratum_rows"] for row in draws} == {size}
         assert Counter(map(identity, draws)) <= Counter(population)
         for time, _, _ in map(identity, draws):
-            shares.append(sum((other < time) + (other == time) / 2 for other, *_ in population) / size)
+            earlier = sum((other < time) + (other == time) / 2 for other, _, _ in population)
+            shares.append(earlier / size)
     assert abs(sum(shares) / len(shares) - 0.5) <= 1.5 / math.sqrt(len(shares))
 
     shuffled = read_table(spark, data_dir, "rejection_log").orderBy(F.rand(1)).repartition(5)
@@ -93,8 +95,8 @@ def test_review_sample_is_drawn_from_each_stratum_in_any_row_order(spark, data_d
 def test_each_copy_of_a_record_has_its_own_chance(spark):
     """In each of 60 strata, one record makes up 30 of the 100 rows."""
     log = [
-        {"reason": str(stratum), "trade_id": "copied" if row < 30 else str(row), "rejected_at": NOON}
-        for stratum in range(60)
+        {"reason": reason, "trade_id": "copied" if row < 30 else str(row), "rejected_at": NOON}
+        for reason in map(str, range(60))
         for row in range(100)
     ]
     sample = records(review_sample(frame(spark, log, AUDIT)))

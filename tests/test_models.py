@@ -23,7 +23,7 @@ from tests.compare import assert_same_rows, records, run_sql
 
 
 def least_mean_error(tenors: np.ndarray, prices: np.ndarray) -> float:
-    """Some best line is flat or passes through two of the points, so trying all of those is exact."""
+    """Some best line is flat or passes through two of the points, so trying those is exact."""
     best = np.abs(prices - np.median(prices)).mean()
     for tenor, price in zip(tenors, prices, strict=True):
         later = tenors > tenor
@@ -72,21 +72,22 @@ def area_under_curve(scores: list[float], outcomes: list[bool]) -> float:
     return (ranks.sum() - hits * (hits + 1) / 2) / (hits * (len(outcomes) - hits))
 
 
-def test_amendment_risk_beats_counterparty_shares_without_seeing_the_future(slicing_spark, data_root):
+def test_amendment_risk_beats_counterparty_shares_without_hindsight(slicing_spark, data_root):
     data_dir, firsts = f"{data_root}/sf0.01", {}
     known = "FROM trade_events WHERE trade_id IS NOT NULL AND version IS NOT NULL"
     for event in run_sql(f"{known} ORDER BY received_at, seq", data_dir):
         first = firsts.setdefault(event["trade_id"], event | {"amended": False})
         in_time = event["received_at"] - first["received_at"] <= DAY
         first["amended"] |= in_time and event["version"] > first["version"]
-    held_out = [each for each in firsts.values() if SCORED_FROM <= each["received_at"] < SCORED_UNTIL]
+    held_out = [row for row in firsts.values() if SCORED_FROM <= row["received_at"] < SCORED_UNTIL]
     history = defaultdict(list)
     for first in firsts.values():
         if first["received_at"] < SCORED_FROM - DAY:
             for group in {first["counterparty"], None}:
                 history[group].append(first["amended"])
 
-    scored = {row["trade_id"]: row for row in records(models.amendment_risk_model(slicing_spark, data_dir))}
+    result = models.amendment_risk_model(slicing_spark, data_dir)
+    scored = {row["trade_id"]: row for row in records(result)}
     assert {key: (row["first_seq"], row["amended"]) for key, row in scored.items()} == {
         first["trade_id"]: (first["seq"], first["amended"]) for first in held_out
     }
@@ -114,7 +115,8 @@ def test_forecast_beats_repeating_last_week(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
     hourly = "SELECT date_trunc('hour', received_at) AS start, count(*) AS n FROM trade_events"
     counts = Counter({row["start"]: row["n"] for row in run_sql(f"{hourly} GROUP BY 1", data_dir)})
-    forecast = {row["hour_start"]: row for row in records(models.feed_volume_forecast(spark, data_dir))}
+    result = models.feed_volume_forecast(spark, data_dir)
+    forecast = {row["hour_start"]: row for row in records(result)}
     hours = [FORECAST_FROM + number * HOUR for number in range(72)]
     assert {hour: row["actual_events"] for hour, row in forecast.items()} == {
         hour: counts[hour] for hour in hours
@@ -172,10 +174,12 @@ def test_planted_anomalies_rank_first_and_name_their_cause(slicing_spark):
     odd = {"unpriced": {"price": float("nan"), "quantity": None}}
     amendments = planted | usual | odd
     events = [
-        trade(name, 2, price=20.1, updated_at=at(600)) | change for name, change in amendments.items()
+        trade(name, 2, price=20.1, updated_at=at(600)) | change
+        for name, change in amendments.items()
     ]
     book = [trade(name) for name in [*amendments, "repeated", "rejected"]]
-    sent = events_frame(slicing_spark, [*events, trade("repeated"), trade("rejected", 0, price=1e6)])
+    no_amendments = [trade("repeated"), trade("rejected", 0, price=1e6)]
+    sent = events_frame(slicing_spark, events + no_amendments)
 
     scores = records(anomaly_scores(sent, frame(slicing_spark, book), TODAY))
     assert {row["trade_id"] for row in scores} == amendments.keys()

@@ -32,7 +32,7 @@ def test_reconciling_takes_one_shuffle_and_no_join(spark, awkward_dir, plan_of,
 
 
 def test_current_rows_are_reduced_before_the_shuffle(spark, awkward_dir, plan_of):
-    assert "partial_max_by" in plan_of(reconciliation.reconcile_trades(spark, awkward_dir))
+    assert "partial_max(struct(" in plan_of(reconciliation.reconcile_trades(spark, awkward_dir))
 
 
 def test_scans_are_filtered_and_narrow(slicing_spark, awkward_dir, plan_of):

@@ -24,8 +24,8 @@ def results(request, datasets) -> Iterator[dict[tuple[str, str], Future]]:
     def run(dataset: str, name: str) -> list[dict]:
         return records(QUERIES[name](*datasets[dataset]))
 
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
-    cases = [(params["dataset"], params["name"]) for params in selected]
+    selected = [item for item in request.session.items if item.parent is request.node]
+    cases = [(item.callspec.params["dataset"], item.callspec.params["name"]) for item in selected]
     with ThreadPoolExecutor(max_workers=6) as pool:
         yield {case: pool.submit(run, *case) for case in cases}
         pool.shutdown(cancel_futures=True)

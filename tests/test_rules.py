@@ -134,7 +134,7 @@ def test_random_histories_match_the_rules_played_by_hand(spark, slicing_spark, s
     assert_same_rows(
         event_outcomes(events, book, TODAY).select("seq", "current_version", "outcome"),
         [
-            {"seq": each.event["seq"], "current_version": each.current_version, "outcome": each.outcome}
-            for each in decisions
+            {"seq": d.event["seq"], "current_version": d.current_version, "outcome": d.outcome}
+            for d in decisions
         ],
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bookwright.schema import BOOK, BYTES, LONG, TIME, TRADE, layout
 from bookwright.session import shared_folder
+from bookwright.sinks.editions import Editions
 from bookwright.sinks.folders import OutputFolder
 from bookwright.sinks.tables import AppendTable, ReplaceTable
 from bookwright.sinks.topics import FolderTopic, trade_messages
@@ -35,6 +36,18 @@ def test_failed_write_leaves_the_earlier_content(spark, tmp_path):
     assert_same_rows(first, [trade("A")])
 
 
+def test_an_edition_is_superseded_once_all_its_parts_are_replaced(spark, tmp_path):
+    folder, editions = OutputFolder(spark, str(tmp_path)), Editions(spark, str(tmp_path))
+    rows = frame(spark, [trade()]).withColumn("run", F.lit("a"))
+    folder.replace_parts(rows, "run", ["a", "b"])
+    first = editions.latest().path
+    folder.replace_parts(rows, "run", ["a"])
+    assert editions.superseded() == []
+    folder.replace_parts(rows.where("false"), "run", ["b"])
+    assert editions.superseded() == [first]
+    assert_same_rows(folder.read_parts(TRADE, "run"), [trade(run="a")])
+
+
 def test_table_takes_no_null_trade_id_and_no_part_of_that_run(spark, database):
     table = AppendTable(spark, f"{database}.valid", BOOK)
     with pytest.raises(WRITE_FAILURE, match="null trade_id"):
@@ -76,7 +89,8 @@ def test_published_messages_reach_a_subscriber(spark, tmp_path, database):
     for _ in range(2):
         delivered = topic.publish(trade_messages(frame(spark, [trade("A"), trade(None)])))
         assert [row["trade_key"] for row in records(delivered)] == ["A"]
-    stream = Stream(subscribe_folder(spark, topic.path), f"{database}.s", str(tmp_path / "progress"))
+    subscription = subscribe_folder(spark, topic.path)
+    stream = Stream(subscription, f"{database}.job", str(tmp_path / "progress"))
     events = TypedEvents(stream)
     stream.run(events)
     assert_same_rows(events.table.read().select(*TRADE.names), [trade("A")] * 2)

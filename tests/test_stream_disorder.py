@@ -42,7 +42,8 @@ class Crash(Step):
 
 
 def outputs_of(stream: Stream) -> Outputs:
-    return Outputs(valid_table=stream.table_name("valid"), rejected_table=stream.table_name("audit"))
+    valid, audit = stream.table_name("valid"), stream.table_name("audit")
+    return Outputs(valid_table=valid, rejected_table=audit)
 
 
 def windows_job(stream: Stream, book_table: str, data_dir: str) -> Steps:
@@ -175,7 +176,8 @@ def test_each_message_lands_once_and_bad_bytes_stay_unchanged(finished, awkward_
         run_sql(streams.STREAM_MESSAGE_INGEST_SQL, awkward_dir),
     )
     unreadable = f"""
-        SELECT message_id, body FROM {sql.MESSAGES} ANTI JOIN {sql.MESSAGE_EVENTS} USING (message_id)"""
+        SELECT message_id, body
+        FROM {sql.MESSAGES} ANTI JOIN {sql.MESSAGE_EVENTS} USING (message_id)"""
     set_aside = steps["quarantine"].table.read().select("message_id", "body")
     assert_same_rows(set_aside, run_sql(unreadable, awkward_dir))
 

@@ -73,12 +73,14 @@ def test_bounded_waiting_emits_each_window_once_and_drops_what_comes_later(spark
 
     def emitted(*messages: dict) -> list[tuple]:
         topic.deliver(*messages)
-        launch(spark, outputs, stream=topic.stream(allowed_delay=timedelta(minutes=10)), run_date=TODAY)
+        stream = topic.stream(allowed_delay=timedelta(minutes=10))
+        launch(spark, outputs, stream=stream, run_date=TODAY)
         rows = records(spark.table(outputs.valid_table))
         return sorted((row["window_start"], row["version"]) for row in rows)
 
     too_low = message(2, at(2), trade("A", 0, updated_at=at(2)))
-    assert emitted(message(1, at(1), trade("A", 1)), too_low, message(3, at(14), trade("A", 3))) == []
+    first, almost_due = message(1, at(1), trade("A", 1)), message(3, at(14), trade("A", 3))
+    assert emitted(first, too_low, almost_due) == []
     waited_for = message(4, at(3), trade("A", 2))
     assert emitted(waited_for, too_low, message(5, at(15), trade("A", 4))) == [(at(0), 2)]
     dropped = message(6, at(4), trade("A", 7))
@@ -97,7 +99,7 @@ def test_running_job_moves_exposure_before_it_rewrites_the_book(spark, topic, da
     def exposure_after(*messages: dict) -> dict:
         topic.deliver(*messages)
         query.processAllAvailable()
-        return {row["portfolio"]: (row["trades"], row["notional"]) for row in records(exposure.read())}
+        return {row.portfolio: (row.trades, row.notional) for row in exposure.read().collect()}
 
     corrected, moved = trade("A", 3, price=40.0), trade("B", 2, portfolio=None)
     try:
