@@ -14,9 +14,11 @@ WIRE_FORMAT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'",
     "timeZone": "UTC",
     "ignoreNullFields": "false",
-    "mode": "FAILFAST",
 }
 
+# Reading that back needs no patterns: Spark's faster default parsers understand both.
+READ_BACK = {"mode": "FAILFAST"}
+
 _STRICT_SYNTAX = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -33,7 +35,7 @@ def encode(fields: Sequence[str]) -> Column:
 
 def decode(text: Column, schema: StructType) -> Column:
     """The inverse of :func:`encode`, for text that this library wrote. It applies no defaults."""
-    return F.from_json(text, schema, WIRE_FORMAT)
+    return F.from_json(text, schema, READ_BACK)
 
 
 def _before_end_mark(text: Column, mark_field: str) -> Column:

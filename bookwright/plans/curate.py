@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bookwright.functions.rules import status_on
 from bookwright.functions.times import resolve_run_date
-from bookwright.operators.merge import batch_effects, merge_trades, still_effective
+from bookwright.operators.merge import STAGING_ORDER, batch_effects, merge_trades, still_effective
 from bookwright.operators.reconcile import refresh_status
 from bookwright.schema import BOOK, LONG, STAGING, layout
 from bookwright.sinks.tables import AppendTable, ReplaceTable
@@ -20,15 +20,22 @@ MERGE_LOG = layout(
 MERGED_THROUGH = "merged_through"
 
 
+def _highest_numbers(staging: AppendTable) -> dict[str, int]:
+    """The highest batch_id and seq ever staged. Notes keep them when compaction drops the rows."""
+    noted = next(staging.notes(), {})
+    held = staging.read().agg(*[F.max(name).alias(name) for name in STAGING_ORDER]).first()
+    return {name: max(held[name] or 0, noted.get(name, 0)) for name in STAGING_ORDER}
+
+
 def stage(valid: DataFrame, staging_table: str, run_id: str) -> None:
     """Append a run's valid trades to staging, as one batch above all earlier ones."""
     staging = AppendTable(valid.sparkSession, staging_table, STAGING)
-    last_batch, last_seq = staging.read().agg(F.max("batch_id"), F.max("seq")).first()
+    highest = _highest_numbers(staging)
     numbering = {
-        "batch_id": F.lit((last_batch or 0) + 1),
-        "seq": F.monotonically_increasing_id() + (last_seq or 0) + 1,
+        "batch_id": F.lit(highest["batch_id"] + 1),
+        "seq": F.monotonically_increasing_id() + highest["seq"] + 1,
     }
-    staging.append(valid.withColumns(numbering), run_id)
+    staging.append(valid.withColumns(numbering), run_id, highest)
 
 
 def merge_staging(spark: SparkSession, staging_table: str, book_table: str) -> DataFrame:
@@ -77,7 +84,7 @@ def compact(spark: SparkSession, staging_table: str, book_table: str) -> DataFra
     if runs:
         book = ReplaceTable(spark, book_table, BOOK, create=False).read()
         settled = staging.read().where(F.col("run_id").isin(runs))
-        staging.rewrite_runs(still_effective(book, settled), runs)
+        staging.rewrite_runs(still_effective(book, settled), runs, _highest_numbers(staging))
     return staging.read().select(*STAGING.names)
 
 

@@ -9,6 +9,7 @@ Older editions stay until their owner removes them.
 import json
 import re
 import uuid
+from collections import ChainMap
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -20,6 +21,7 @@ from bookwright.files import Location
 MARKER = "_PUBLISHED"
 
 _EDITION_NAME = re.compile(r"edition-(\d{8})-\w+")
+_UNPARTITIONED = object()
 
 
 @dataclass(frozen=True)
@@ -60,21 +62,20 @@ class Editions:
         """The edition that readers should use, if there is one."""
         return next(self.newest_first(), None)
 
-    def latest_parts(self, column: str) -> dict[str, str]:
-        """For each value of the partition ``column``, its folder in the newest edition with it."""
-        parts: dict[str, str] = {}
-        for edition in self.newest_first():
-            for name in Location(self._spark, edition.path).names():
-                if name.startswith(f"{column}="):
-                    parts.setdefault(unquote(name.partition("=")[2]), f"{edition.path}/{name}")
-        return parts
+    def _parts(self, path: str) -> dict[str, str]:
+        """The partition folders in an edition, by the value that each one's name spells."""
+        names = [name for name in Location(self._spark, path).names() if "=" in name]
+        return {unquote(name.partition("=")[2]): f"{path}/{name}" for name in names}
+
+    def latest_parts(self) -> dict[str, str]:
+        """For each partition value, its folder in the newest edition that has it."""
+        return dict(ChainMap(*[self._parts(edition.path) for edition in self.newest_first()]))
 
     def superseded(self) -> list[str]:
         """The editions, newest first, of which newer ones have replaced everything."""
         replaced, found = set(), []
         for edition in self.newest_first():
-            names = Location(self._spark, edition.path).names()
-            parts = {name for name in names if "=" in name} or {"the whole"}
+            parts = set(self._parts(edition.path)) or {_UNPARTITIONED}
             if parts <= replaced:
                 found.append(edition.path)
             replaced |= parts
@@ -90,13 +91,14 @@ class Editions:
         (target / MARKER).create_text(json.dumps(edition.notes))
         return edition
 
-    def publish_parts(self, writer: DataFrameWriter, column: str, values: Iterable) -> Edition:
-        """Publish one subfolder for each of ``values``, also for those that have no rows."""
+    def publish_parts(
+        self, writer: DataFrameWriter, column: str, values: Iterable[str], notes: dict | None = None
+    ) -> dict[str, str]:
+        """Publish a subfolder for each of ``values``, even one without rows; return the folders."""
 
         def write(path: str) -> None:
             writer.partitionBy(column).save(path)
-            edition = Location(self._spark, path)
-            for name in {part_name(column, value) for value in values} - set(edition.names()):
-                (edition / name).make_folder()
+            for value in set(values) - self._parts(path).keys():
+                Location(self._spark, f"{path}/{part_name(column, value)}").make_folder()
 
-        return self.publish(write)
+        return self._parts(self.publish(write, notes).path)

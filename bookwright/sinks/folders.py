@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bookwright.functions.json_text import WIRE_FORMAT
+from bookwright.functions.json_text import READ_BACK, WIRE_FORMAT
 from bookwright.schema import TEXT, layout
 from bookwright.session import no_rows
 from bookwright.sinks.editions import Editions
@@ -17,14 +17,15 @@ class OutputFolder:
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "json"):
         self._spark, self._path, self._format = spark, path, file_format
-        self._options = WIRE_FORMAT if file_format == "json" else {}
         self._editions = Editions(spark, path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self._format).options(**self._options)
+        options = WIRE_FORMAT if self._format == "json" else {}
+        return rows.write.format(self._format).options(**options)
 
     def _reader(self, schema: StructType) -> DataFrameReader:
-        return self._spark.read.format(self._format).options(**self._options).schema(schema)
+        options = READ_BACK if self._format == "json" else {}
+        return self._spark.read.format(self._format).options(**options).schema(schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the folder's content, and return them as they were stored."""
@@ -42,14 +43,14 @@ class OutputFolder:
         """The rows of the latest :meth:`replace`."""
         return self._reader(schema).load(self.current_path())
 
-    def replace_parts(self, rows: DataFrame, column: str, values: Iterable) -> None:
+    def replace_parts(self, rows: DataFrame, column: str, values: Iterable[str]) -> None:
         """Replace what the folder holds for these ``values`` of ``column``, and nothing else."""
         clustered = rows.hint("rebalance", column)
         self._editions.publish_parts(self._writer(clustered), column, values)
 
     def read_parts(self, schema: StructType, column: str) -> DataFrame:
         """The latest rows for every value of ``column``, which comes back as text."""
-        parts = self._editions.latest_parts(column)
+        parts = self._editions.latest_parts()
         if not parts:
             return no_rows(self._spark, layout(schema, **{column: TEXT}))
         folder_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))

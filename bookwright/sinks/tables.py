@@ -83,24 +83,23 @@ class AppendTable:
                 f"PARTITIONED BY ({self._column}) LOCATION {sql_text(home)}"
             )
             Location(spark, home).make_folder()
-            self._add_partitions(self._editions.latest_parts(self._column))
+            self._add_partitions(self._editions.latest_parts())
 
     def _partition(self, run: object) -> str:
         return f"PARTITION ({self._column} = {sql_text(run)})"
 
-    def _folders(self, edition: Edition, runs: Sequence) -> dict[object, str]:
-        return {run: f"{edition.path}/{part_name(self._column, run)}" for run in runs}
-
     def _add_partitions(self, folders: dict) -> None:
         added = [f"{self._partition(run)} LOCATION {sql_text(folders[run])}" for run in folders]
         if added:
             self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(added)}")
 
-    def _publish_runs(self, rows: DataFrame, runs: Sequence) -> dict[object, str]:
+    def _publish_runs(
+        self, rows: DataFrame, runs: Sequence[str], notes: dict | None = None
+    ) -> dict[str, str]:
         schema = StructType([*self.schema, rows.schema[self._column]])
-        chosen = _conform(rows.where(F.col(self._column).isin(runs)), schema, self.name)
+        chosen = _conform(rows.where(F.col(self._column).isin(*runs)), schema, self.name)
         writer = chosen.hint("rebalance", self._column).write.format("parquet")
-        return self._folders(self._editions.publish_parts(writer, self._column, runs), runs)
+        return self._editions.publish_parts(writer, self._column, runs, notes)
 
     def runs(self) -> set[str]:
         """The runs whose rows the table holds."""
@@ -108,7 +107,7 @@ class AppendTable:
         return {unquote(spec.partition("=")[2]) for (spec,) in partitions}
 
     def notes(self) -> Iterator[dict]:
-        """The notes given to :meth:`append`, newest first."""
+        """The notes that came with each write, newest first."""
         return (edition.notes for edition in self._editions.newest_first())
 
     def read(self) -> DataFrame:
@@ -119,25 +118,21 @@ class AppendTable:
         """Add ``rows`` as those of ``run``, unless that run has appended before."""
         if str(run) in self.runs():
             return
-        writer = _conform(rows, self.schema, self.name).write
-        edition = self._editions.publish(
-            lambda path: writer.parquet(f"{path}/{part_name(self._column, run)}"), notes
-        )
-        self._add_partitions(self._folders(edition, [run]))
+        writer, part = _conform(rows, self.schema, self.name).write, part_name(self._column, run)
+        edition = self._editions.publish(lambda path: writer.parquet(f"{path}/{part}"), notes)
+        self._add_partitions({run: f"{edition.path}/{part}"})
 
-    def append_runs(self, rows: DataFrame, runs: Sequence) -> None:
+    def append_runs(self, rows: DataFrame, runs: Sequence[str]) -> None:
         """Like :meth:`append` for several runs in one write; ``rows`` name their run."""
-        present = self.runs()
-        missing = [run for run in runs if str(run) not in present]
-        if missing:
+        if missing := sorted(set(runs) - self.runs()):
             self._add_partitions(self._publish_runs(rows, missing))
 
-    def rewrite_runs(self, rows: DataFrame, runs: Sequence) -> None:
+    def rewrite_runs(self, rows: DataFrame, runs: Sequence[str], notes: dict | None = None) -> None:
         """Exchange the rows of ``runs`` for ``rows``, switching run by run in the order given."""
-        for run, folder in self._publish_runs(rows, runs).items():
-            self._spark.sql(
-                f"ALTER TABLE {self.name} {self._partition(run)} SET LOCATION {sql_text(folder)}"
-            )
+        folders = self._publish_runs(rows, runs, notes)
+        for run in runs:
+            switch = f"{self._partition(run)} SET LOCATION {sql_text(folders[run])}"
+            self._spark.sql(f"ALTER TABLE {self.name} {switch}")
         self._spark.catalog.refreshTable(self.name)
 
 

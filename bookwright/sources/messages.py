@@ -13,12 +13,10 @@ _PARTITION_BITS = 16
 
 
 def subscribe_folder(
-    spark: SparkSession, path: str, max_bytes_per_batch: int | None = None
+    spark: SparkSession, path: str, max_bytes_per_batch: int = 256 * 2**30
 ) -> DataFrame:
     """The messages in a growing folder of Parquet files, or in one such file."""
-    reader = spark.readStream.schema(MESSAGE)
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    reader = spark.readStream.schema(MESSAGE).option("maxBytesPerTrigger", max_bytes_per_batch)
     # The file source refuses a path to a single file, but takes a glob that matches only that.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}" if name.endswith(".parquet") else path)

@@ -144,21 +144,21 @@ class SurgeAlerts(Step):
         )
         self._shares.append(share, batch.id)
         has_ended = F.col("window_start") <= batch.progress.reached - self._span
-        self._review(batch, batch.affects_from, has_ended, "running")
+        self._raise(batch, batch.affects_from, has_ended, "running")
 
     def on_drained(self, last: MicroBatch) -> None:
-        self._review(last, last.progress.reached, F.lit(True), "drained")
+        self._raise(last, last.progress.reached, F.lit(True), "drained")
 
-    def _review(self, batch: MicroBatch, since: datetime, is_due: Column, occasion: str) -> None:
+    def _raise(self, batch: MicroBatch, since: datetime, is_due: Column, occasion: str) -> None:
         """Bring the alerts up to date for the windows that are due and end after ``since``."""
         first_window = window_of(since) - self._span + WINDOW
         first_batch = batch.back_to(first_window)[-1].batch_id
-        reviewed = is_due & (F.col("window_start") >= first_window)
+        in_scope = is_due & (F.col("window_start") >= first_window)
         shares = self._shares.read().where(F.col("batch_id") >= first_batch)
         self.alerts.record(
             f"{batch.id:012d}-{occasion}",
-            self._sliding(shares).where(reviewed & F.col("alert")),
-            instead_of=self.alerts.read(reviewed & (F.col("run_id") >= f"{first_batch:012d}")),
+            self._sliding(shares).where(in_scope & F.col("alert")),
+            instead_of=self.alerts.read(in_scope & (F.col("run_id") >= f"{first_batch:012d}")),
         )
 
     def read(self) -> DataFrame:

@@ -24,14 +24,14 @@ from bookwright.schema import AUDIT, BOOK, LONG, TEXT, TIME, layout
 from bookwright.session import cached, no_rows
 from bookwright.sinks.folders import OutputFolder
 from bookwright.sinks.outputs import Outputs
-from bookwright.sinks.tables import BY_BATCH, AppendTable, ReplaceTable
+from bookwright.sinks.tables import AppendTable, ReplaceTable
 from bookwright.streaming.inbox import MicroBatch
 from bookwright.streaming.stream import Step, Stream
 
 WINDOW_KEY = ["window_start", "trade_id"]
 ORDER_IN_WINDOW = ("updated_at", "version", "message_id", "arrived_at")
 
-WINDOW_VALID = layout(BOOK, window_start=TIME)
+WINDOW_VALID = layout(BOOK, window_start=TIME, batch_id=LONG)
 WINDOW_AUDIT = layout(AUDIT, window_start=TIME, message_id=LONG)
 
 
@@ -54,7 +54,7 @@ class WindowReconciler(Step):
         snapshot_lines: DataFrame | None = None,
         run_date: date | None = None,
     ):
-        self._spark, self._outputs = stream.spark, outputs
+        self._spark, self._name, self._outputs = stream.spark, stream.name, outputs
         self._valid_table = self._table(outputs.valid_table, WINDOW_VALID)
         self._audit_table = self._table(outputs.rejected_table, WINDOW_AUDIT)
         if snapshot_lines is None:
@@ -67,7 +67,7 @@ class WindowReconciler(Step):
         self._run_date = date.fromisoformat(launch.notes["run_date"])
 
     def _table(self, name: str | None, schema: StructType) -> AppendTable | None:
-        return AppendTable(self._spark, name, schema, BY_BATCH) if name else None
+        return AppendTable(self._spark, name, schema) if name else None
 
     def _affected_windows(self, batch: MicroBatch) -> Reconciliation:
         """The histories that the batch adds to, with their events from earlier batches."""
@@ -103,14 +103,17 @@ class WindowReconciler(Step):
     def _deliver(
         self, rows: DataFrame, table: AppendTable | None, folder: str | None, batch_id: int
     ) -> None:
+        # With the stream's name, so that a job launched afresh can go on with the same outputs.
+        run_id = f"{self._name}-{batch_id}"
         if table:
-            table.append(rows, batch_id)
+            table.append(rows, run_id)
         if folder:
-            OutputFolder(self._spark, folder).replace_parts(rows, "batch_id", [batch_id])
+            labelled = rows.withColumn("run_id", F.lit(run_id))
+            OutputFolder(self._spark, folder).replace_parts(labelled, "run_id", [run_id])
 
     def on_batch(self, batch: MicroBatch) -> None:
         with cached(self._changes(batch)) as changes:
-            audit = audit_records(changes, batch.clock, "window_start", "message_id", "batch_id")
+            audit = audit_records(changes, batch.clock, "window_start", "message_id")
             self._deliver(audit, self._audit_table, self._outputs.rejected_folder, batch.id)
             valid = valid_rows(changes, "window_start", "batch_id")
             self._deliver(valid, self._valid_table, self._outputs.valid_folder, batch.id)
@@ -118,11 +121,12 @@ class WindowReconciler(Step):
 
 def final_valid_rows(valid: DataFrame) -> DataFrame:
     """A :class:`WindowReconciler`'s valid output without its superseded rows."""
-    return greatest_per_key(valid, WINDOW_KEY, ["batch_id"]).drop("batch_id")
+    rows = valid.select(*WINDOW_VALID.names)
+    return greatest_per_key(rows, WINDOW_KEY, ["batch_id"]).drop("batch_id")
 
 
 def merge_windows(spark: SparkSession, staging_table: str, book_table: str) -> DataFrame:
     """Merge a stream's staged valid rows into the book; the later window wins a tie of versions."""
-    staged = AppendTable(spark, staging_table, WINDOW_VALID, BY_BATCH, create=False).read()
+    staged = AppendTable(spark, staging_table, WINDOW_VALID, create=False).read()
     book = ReplaceTable(spark, book_table, BOOK)
     return book.replace(merge_trades(book.read(), staged, ("window_start", "batch_id")))

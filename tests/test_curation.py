@@ -118,6 +118,22 @@ def test_compaction_stopped_halfway_does_not_change_the_merge(spark, database, m
     assert curate.compact(spark, staging, book).isEmpty()
 
 
+def test_compaction_keeps_the_rows_of_a_run_with_an_odd_name(spark, database):
+    staging, book = f"{database}.staging", f"{database}.book"
+    ReplaceTable(spark, book, BOOK)
+    curate.stage(frame(spark, [trade("A")]), staging, "hourly 2026-05-02T09:00+00:00 100%")
+    assert_same_rows(curate.compact(spark, staging, book).select(*TRADE.names), [trade("A")])
+
+
+def test_batch_staged_after_a_compaction_is_still_merged(spark, database):
+    staging, book, log = (f"{database}.{role}" for role in ("staging", "book", "log"))
+    for version in (1, 2):
+        curate.stage(frame(spark, [trade("A", version)]), staging, f"run {version}")
+        curate.merge_new_batches(spark, staging, book, log)
+        assert_same_rows(spark.table(book), [trade("A", version)])
+        assert curate.compact(spark, staging, book).isEmpty()
+
+
 def test_sweep_changes_only_status_and_only_once(spark, database):
     book = f"{database}.book"
     rows = [trade("A", maturity_date=YESTERDAY), trade("B", maturity_date=TODAY, status=None)]

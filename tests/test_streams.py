@@ -1,5 +1,6 @@
 """Streaming behaviour on a few hand-made messages."""
 
+from dataclasses import replace
 from datetime import timedelta
 from itertools import count
 
@@ -14,7 +15,7 @@ from bookwright.streaming.book import LiveBook
 from bookwright.streaming.followers import AuditTrail, LiveExposure
 from bookwright.streaming.monitors import Throughput
 from bookwright.streaming.stream import Stream
-from bookwright.streaming.windowed import WINDOW_VALID
+from bookwright.streaming.windowed import WINDOW_VALID, final_valid_rows
 from tests.builders import TODAY, at, frame, message, trade, write_lines, write_parquet
 from tests.compare import assert_same_rows, records
 
@@ -32,9 +33,9 @@ class Topic:
         write_parquet(draft, list(messages), MESSAGE)
         draft.rename(self._folder / "topic" / f"{next(self._numbers)}.parquet")
 
-    def stream(self, checkpoint: str = "checkpoint", **options) -> Stream:
+    def stream(self, name: str = "job", **options) -> Stream:
         messages = subscribe_folder(self._spark, str(self._folder / "topic"))
-        return Stream(messages, f"{self._database}.job", str(self._folder / checkpoint), **options)
+        return Stream(messages, f"{self._database}.{name}", str(self._folder / name), **options)
 
 
 @pytest.fixture
@@ -60,14 +61,23 @@ def test_stream_is_preferred_and_keeps_its_launch_snapshot_and_date(spark, topic
     topic.deliver(message(2, at(5), trade("A", 3, maturity_date=TODAY)))
     run(stored_version=9, days_later=30)
     assert_same_rows(
-        OutputFolder(spark, outputs.valid_folder).read_parts(WINDOW_VALID, "batch_id"),
+        OutputFolder(spark, outputs.valid_folder).read_parts(WINDOW_VALID, "run_id").drop("run_id"),
         [
-            trade("A", 5, window_start=at(0), batch_id="0"),
-            trade("A", 3, window_start=at(5), batch_id="1", maturity_date=TODAY),
+            trade("A", 5, window_start=at(0), batch_id=0),
+            trade("A", 3, window_start=at(5), batch_id=1, maturity_date=TODAY),
         ],
     )
 
 
+def test_relaunched_job_appends_to_the_table_of_the_first(spark, topic, database):
+    outputs = Outputs(valid_table=f"{database}.valid")
+    for number, name in enumerate(["first", "second"]):
+        topic.deliver(message(number, at(0), trade(name)))
+        launch(spark, outputs, stream=topic.stream(name), run_date=TODAY)
+    valid = final_valid_rows(spark.table(outputs.valid_table))
+    assert sorted(row["trade_id"] for row in records(valid)) == ["first", "second"]
+
+
 def test_bounded_waiting_emits_each_window_once_and_drops_what_comes_later(spark, topic, database):
     outputs = Outputs(valid_table=f"{database}.valid", rejected_table=f"{database}.audit")
 
@@ -121,6 +131,6 @@ def test_tables_cannot_be_continued_under_another_checkpoint(topic):
     topic.deliver(message(1, at(0), trade()))
     stream = topic.stream()
     stream.run(Throughput(stream))
-    other = topic.stream("another checkpoint")
+    other = replace(stream, checkpoint=f"{stream.checkpoint}-new")
     with pytest.raises(ValueError, match="another checkpoint"):
         other.run(Throughput(other))
