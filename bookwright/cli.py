@@ -25,7 +25,7 @@ from bookwright.sinks.tables import AppendTable, ReplaceTable
 from bookwright.sinks.topics import FolderTopic, KafkaTopic, rejection_messages, trade_messages
 from bookwright.sources.lines import read_lines
 from bookwright.sources.messages import subscribe_folder, subscribe_kafka
-from bookwright.streaming.book import LiveBook
+from bookwright.streaming.book import REWRITE_EVERY, LiveBook
 from bookwright.streaming.followers import AuditTrail, ExpiryNotices, LiveExposure
 from bookwright.streaming.landing import Quarantine
 from bookwright.streaming.monitors import AmendmentSessions, LateArrivals, SurgeAlerts, Throughput
@@ -65,6 +65,7 @@ _HELP = {
     "clock": "the UTC time put on rejections; by default now",
     "every": "seconds between batches; without it, stop when no message is left",
     "allowed-delay": "seconds to wait for a window's messages, dropping later ones",
+    "rewrite-every": f"batches between rewrites of the book; by default {REWRITE_EVERY}",
     "folder": "an output folder, or the folder <table>.editions of a table",
     "data": "a dataset folder",
     "query": "the name of a query; the subcommand 'queries' lists them",
@@ -77,6 +78,7 @@ _TYPES = {
     "clock": datetime.fromisoformat,
     "every": _seconds,
     "allowed-delay": _seconds,
+    "rewrite-every": int,
 }
 
 _COMMANDS: dict[str, tuple[Command, str, str]] = {}
@@ -168,11 +170,13 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
     catch_up(events, args.book_table, args.audit_table, through=through, clock=args.clock)
 
 
-@_command("live", "topic name checkpoint book-table", "kafka every allowed-delay clock")
+@_command(
+    "live", "topic name checkpoint book-table", "kafka every allowed-delay rewrite-every clock"
+)
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Keep the book, its audit trail, exposure and expiry notices current from a topic."""
     stream = _stream(spark, args)
-    book = LiveBook(stream, args.book_table)
+    book = LiveBook(stream, args.book_table, rewrite_every=args.rewrite_every or REWRITE_EVERY)
     recorders = (Quarantine(stream), AuditTrail(stream, book), ExpiryNotices(stream, book))
     stream.run(*recorders, book, LiveExposure(stream, book))
 

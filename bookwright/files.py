@@ -26,9 +26,13 @@ class Location:
         """Whether anything is there."""
         return self._store.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether a folder is there."""
+        return self._store.isDirectory(self._path)
+
     def names(self) -> list[str]:
         """The sorted names inside this folder; none if it is not a folder."""
-        if not self._store.isDirectory(self._path):
+        if not self.is_folder():
             return []
         found = self._store.listStatus(self._path)
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)

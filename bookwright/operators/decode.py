@@ -1,5 +1,7 @@
 """Turning raw JSON lines and message bodies into typed trades."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +78,19 @@ def _problem(text: Column, raw: Column, bad_field: Column) -> Column:
     )
 
 
+@cache
+def _decoding(source: str) -> tuple[Column, Column, tuple[Column, ...]]:
+    """The expressions of :func:`decode_trades`, which take a thousand calls to the JVM to build."""
+    text, raw, typed = F.col(source).cast("string"), F.col("raw"), F.col("typed")
+    trade = F.when(raw.isNotNull() & F.col("bad_field").isNull(), typed)
+    results = (
+        *[trade[name].alias(name) for name in TRADE_FIELDS],
+        F.col("bad_field"),
+        _problem(text, raw, F.col("bad_field")).alias("problem"),
+    )
+    return _typed_fields(text, raw), F.when(raw.isNotNull(), _first_bad_field(text, typed)), results
+
+
 def decode_trades(rows: DataFrame, source: str = "line_text") -> DataFrame:
     """Decode the JSON in column ``source``, keeping every row and every column.
 
@@ -84,17 +99,12 @@ def decode_trades(rows: DataFrame, source: str = "line_text") -> DataFrame:
     fault, if the text is an object at all. Every field but status must be present, only the
     labels and status may be null, and unknown fields are dropped.
     """
-    text, raw, typed = F.col(source).cast("string"), F.col("raw"), F.col("typed")
-    parsed = _with_computed_once(with_raw_fields(rows, source), "typed", _typed_fields(text, raw))
-    checked = _with_computed_once(
-        parsed, "bad_field", F.when(raw.isNotNull(), _first_bad_field(text, typed))
-    )
-    trade = F.when(raw.isNotNull() & F.col("bad_field").isNull(), typed)
-    return checked.select(
-        *rows.columns,
-        *[trade[name].alias(name) for name in TRADE_FIELDS],
-        "bad_field",
-        _problem(text, raw, F.col("bad_field")).alias("problem"),
+    typed, bad_field, results = _decoding(source)
+    return (
+        with_raw_fields(rows, source)
+        .transform(_with_computed_once, "typed", typed)
+        .transform(_with_computed_once, "bad_field", bad_field)
+        .select(*rows.columns, *results)
     )
 
 

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bookwright.functions.times import as_utc, resolve_run_date
 from bookwright.operators.reconcile import Reconciliation, audit_records, tag_records, valid_rows
@@ -17,7 +16,7 @@ from bookwright.session import cached
 from bookwright.sinks.folders import OutputFolder
 from bookwright.sinks.outputs import Outputs
 from bookwright.sinks.tables import AppendTable
-from bookwright.sources.lines import current_files, read_lines
+from bookwright.sources.lines import fingerprint, read_lines
 
 
 @dataclass(frozen=True)
@@ -56,12 +55,8 @@ class _Results:
 
 
 def _run_id(spark: SparkSession, run: BatchRun, run_date: date) -> str:
-    if run.run_id:
-        return run.run_id
-    paths = [current_files(spark, path) for path in (run.input_path, run.snapshot_path) if path]
-    listing = spark.read.format("binaryFile").load(paths)
-    digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-    return f"{run_date}-{listing.agg(digest).first()[0] or 'empty'}"
+    paths = filter(None, (run.input_path, run.snapshot_path))
+    return run.run_id or f"{run_date}-{fingerprint(spark, *paths)}"
 
 
 @contextmanager

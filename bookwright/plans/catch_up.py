@@ -10,8 +10,6 @@ from bookwright.operators.reconcile import audit_records, reconcile_daily, refre
 from bookwright.schema import AUDIT, BOOK, DATE, layout
 from bookwright.sinks.tables import AppendTable, ReplaceTable
 
-DATED_BOOK = layout(BOOK, accepted_on=DATE)
-
 # The book's note of the last day whose run it contains.
 CAUGHT_UP_THROUGH = "caught_up_through"
 
@@ -26,12 +24,14 @@ def catch_up(
 ) -> DataFrame:
     """Run every day of ``received_at`` after the last finished one, and return the new book.
 
+    Its ``accepted_on`` is the day that accepted a row, or null for a row from before.
+
     A day is run once, so give ``through`` while later days are still receiving events. The days
     are reconciled together, and the book is written once and not once per day. Each day's
     rejections go into the audit table under its date, before the book records the day as finished.
     """
     spark = events.sparkSession
-    book = ReplaceTable(spark, book_table, DATED_BOOK)
+    book = ReplaceTable(spark, book_table, BOOK, working=layout(accepted_on=DATE))
     audit = AppendTable(spark, audit_table, AUDIT)
     if finished := book.notes.get(CAUGHT_UP_THROUGH):
         events = events.where(F.col("received_at") >= midnight(date.fromisoformat(finished) + DAY))

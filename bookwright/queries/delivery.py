@@ -21,7 +21,7 @@ from bookwright.schema import AUDIT, BOOK, TRADE, TRADE_FIELDS
 from bookwright.sinks.folders import OutputFolder
 from bookwright.sinks.tables import AppendTable
 from bookwright.sinks.topics import FolderTopic, rejection_messages, trade_messages
-from bookwright.sources.dataset import read_table
+from bookwright.sources.dataset import read_spread, read_table
 from bookwright.sources.lines import read_lines
 
 # JSON text carries times without a fraction.
@@ -59,7 +59,7 @@ def _published(sandbox: Sandbox, messages: DataFrame, schema: StructType) -> Dat
 
 def publish_keyed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event published as a JSON message under its trade_id, and decoded again."""
-    messages = trade_messages(read_table(spark, data_dir, "trade_events"))
+    messages = trade_messages(read_spread(spark, data_dir, "trade_events"))
     return _published(Sandbox(spark, data_dir), messages, TRADE)
 
 
@@ -87,7 +87,7 @@ PUBLISH_REJECTIONS_SQL = f"""
 
 def encode_json_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event as the JSON text in which files and messages carry it."""
-    events = read_table(spark, data_dir, "trade_events")
+    events = read_spread(spark, data_dir, "trade_events")
     return events.select("seq", json_text.encode(TRADE_FIELDS).alias("json_text"))
 
 

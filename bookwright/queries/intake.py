@@ -13,14 +13,14 @@ from bookwright.reports.feed import field_profile
 from bookwright.schema import FAULT, LONG, TEXT, TRADE_FIELDS, layout
 from bookwright.session import spread
 from bookwright.sinks.tables import AppendTable
-from bookwright.sources.dataset import read_line_table, read_table
+from bookwright.sources.dataset import read_spread, read_table
 
 LINE_QUARANTINE = layout(layout(origin=TEXT, seq=LONG, line_text=TEXT), FAULT)
 
 
 def normalize_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed event lines as typed trades."""
-    lines = read_line_table(spark, data_dir, "trade_lines")
+    lines = read_spread(spark, data_dir, "trade_lines")
     return decode.normalize(lines).select("seq", *TRADE_FIELDS)
 
 
@@ -30,8 +30,8 @@ NORMALIZE_TRADES_SQL = f"SELECT seq, {sql.FIELDS} FROM {sql.LINE_EVENTS}"
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unreadable event and snapshot lines, set aside with their first fault for repair."""
     lines = decode.label_origins(
-        read_line_table(spark, data_dir, "trade_lines"),
-        read_line_table(spark, data_dir, "snapshot_lines"),
+        read_spread(spark, data_dir, "trade_lines"),
+        read_spread(spark, data_dir, "snapshot_lines"),
     )
     table = AppendTable(spark, Sandbox(spark, data_dir).table("quarantine"), LINE_QUARANTINE)
     table.append(decode.malformed(decode.decode_trades(lines)), RUN_DATE)
@@ -53,7 +53,7 @@ QUARANTINE_MALFORMED_LINES_SQL = rf"""
 
 def snapshot_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot file as a run loads it: one stored row per trade, from its last line."""
-    return last_line_wins(decode.normalize(read_line_table(spark, data_dir, "snapshot_lines")))
+    return last_line_wins(decode.normalize(read_spread(spark, data_dir, "snapshot_lines")))
 
 
 SNAPSHOT_LAST_WINS_SQL = f"SELECT * FROM {sql.SNAPSHOT}"
@@ -62,7 +62,7 @@ SNAPSHOT_LAST_WINS_SQL = f"SELECT * FROM {sql.SNAPSHOT}"
 def input_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which event files a strict run could read; the lines of the others are held back."""
     sandbox = Sandbox(spark, data_dir)
-    lines = read_table(spark, data_dir, "trade_lines")
+    lines = read_spread(spark, data_dir, "trade_lines")
     return gate_files(lines, sandbox.path("ready"), sandbox.path("held"))
 
 
@@ -78,7 +78,7 @@ INPUT_FILE_GATE_SQL = f"""
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that senders really use, including those the schema drops."""
-    return field_profile(read_line_table(spark, data_dir, "trade_lines"))
+    return field_profile(read_spread(spark, data_dir, "trade_lines"))
 
 
 FEED_SCHEMA_DRIFT_SQL = f"""
@@ -109,7 +109,7 @@ DECODE_JSON_PAYLOADS_SQL = f"""
 
 
 def _event_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    scanned = decode.with_raw_fields(read_line_table(spark, data_dir, "trade_lines"), "line_text")
+    scanned = decode.with_raw_fields(read_spread(spark, data_dir, "trade_lines"), "line_text")
     return scanned.where(F.col("raw").isNotNull())
 
 

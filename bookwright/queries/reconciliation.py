@@ -26,7 +26,7 @@ from bookwright.schema import (
 )
 from bookwright.session import materialize
 from bookwright.sinks.tables import AppendTable, ReplaceTable
-from bookwright.sources.dataset import read_line_table, read_table
+from bookwright.sources.dataset import read_spread, read_table
 
 
 def reconcile_trades(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -80,7 +80,7 @@ def reconcile_raw_records(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, clock: datetime = CLOCK
 ) -> DataFrame:
     """Raw JSON lines taken through decoding, the snapshot and the rules to both outputs."""
-    lines = read_line_table(spark, data_dir, "trade_lines").select("seq", "line_text")
+    lines = read_spread(spark, data_dir, "trade_lines").select("seq", "line_text")
     events = materialize(normalize(lines), "events")
     stored = snapshot_last_wins(spark, data_dir).select(*TRADE_FIELDS)
     return ops.both_routes(ops.reconcile(events, stored, run_date=run_date).routed(), clock)

@@ -10,7 +10,7 @@ from bookwright.queries import sql_parts as sql
 from bookwright.queries.sandbox import RUN_DATE, Sandbox
 from bookwright.schema import TRADE_FIELDS
 from bookwright.sinks.outputs import Outputs
-from bookwright.sources.dataset import read_line_table
+from bookwright.sources.dataset import read_spread
 from bookwright.streaming import monitors
 from bookwright.streaming.book import BY_ARRIVAL, LiveBook
 from bookwright.streaming.followers import AuditTrail, ExpiryNotices, LiveExposure, Verdicts
@@ -75,7 +75,7 @@ def reconcile_windows(stream: Stream, data_dir: str, run_date: date = RUN_DATE)
     outputs = Outputs(
         valid_table=stream.table_name("valid"), rejected_table=stream.table_name("audit")
     )
-    snapshot = read_line_table(stream.spark, data_dir, "snapshot_lines")
+    snapshot = read_spread(stream.spark, data_dir, "snapshot_lines")
     stream.run(Quarantine(stream), WindowReconciler(stream, outputs, snapshot, run_date))
     return outputs
 

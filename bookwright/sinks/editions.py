@@ -35,7 +35,9 @@ class Edition:
 def edition_at(location: Location) -> Edition | None:
     """The edition in ``location``, or None if that holds no complete one."""
     marker = location / MARKER
-    return Edition(location.path, json.loads(marker.read_text())) if marker.exists() else None
+    if location.is_folder() and marker.exists():
+        return Edition(location.path, json.loads(marker.read_text()))
+    return None
 
 
 def part_name(column: str, value: object) -> str:
@@ -62,6 +64,14 @@ class Editions:
         """The edition that readers should use, if there is one."""
         return next(self.newest_first(), None)
 
+    def current_path(self) -> str:
+        """Where to read: the latest edition, or the folder itself if it has no editions at all."""
+        if edition := self.latest():
+            return edition.path
+        if self._names():
+            raise FileNotFoundError(f"No write to {self._folder.path} has been completed")
+        return self._folder.path
+
     def _parts(self, path: str) -> dict[str, str]:
         """The partition folders in an edition, by the value that each one's name spells."""
         names = [name for name in Location(self._spark, path).names() if "=" in name]

@@ -16,7 +16,7 @@ class OutputFolder:
     """A folder of JSON lines, or of files in another of Spark's formats."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "json"):
-        self._spark, self._path, self._format = spark, path, file_format
+        self._spark, self._format = spark, file_format
         self._editions = Editions(spark, path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -34,10 +34,7 @@ class OutputFolder:
 
     def current_path(self) -> str:
         """Where the files of the latest :meth:`replace` are, for readers outside this library."""
-        edition = self._editions.latest()
-        if edition is None:
-            raise FileNotFoundError(f"Nothing has been published in {self._path}")
-        return edition.path
+        return self._editions.current_path()
 
     def read(self, schema: StructType) -> DataFrame:
         """The rows of the latest :meth:`replace`."""

@@ -23,6 +23,10 @@ BY_RUN = StructField("run_id", TEXT)
 BY_BATCH = StructField("batch_id", LONG)
 
 
+class ConcurrentWriteError(RuntimeError):
+    """A job was about to replace content that it had not read."""
+
+
 def sql_text(value: object) -> str:
     """``value`` as a SQL string literal."""
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -33,8 +37,8 @@ def _home(spark: SparkSession, name: str) -> str:
     if not re.fullmatch(r"\w+(\.\w+)*", name):
         raise ValueError(f"Not a plain table name: {name!r}")
     database, _, table = name.lower().rpartition(".")
-    folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return f"{folder}/{table}.editions"
+    uri = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{unquote(uri)}/{table}.editions"
 
 
 def _conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
@@ -77,12 +81,12 @@ class AppendTable:
         if not spark.catalog.tableExists(name):
             if not create and self._editions.latest() is None:
                 raise ValueError(f"There is no table {name}")
+            Location(spark, home).make_folder()
             columns = StructType([*schema, partition]).toDDL()
             spark.sql(
                 f"CREATE TABLE {name} ({columns}) USING parquet "
                 f"PARTITIONED BY ({self._column}) LOCATION {sql_text(home)}"
             )
-            Location(spark, home).make_folder()
             self._add_partitions(self._editions.latest_parts())
 
     def _partition(self, run: object) -> str:
@@ -140,14 +144,24 @@ class ReplaceTable:
     """An unpartitioned table whose content is exchanged as a whole.
 
     A missing table is created empty, unless ``create`` is off because the caller means to read it.
-    ``schema`` may go beyond the catalog's columns: a job can keep working columns in the files.
+    A job can keep ``working`` columns in the files, which the catalog and other jobs do not see.
     """
 
-    def __init__(self, spark: SparkSession, name: str, schema: StructType, create: bool = True):
-        self.name, self.schema, self._spark = name, schema, spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        schema: StructType,
+        working: StructType | None = None,
+        create: bool = True,
+    ):
+        self.name, self._spark = name, spark
+        self.schema = StructType([*schema, *(working or [])])
         home = _home(spark, name)
         self._editions = Editions(spark, home)
         if spark.catalog.tableExists(name):
+            if unknown := set(spark.table(name).columns) - set(self.schema.names):
+                raise ValueError(f"Rewriting {name} would lose its columns {sorted(unknown)}")
             self._current = self._edition(self._catalog_location())
         elif not create and self._editions.latest() is None:
             raise ValueError(f"There is no table {name}")
@@ -162,7 +176,7 @@ class ReplaceTable:
         is_plain = not {"# Partition Information", "Num Buckets"} & facts.keys()
         if facts.get("Provider", "").lower() != "parquet" or not is_plain:
             raise ValueError(f"{self.name} is not a Parquet table without partitions or buckets")
-        return facts["Location"]
+        return Location(self._spark, facts["Location"]).qualified()
 
     def _edition(self, path: str) -> Edition:
         return edition_at(Location(self._spark, path)) or Edition(path, {})
@@ -186,10 +200,14 @@ class ReplaceTable:
 
     def replace(self, rows: DataFrame, notes: dict | None = None) -> DataFrame:
         """Switch to ``rows`` and update the notes in the same step; return the new content."""
-        edition = self._editions.publish(
-            _conform(rows, self.schema, self.name).write.parquet,
-            self.notes | (notes or {}) | {"previous": self._current.path},
-        )
+
+        def write(path: str) -> None:
+            _conform(rows, self.schema, self.name).write.parquet(path)
+            if self._catalog_location() != Location(self._spark, self._current.path).qualified():
+                raise ConcurrentWriteError(f"Another job replaced {self.name} in the meantime")
+
+        updated = self.notes | (notes or {}) | {"previous": self._current.path}
+        edition = self._editions.publish(write, updated)
         self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(edition.path)}")
         self._spark.catalog.refreshTable(self.name)
         self._current = edition

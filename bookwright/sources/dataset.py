@@ -26,6 +26,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of JSON lines, spread over the cores for decoding."""
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with a ``seq``, spread over the cores for decoding or encoding JSON."""
     return spread(read_table(spark, data_dir, name), "seq")

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from bookwright.files import Location
@@ -29,16 +29,22 @@ def _positioned(text: DataFrame) -> DataFrame:
     return spread(text.select(position.alias("seq"), "*"), "seq")
 
 
-def current_files(spark: SparkSession, path: str) -> str:
-    """``path`` itself or, if it is the output folder of another job, its latest edition."""
-    edition = Editions(spark, path).latest()
-    return edition.path if edition else path
+def _files_under(reader: DataFrameReader, spark: SparkSession, *paths: str) -> DataFrame:
+    current = [Editions(spark, path).current_path() for path in paths]
+    return reader.option("recursiveFileLookup", True).load(current)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``seq`` and ``line_text`` of a file, a folder, a glob or the output of another job."""
-    reader = spark.read.schema("line_text string")
-    return _positioned(reader.text(current_files(spark, path), lineSep="\n"))
+    """``seq`` and ``line_text`` of a file, a folder tree, a glob or the output of another job."""
+    reader = spark.read.format("text").schema("line_text string").option("lineSep", "\n")
+    return _positioned(_files_under(reader, spark, path))
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and times of the files that :func:`read_lines` would read."""
+    listing = _files_under(spark.read.format("binaryFile"), spark, *paths)
+    digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return listing.agg(digest).first()[0] or "empty"
 
 
 def run_label(run_at: datetime) -> str:

@@ -24,7 +24,10 @@ BY_WINDOW = ("window_start", "updated_at", "version", "message_id", "arrived_at"
 BY_ARRIVAL = ("arrived_at", "message_id")
 
 # Each row remembers the message that it came from, so that a late one can be ranked against it.
-LIVE_BOOK = layout(BOOK, message_id=LONG, arrived_at=TIME)
+PROVENANCE = layout(message_id=LONG, arrived_at=TIME)
+LIVE_BOOK = layout(BOOK, PROVENANCE)
+
+REWRITE_EVERY = 12
 
 
 @dataclass(frozen=True, eq=False)
@@ -83,9 +86,9 @@ class LiveBook(Step):
         stream: Stream,
         book_table: str,
         order: Sequence[str] = BY_WINDOW,
-        rewrite_every: int = 12,
+        rewrite_every: int = REWRITE_EVERY,
     ):
-        self._table = ReplaceTable(stream.spark, book_table, LIVE_BOOK)
+        self._table = ReplaceTable(stream.spark, book_table, BOOK, working=PROVENANCE)
         self._note = f"stream {stream.name}"
         self._order, self._rewrite_every = order, rewrite_every
 

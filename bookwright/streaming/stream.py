@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from bookwright.files import Location
@@ -13,7 +13,7 @@ from bookwright.functions.times import as_utc, interval
 from bookwright.session import cached
 from bookwright.sinks.tables import BY_BATCH, AppendTable
 from bookwright.streaming.inbox import Inbox, MicroBatch
-from bookwright.streaming.watermarked import whole_windows
+from bookwright.streaming.watermarked import state_on_disk, whole_windows
 
 
 class Step(ABC):
@@ -76,6 +76,12 @@ class Stream:
         decodes = any(step.reads_trades for step in steps)
         return Inbox(self.spark, self.table_name("inbox"), decodes)
 
+    def _writer(self, source: DataFrame) -> DataStreamWriter:
+        writer = source.writeStream.option("checkpointLocation", self.checkpoint)
+        if self.trigger_every is None:
+            return writer.trigger(availableNow=True)
+        return writer.trigger(processingTime=interval(self.trigger_every))
+
     def start(self, *steps: Step) -> StreamingQuery:
         """Start or resume the job. Each batch is landed and then given to ``steps`` in order."""
         inbox = self._inbox(steps)
@@ -89,14 +95,11 @@ class Stream:
                     for step in steps:
                         step.on_batch(batch)
 
-        source = self.messages
-        if self.allowed_delay is not None:
-            source = whole_windows(source, self.allowed_delay)
-        writer = source.writeStream.foreachBatch(process)
-        writer = writer.option("checkpointLocation", self.checkpoint)
-        if self.trigger_every is None:
-            return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=interval(self.trigger_every)).start()
+        if self.allowed_delay is None:
+            return self._writer(self.messages).foreachBatch(process).start()
+        with state_on_disk(self.spark):
+            closed = whole_windows(self.messages, self.allowed_delay)
+            return self._writer(closed).foreachBatch(process).start()
 
     def run(self, *steps: Step) -> None:
         """:meth:`start` the job and wait for it to end."""

@@ -126,7 +126,7 @@ def test_line_order_holds_across_splits_and_files(spark, tmp_path):
     session.conf.set("spark.sql.files.openCostInBytes", "0")
     lines = [trade(f"T{number % 37}", version=-number) for number in range(300)]
     write_lines(tmp_path / "a.jsonl", lines[:40])
-    write_lines(tmp_path / "b.jsonl", lines[40:290])
+    write_lines(tmp_path / "b/deeper.jsonl", lines[40:290])
     write_lines(tmp_path / "c.jsonl", lines[290:])
     stored = last_line_wins(normalize(read_lines(session, str(tmp_path))))
     assert_same_rows(stored.drop("line_count"), lines[-37:])

@@ -11,8 +11,9 @@ from bookwright.schema import BOOK, BYTES, LONG, TIME, TRADE, layout
 from bookwright.session import shared_folder
 from bookwright.sinks.editions import Editions
 from bookwright.sinks.folders import OutputFolder
-from bookwright.sinks.tables import AppendTable, ReplaceTable
+from bookwright.sinks.tables import AppendTable, ConcurrentWriteError, ReplaceTable
 from bookwright.sinks.topics import FolderTopic, trade_messages
+from bookwright.sources.lines import read_lines
 from bookwright.sources.messages import from_kafka, subscribe_folder
 from bookwright.streaming.landing import TypedEvents
 from bookwright.streaming.stream import Stream
@@ -24,11 +25,20 @@ WRITE_FAILURE = (PySparkException, Py4JJavaError)
 
 def test_failed_write_leaves_the_earlier_content(spark, tmp_path):
     folder = OutputFolder(spark, str(tmp_path))
+
+    def fail_to_write() -> None:
+        doomed = spark.range(1).select(F.raise_error("disk full").cast("string").alias("status"))
+        with pytest.raises(WRITE_FAILURE, match="disk full"):
+            folder.replace(doomed)
+
+    fail_to_write()
     with pytest.raises(FileNotFoundError):
         folder.read(TRADE)
+    with pytest.raises(FileNotFoundError):
+        read_lines(spark, str(tmp_path))
+
     first = folder.replace(frame(spark, [trade("A")]))
-    with pytest.raises(WRITE_FAILURE, match="disk full"):
-        folder.replace(first.withColumn("status", F.raise_error("disk full").cast("string")))
+    fail_to_write()
     assert_same_rows(folder.read(TRADE), [trade("A")])
 
     folder.replace(frame(spark, [trade("B")]))
@@ -84,6 +94,28 @@ def test_table_made_by_plain_spark_can_be_replaced_unless_partitioned(spark, dat
         ReplaceTable(spark, f"{database}.parts", BOOK)
 
 
+def test_replacing_loses_neither_columns_nor_the_work_of_another_job(spark, database):
+    frame(spark, [trade()]).withColumn("desk", F.lit(1)).write.saveAsTable(f"{database}.wider")
+    with pytest.raises(ValueError, match="desk"):
+        ReplaceTable(spark, f"{database}.wider", BOOK)
+
+    slow, fast = (ReplaceTable(spark, f"{database}.book", BOOK) for _ in range(2))
+    fast.replace(frame(spark, [trade("fast")]))
+    with pytest.raises(ConcurrentWriteError):
+        slow.replace(frame(spark, [trade("slow")]))
+    assert_same_rows(spark.table(fast.name), [trade("fast")])
+
+
+def test_tables_work_in_a_folder_with_an_odd_name(spark, database, tmp_path):
+    spark.sql(f"CREATE DATABASE {database}_odd LOCATION '{tmp_path}/100% sure'")
+    log = AppendTable(spark, f"{database}_odd.log", BOOK)
+    log.append(frame(spark, [trade()]), "run")
+    for _ in range(2):
+        ReplaceTable(spark, f"{database}_odd.book", BOOK).replace(log.read())
+    assert_same_rows(spark.table(f"{database}_odd.book"), [trade()])
+    assert [folder.name for folder in tmp_path.iterdir()] == ["100% sure"]
+
+
 def test_published_messages_reach_a_subscriber(spark, tmp_path, database):
     topic = FolderTopic(str(tmp_path / "topic"))
     for _ in range(2):
