@@ -49,6 +49,7 @@ _HELP = {
     "valid-folder": "where to write current trades as JSON lines",
     "rejected-folder": "where to write rejections as JSON lines",
     "quarantine": "where to set bad records aside; a run without it fails on a malformed line",
+    "whole-book": "for files: also write the stored trades that no event touched",
     "ready": "where the lines of sound files go",
     "held": "where the lines of faulty files go",
     "valid-table": "the table to append current trades to",
@@ -71,14 +72,16 @@ _HELP = {
     "query": "the name of a query; the subcommand 'queries' lists them",
 }
 
-_TYPES = {
-    "run-date": date.fromisoformat,
-    "through": date.fromisoformat,
-    "run-at": datetime.fromisoformat,
-    "clock": datetime.fromisoformat,
-    "every": _seconds,
-    "allowed-delay": _seconds,
-    "rewrite-every": int,
+# How the options that are not plain text are parsed.
+_PARSING = {
+    "run-date": {"type": date.fromisoformat},
+    "through": {"type": date.fromisoformat},
+    "run-at": {"type": datetime.fromisoformat},
+    "clock": {"type": datetime.fromisoformat},
+    "every": {"type": _seconds},
+    "allowed-delay": {"type": _seconds},
+    "rewrite-every": {"type": int, "default": REWRITE_EVERY},
+    "whole-book": {"action": "store_true"},
 }
 
 _COMMANDS: dict[str, tuple[Command, str, str]] = {}
@@ -123,12 +126,13 @@ def _publish(messages: DataFrame, args: Namespace) -> None:
 @_command(
     "run",
     optional="input snapshot run-date valid-folder rejected-folder valid-table audit-table "
-    "quarantine run-id clock topic kafka name checkpoint every allowed-delay",
+    "whole-book quarantine run-id clock topic kafka name checkpoint every allowed-delay",
 )
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Reconcile event files, or a topic in five-minute windows, with a snapshot."""
     outputs = Outputs(args.valid_folder, args.rejected_folder, args.valid_table, args.audit_table)
-    launch(spark, outputs, stream=_stream(spark, args) if args.topic else None, **_file_run(args))
+    stream = _stream(spark, args) if args.topic else None
+    launch(spark, outputs, stream=stream, whole_book=args.whole_book, **_file_run(args))
 
 
 @_command(
@@ -176,7 +180,7 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Keep the book, its audit trail, exposure and expiry notices current from a topic."""
     stream = _stream(spark, args)
-    book = LiveBook(stream, args.book_table, rewrite_every=args.rewrite_every or REWRITE_EVERY)
+    book = LiveBook(stream, args.book_table, rewrite_every=args.rewrite_every)
     recorders = (Quarantine(stream), AuditTrail(stream, book), ExpiryNotices(stream, book))
     stream.run(*recorders, book, LiveExposure(stream, book))
 
@@ -277,9 +281,8 @@ def _parser() -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for options, is_required in ((required, True), (optional, False)):
             for option in options.split():
-                command.add_argument(
-                    f"--{option}", type=_TYPES.get(option), required=is_required, help=_HELP[option]
-                )
+                settings = _PARSING.get(option, {}) | {"required": is_required}
+                command.add_argument(f"--{option}", help=_HELP[option], **settings)
     commands.add_parser("queries", help="List the queries.")
     return parser
 

@@ -136,16 +136,17 @@ class Reconciliation:
         current = self.current().withColumn("origin", origin.otherwise("untouched"))
         return refresh_status(current, self.run_date).drop("is_event", "touched")
 
-    def routed(self, **measures: Measure) -> DataFrame:
+    def routed(self, untouched: bool = False, **measures: Measure) -> DataFrame:
         """Both outputs from one shuffle: the rejected events, and :meth:`valid` without a reason.
 
-        Persist the result and split it with :func:`valid_rows` and :func:`audit_records`.
+        With ``untouched``, stored trades without events count as valid rows too. Persist the result
+        and split it with :func:`valid_rows` and :func:`audit_records`.
         """
         classified = self.classified(
             winner=max_overall(self.contender()), touched=max_overall(F.col("is_event")), **measures
         )
         is_rejected = F.col("reason").isNotNull()
-        is_final = F.col("touched") & (self.contender() == F.col("winner"))
+        is_final = (F.col("touched") | untouched) & (self.contender() == F.col("winner"))
         status = F.when(is_rejected, F.col("status")).otherwise(rules.status_on(self.run_date))
         return (
             classified.where(is_rejected | is_final)

@@ -32,6 +32,8 @@ class BatchRun:
         clock: The time put on rejections; by default now.
         run_id: What tables know this run by, so that a retry appends nothing twice. By default it
             is made from the run date and the names, sizes and times of the files read.
+        whole_book: Whether the valid output also holds the stored trades that no event touched,
+            with expiry applied. It can then serve as the next run's snapshot.
     """
 
     input_path: str
@@ -40,6 +42,7 @@ class BatchRun:
     run_date: date | None = None
     clock: datetime | None = None
     run_id: str | None = None
+    whole_book: bool = False
 
     def __post_init__(self) -> None:
         if not self.input_path:
@@ -68,9 +71,9 @@ def _reconciled(spark: SparkSession, run: BatchRun) -> Iterator[_Results]:
     with take_in(events, snapshot, strict=not run.quarantine_folder) as intake:
         if run.quarantine_folder:
             OutputFolder(spark, run.quarantine_folder, "parquet").replace(intake.malformed)
-        records = tag_records(intake.events, intake.stored)
+        records = tag_records(intake.events, intake.stored(run.whole_book))
         reconciliation = Reconciliation(records, run_date, event_count=intake.counts.events)
-        with cached(reconciliation.routed().drop("seq")) as routed:
+        with cached(reconciliation.routed(run.whole_book).drop("seq")) as routed:
             audit = audit_records(routed, clock)
             yield _Results(valid_rows(routed), audit, run_date, intake.counts)
 

@@ -46,13 +46,15 @@ class Intake:
         """The typed events, with their ``seq``."""
         return self._trades(decode.EVENTS)
 
-    @property
-    def stored(self) -> DataFrame | None:
-        """The snapshot's row for at least every trade with an event; None if it is empty."""
+    def stored(self, untouched: bool = False) -> DataFrame | None:
+        """The snapshot's row per trade, or None if it is empty.
+
+        Trades without an event may be left out, unless ``untouched`` asks for them.
+        """
         if not self.counts.snapshot:
             return None
         lines = self._trades(decode.SNAPSHOT)
-        if self.counts.snapshot >= PRUNE_FROM_RATIO * self.counts.events:
+        if not untouched and self.counts.snapshot >= PRUNE_FROM_RATIO * self.counts.events:
             lines = prune_to_keys(lines, self.events, ["trade_id"], self.counts.events)
         return last_line_wins(lines).drop("line_count")
 

@@ -1,6 +1,6 @@
 """One entry point for reconciling either files or a message stream."""
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -20,20 +20,18 @@ def launch(
     stream: Stream | None = None,
     snapshot_path: str | None = None,
     run_date: date | None = None,
-    quarantine_folder: str | None = None,
-    clock: datetime | None = None,
-    run_id: str | None = None,
+    **file_options,
 ) -> None:
     """Reconcile ``stream`` in five-minute windows or, without one, the files at ``input_path``.
 
-    See :class:`BatchRun` for the other arguments. The last three concern files only: a stream has
-    its own clock and always sets malformed messages aside, since it could never get past one.
+    ``file_options`` are the further attributes of :class:`BatchRun`. A stream needs none of them:
+    it has its own clock, and always sets malformed messages aside, as it could never get past one.
     """
     if stream is not None:
         snapshot = read_lines(spark, snapshot_path) if snapshot_path else None
         stream.run(Quarantine(stream), WindowReconciler(stream, outputs, snapshot, run_date))
     elif input_path:
-        run = BatchRun(input_path, snapshot_path, quarantine_folder, run_date, clock, run_id)
+        run = BatchRun(input_path, snapshot_path, run_date=run_date, **file_options)
         run_batch(spark, run, outputs)
     else:
         raise ValueError("Nothing to reconcile: give an input path or a stream.")

@@ -49,7 +49,7 @@ def run_scheduled(
             quarantine = OutputFolder(spark, quarantine_folder, "parquet")
             # A bad snapshot line concerns all of the runs, and is filed under the last.
             quarantine.replace_parts(intake.malformed.fillna({RUN: max(labels)}), RUN, labels)
-        events, stored = intake.events, intake.stored
+        events, stored = intake.events, intake.stored()
         if stored is not None:
             stored = stored_per_run(events, stored, RUN)
         reconciliation = Reconciliation(

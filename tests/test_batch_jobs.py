@@ -82,6 +82,16 @@ def test_folders_are_written_and_a_rerun_replaces_them(spark, tmp_path):
     assert json_lines(spark, rejected) == []
 
 
+def test_whole_book_keeps_and_expires_untouched_trades(spark, tmp_path):
+    untouched = [trade(name, maturity_date=YESTERDAY) for name in "BCDE"]
+    events = write_lines(tmp_path / "e.jsonl", [trade("A", 2)])
+    snapshot = write_lines(tmp_path / "snapshot.jsonl", [trade("A"), *untouched])
+    run = BatchRun(events, snapshot, run_date=TODAY, whole_book=True)
+    run_batch(spark, run, Outputs(str(tmp_path / "valid")))
+    expired = [row | {"status": "EXPIRED"} for row in untouched]
+    assert_same_rows(json_lines(spark, tmp_path / "valid"), spelled(trade("A", 2), *expired))
+
+
 def test_run_date_defaults_to_today(spark, tmp_path):
     today = datetime.now(UTC).date()
     live = trade("live", maturity_date=today + timedelta(1))

@@ -41,6 +41,12 @@ def test_scans_are_filtered_and_narrow(slicing_spark, awkward_dir, plan_of):
     assert not [schema for schema in re.findall("ReadSchema: .*", plan) if "counterparty" in schema]
 
 
+def test_cuts_of_hot_trades_are_folded_into_a_constant(slicing_spark, awkward_dir, plan_of):
+    plan = plan_of(reconciliation.classify_events(slicing_spark, awkward_dir))
+    assert re.search(r"hashpartitioning\(trade_id#\d+, _slice#\d+", plan)
+    assert "from_json" not in plan and "sort_array" not in plan
+
+
 def test_a_line_is_parsed_once(spark, awkward_dir, plan_of):
     plan = plan_of(intake.normalize_trades(spark, awkward_dir))
     assert plan.count("from_json(") == 1
