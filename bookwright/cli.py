@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, for a person or a scheduler to call."""
 
 import inspect
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
@@ -294,6 +295,8 @@ def main(argv: list[str] | None = None) -> int:
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("bookwright").setLevel(logging.INFO)
     run, *_ = _COMMANDS[args.command]
     try:
         run(SparkSession.getActiveSession() or build_session(), args)

@@ -10,8 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Session setting that overrides the number of rows from which a group is split.
+# Session settings that override the number of rows from which a group is split, and the most
+# 8-byte key hashes that are broadcast.
 HOT_GROUP_ROWS = "spark.bookwright.hotGroupRows"
+BROADCAST_KEYS = "spark.bookwright.maxBroadcastKeys"
+
+DEFAULT_BROADCAST_KEYS = 2_000_000
 
 # Below this size, splitting a group costs more than it saves.
 MIN_HOT_GROUP_ROWS = 25_000
@@ -21,9 +25,6 @@ MAX_HOT_GROUPS = 16_384
 SAMPLED_PER_HOT_GROUP = 128
 SLICES_PER_HOT_GROUP = 4
 
-# The most 8-byte key hashes that are ever broadcast.
-MAX_BROADCAST_KEYS = 2_000_000
-
 
 def group_hash(keys: Sequence[str]) -> Column:
     """A fixed-width stand-in for the key columns; without keys, all rows form one group."""
@@ -112,7 +113,7 @@ def split_by_keys(
     This spares a small batch from shuffling a large book. ``wanted_count`` bounds the size of
     ``wanted``; if that is too much to broadcast, all rows are in the first part.
     """
-    if wanted_count > MAX_BROADCAST_KEYS:
+    if wanted_count > int(rows.sparkSession.conf.get(BROADCAST_KEYS, str(DEFAULT_BROADCAST_KEYS))):
         return rows, rows.where(F.lit(False))
     hashes = F.broadcast(wanted.select(group_hash(keys).alias("wanted")).distinct())
     matches = group_hash(keys) == F.col("wanted")

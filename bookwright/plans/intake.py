@@ -1,5 +1,6 @@
 """Decoding the event and snapshot lines of a run, once for everything that the run writes."""
 
+import logging
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,8 @@ from bookwright.operators.latest import last_line_wins
 from bookwright.operators.skew import prune_to_keys
 from bookwright.session import cached
 
+_log = logging.getLogger(__name__)
+
 # A snapshot this many times the size of the batch is worth pruning to the batch's trades.
 PRUNE_FROM_RATIO = 4
 
@@ -74,6 +77,7 @@ def take_in(
         kind = F.when(F.col("problem").isNotNull(), "malformed").otherwise(F.col("origin"))
         tally = Counter(dict(held.groupBy(kind).count().collect()))
         counts = LineCounts(tally[decode.EVENTS], tally[decode.SNAPSHOT], tally["malformed"])
+        _log.info("Read %s", counts)
         intake = Intake(held, counts)
         if strict and counts.malformed:
             example = intake.malformed.select("seq.file", "problem").first()

@@ -93,7 +93,7 @@ FEED_SCHEMA_DRIFT_SQL = f"""
 
 def decode_json_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, whether its bytes are UTF-8 and one JSON object, and the trade they name."""
-    messages = spread(read_table(spark, data_dir, "trade_messages"), "message_id")
+    messages = spread(read_table(spark, data_dir, "trade_messages"))
     return decode.with_raw_fields(messages, "body").select(
         "message_id",
         F.is_valid_utf8(F.col("body").cast("string")).alias("is_utf8"),

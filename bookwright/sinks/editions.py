@@ -7,17 +7,20 @@ Older editions stay until their owner removes them.
 """
 
 import json
+import logging
 import re
 import uuid
 from collections import ChainMap
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from bookwright.files import Location
 
+_log = logging.getLogger(__name__)
+
 MARKER = "_PUBLISHED"
 
 _EDITION_NAME = re.compile(r"edition-(\d{8})-\w+")
@@ -45,6 +48,14 @@ def part_name(column: str, value: object) -> str:
     return f"{column}={quote(str(value), safe='')}"
 
 
+def clustered(rows: DataFrame, column: str, values: Collection[str]) -> DataFrame:
+    """Bring each value's rows together, so that not every task writes a file for every value.
+
+    Spark splits a value that is too large for one task. A single value needs no shuffle.
+    """
+    return rows.hint("rebalance", column) if len(values) > 1 else rows
+
+
 class Editions:
     """The editions in one folder."""
 
@@ -99,10 +110,15 @@ class Editions:
         write(target.path)
         edition = Edition(target.path, notes or {})
         (target / MARKER).create_text(json.dumps(edition.notes))
+        _log.info("Published %s", edition.path)
         return edition
 
     def publish_parts(
-        self, writer: DataFrameWriter, column: str, values: Iterable[str], notes: dict | None = None
+        self,
+        writer: DataFrameWriter,
+        column: str,
+        values: Collection[str],
+        notes: dict | None = None,
     ) -> dict[str, str]:
         """Publish a subfolder for each of ``values``, even one without rows; return the folders."""
 

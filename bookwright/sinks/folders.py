@@ -1,6 +1,6 @@
 """Output folders that a rerun replaces, as a whole or run by run."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from bookwright.functions.json_text import READ_BACK, WIRE_FORMAT
 from bookwright.schema import TEXT, layout
 from bookwright.session import no_rows
-from bookwright.sinks.editions import Editions
+from bookwright.sinks.editions import Editions, clustered
 
 
 class OutputFolder:
@@ -40,10 +40,9 @@ class OutputFolder:
         """The rows of the latest :meth:`replace`."""
         return self._reader(schema).load(self.current_path())
 
-    def replace_parts(self, rows: DataFrame, column: str, values: Iterable[str]) -> None:
+    def replace_parts(self, rows: DataFrame, column: str, values: Collection[str]) -> None:
         """Replace what the folder holds for these ``values`` of ``column``, and nothing else."""
-        clustered = rows.hint("rebalance", column)
-        self._editions.publish_parts(self._writer(clustered), column, values)
+        self._editions.publish_parts(self._writer(clustered(rows, column, values)), column, values)
 
     def read_parts(self, schema: StructType, column: str) -> DataFrame:
         """The latest rows for every value of ``column``, which comes back as text."""

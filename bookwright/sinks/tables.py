@@ -6,6 +6,7 @@ A table has one writer at a time. If the catalog lacks a table whose editions ex
 restart without a metastore, the table is registered again with its data.
 """
 
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
@@ -16,7 +17,9 @@ from pyspark.sql.types import StructField, StructType
 
 from bookwright.files import Location
 from bookwright.schema import LONG, TEXT
-from bookwright.sinks.editions import Edition, Editions, edition_at, part_name
+from bookwright.sinks.editions import Edition, Editions, clustered, edition_at, part_name
+
+_log = logging.getLogger(__name__)
 
 # What an append is filed under: a batch job's run, or a stream's micro-batch.
 BY_RUN = StructField("run_id", TEXT)
@@ -102,7 +105,7 @@ class AppendTable:
     ) -> dict[str, str]:
         schema = StructType([*self.schema, rows.schema[self._column]])
         chosen = _conform(rows.where(F.col(self._column).isin(*runs)), schema, self.name)
-        writer = chosen.hint("rebalance", self._column).write.format("parquet")
+        writer = clustered(chosen, self._column, runs).write.format("parquet")
         return self._editions.publish_parts(writer, self._column, runs, notes)
 
     def runs(self) -> set[str]:
@@ -121,6 +124,7 @@ class AppendTable:
     def append(self, rows: DataFrame, run: object, notes: dict | None = None) -> None:
         """Add ``rows`` as those of ``run``, unless that run has appended before."""
         if str(run) in self.runs():
+            _log.info("%s already holds %s %s; nothing is appended", self.name, self._column, run)
             return
         writer, part = _conform(rows, self.schema, self.name).write, part_name(self._column, run)
         edition = self._editions.publish(lambda path: writer.parquet(f"{path}/{part}"), notes)

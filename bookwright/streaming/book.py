@@ -62,14 +62,11 @@ class BookState:
         }
         return Reconciliation(rows.withColumns(tags), utc_date("arrived_at"), order=self.order)
 
-    def current(self) -> DataFrame:
-        """The current row of each trade."""
-        return self.reconciliation().current().select(*LIVE_BOOK.names)
-
     def whole_book(self) -> DataFrame:
-        """The same as :meth:`current`, but trades without events bypass the shuffle."""
+        """The current row of every trade. Those without events bypass the shuffle."""
         named, others = split_by_keys(self.stored, self.events, ["trade_id"], self.event_count)
-        return replace(self, stored=named).current().unionByName(others)
+        current = replace(self, stored=named).reconciliation().current()
+        return current.select(*LIVE_BOOK.names).unionByName(others)
 
 
 class LiveBook(Step):

@@ -13,7 +13,7 @@ from bookwright.reports.exposure import live_exposure
 from bookwright.schema import AUDIT, DATE, DOUBLE, LONG, TEXT, TIME, layout
 from bookwright.session import cached
 from bookwright.sinks.tables import ReplaceTable
-from bookwright.streaming.book import LiveBook
+from bookwright.streaming.book import BookState, LiveBook
 from bookwright.streaming.corrections import ChangeLog, MessageLog
 from bookwright.streaming.inbox import MicroBatch
 from bookwright.streaming.stream import Step, Stream
@@ -103,16 +103,17 @@ class LiveExposure(Step):
         self._table.replace(totals, {"batch_id": batch.id, "recounted": True})
 
     def _adjusted(self, batch: MicroBatch) -> DataFrame:
+        def totals(state: BookState) -> DataFrame:
+            current = state.reconciliation().carrying("portfolio", "quantity", "price").current()
+            return live_exposure(current, batch.stream_date)
+
         after = self._book.state(batch).of_trades_in(batch)
         before = replace(after, events=after.events.where(F.col("batch_id") < batch.id))
-        added = live_exposure(after.current(), batch.stream_date)
-        withdrawn = live_exposure(before.current(), batch.stream_date).withColumns(
-            {"trades": -F.col("trades"), "notional": -F.col("notional")}
-        )
+        negated = {"trades": -F.col("trades"), "notional": -F.col("notional")}
         return (
             self.read()
-            .unionByName(added)
-            .unionByName(withdrawn)
+            .unionByName(totals(after))
+            .unionByName(totals(before).withColumns(negated))
             .groupBy("portfolio")
             .agg(F.sum("trades").alias("trades"), F.sum("notional").alias("notional"))
             .where(F.col("trades") > 0)

@@ -182,6 +182,7 @@ class AmendmentSessions(Step):
 
     def on_batch(self, batch: MicroBatch) -> None:
         keyed = batch.messages.where(F.col("trade_key").isNotNull())
+        # A new message is a session of its own, which starts and ends with its arrival.
         activity = keyed.select("trade_key", "arrived_at", "arrived_at", F.lit(1)).toDF(
             "trade_key", "start", "end", "messages"
         )

@@ -1,5 +1,6 @@
 """Running steps over a message stream, exactly once and in any order of delivery."""
 
+import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -15,6 +16,8 @@ from bookwright.sinks.tables import BY_BATCH, AppendTable
 from bookwright.streaming.inbox import Inbox, MicroBatch
 from bookwright.streaming.watermarked import state_on_disk, whole_windows
 
+_log = logging.getLogger(__name__)
+
 
 class Step(ABC):
     """Something a stream does with each micro-batch.
@@ -91,6 +94,7 @@ class Stream:
         def process(deliveries: DataFrame, batch_id: int) -> None:
             with cached(deliveries):
                 if progress := inbox.land(deliveries, batch_id):
+                    _log.info("%s: batch %d reaches %s", self.name, batch_id, progress.reached)
                     batch = MicroBatch(inbox, progress, as_utc(self.clock), deliveries)
                     for step in steps:
                         step.on_batch(batch)

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from bookwright.operators.skew import HOT_GROUP_ROWS
+from bookwright.operators.skew import BROADCAST_KEYS, HOT_GROUP_ROWS
 from bookwright.session import build_session
 from tests.awkward import write_awkward_dataset
 
@@ -32,9 +32,14 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def slicing_spark(spark) -> SparkSession:
-    """A session in which a dozen rows make a hot group, so that small data gets sliced."""
+    """A session in which small data takes the paths meant for large data.
+
+    A dozen rows make a hot group, and only some of the streams' batches are small enough to
+    broadcast their keys.
+    """
     session = spark.newSession()
     session.conf.set(HOT_GROUP_ROWS, "12")
+    session.conf.set(BROADCAST_KEYS, "130")
     return session
 
 

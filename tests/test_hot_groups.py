@@ -91,7 +91,7 @@ def test_keys_are_broadcast_only_below_the_bound(spark, rows):
     wanted = frame(spark, [{"key": "hot"}], layout(key=TEXT))
     hot_rows = [row for row in rows if row["key"] == "hot"]
     assert_same_rows(skew.prune_to_keys(table, wanted, ["key"], 1), hot_rows)
-    assert skew.prune_to_keys(table, wanted, ["key"], skew.MAX_BROADCAST_KEYS + 1) is table
+    assert skew.prune_to_keys(table, wanted, ["key"], skew.DEFAULT_BROADCAST_KEYS + 1) is table
 
 
 def test_lower_median_is_an_observed_value(slicing_spark, rows):
