@@ -1,4 +1,4 @@
-"""Every job and report, ready to run on a dataset folder: ``query(spark, data_dir) -> DataFrame``.
+"""Jobs and reports, ready to run on a dataset folder: ``query(spark, data_dir) -> DataFrame``.
 
 A query never changes the dataset. Where its job writes, it does so in a :class:`Sandbox`, and the
 query returns what was written. A constant ``<NAME>_SQL`` beside a query states the same result in

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 # Results never depend on these settings, so any existing session will do as well.
 _DEFAULTS = {
@@ -18,7 +19,6 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,6 +30,23 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("bookwright").config(map=options).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: object, override: bool = False) -> Iterator[None]:
+    """Give a setting ``value`` for a moment, unless that is None or the session has its own."""
+    own = spark.conf.get(key, None)
+    if value is None or (own is not None and not override):
+        yield
+        return
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, own)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -63,7 +80,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` while several outputs are written. Blocks of a lost executor are recomputed."""
-    rows.persist()
+    # Otherwise Spark keeps every shuffle partition, and each output gets a file from each of them.
+    with setting(rows.sparkSession, _COALESCE_CACHED, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

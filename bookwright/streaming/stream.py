@@ -51,6 +51,8 @@ class Stream:
         trigger_every: How often to look for messages. Without it, the job stops once it has
             processed those that were available at its start.
         clock: The time put on audit records; by default that of each batch.
+        state_partitions: Into how many parts the messages that wait out ``allowed_delay`` are
+            divided, for the life of the checkpoint; by default the session's shuffle partitions.
     """
 
     messages: DataFrame
@@ -59,6 +61,7 @@ class Stream:
     allowed_delay: timedelta | None = None
     trigger_every: timedelta | None = None
     clock: datetime | None = None
+    state_partitions: int | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -101,7 +104,7 @@ class Stream:
 
         if self.allowed_delay is None:
             return self._writer(self.messages).foreachBatch(process).start()
-        with state_on_disk(self.spark):
+        with state_on_disk(self.spark, self.state_partitions):
             closed = whole_windows(self.messages, self.allowed_delay)
             return self._writer(closed).foreachBatch(process).start()
 

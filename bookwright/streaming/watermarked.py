@@ -9,22 +9,20 @@ from pyspark.sql import functions as F
 
 from bookwright.functions.times import WINDOW, interval
 from bookwright.schema import MESSAGE
+from bookwright.session import setting
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Streams started inside keep their state off the heap, unless the session chooses a store."""
-    if spark.conf.get(_STATE_STORE, None):
+    with (
+        setting(spark, _STATE_STORE, _ROCKSDB),
+        setting(spark, "spark.sql.shuffle.partitions", partitions, override=True),
+    ):
         yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
 
 
 def with_window(messages: DataFrame) -> DataFrame:

@@ -80,10 +80,11 @@ def test_relaunched_job_appends_to_the_table_of_the_first(spark, topic, database
 
 def test_bounded_waiting_emits_each_window_once_and_drops_what_comes_later(spark, topic, database):
     outputs = Outputs(valid_table=f"{database}.valid", rejected_table=f"{database}.audit")
+    settings_before = spark.conf.getAll
 
     def emitted(*messages: dict) -> list[tuple]:
         topic.deliver(*messages)
-        stream = topic.stream(allowed_delay=timedelta(minutes=10))
+        stream = topic.stream(allowed_delay=timedelta(minutes=10), state_partitions=2)
         launch(spark, outputs, stream=stream, run_date=TODAY)
         rows = records(spark.table(outputs.valid_table))
         return sorted((row["window_start"], row["version"]) for row in rows)
@@ -96,6 +97,7 @@ def test_bounded_waiting_emits_each_window_once_and_drops_what_comes_later(spark
     dropped = message(6, at(4), trade("A", 7))
     assert emitted(dropped, message(7, at(25), trade("A", 8))) == [(at(0), 2), (at(10), 3)]
     assert [row["message_id"] for row in records(spark.table(outputs.rejected_table))] == [2]
+    assert spark.conf.getAll == settings_before
 
 
 def test_running_job_moves_exposure_before_it_rewrites_the_book(spark, topic, database):
