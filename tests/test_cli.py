@@ -1,15 +1,17 @@
 """A day's work through the command line."""
 
 import shlex
+from datetime import date
 
 import pytest
 
 from bookwright.cli import main
 from bookwright.sources.dataset import TABLES
-from tests.builders import NOON, TODAY, at, trade, write_parquet
+from tests.builders import NOON, TODAY, at, trade, write_lines, write_parquet
 from tests.compare import assert_same_rows
 
 EVENTS = [trade("A", 2), trade("A", 1, updated_at=at(1)), trade("B", maturity_date=TODAY)]
+BOOK_AND_AUDIT = "--book-table {db}.book --audit-table {db}.audit"
 
 
 @pytest.fixture
@@ -43,6 +45,37 @@ def test_from_exported_files_to_the_next_snapshot(spark, run, tmp_path, database
     assert spark.read.parquet(f"{tmp_path}/rejections").count() == 1
 
 
+def test_from_a_topic_to_the_book_by_both_kinds_of_stream(spark, run, tmp_path, database):
+    open_ended = trade("A", maturity_date=date(2099, 12, 31))
+    write_parquet(tmp_path / "live.parquet", [open_ended], TABLES["trade_events"])
+
+    def stream(name: str) -> str:
+        return f"--topic {{dir}}/topic --name {{db}}.{name} --checkpoint {{dir}}/{name}"
+
+    run("publish-events --events {dir}/live.parquet --topic {dir}/topic")
+    run("live --book-table {db}.kept", stream("live"))
+    run("run --valid-table {db}.windows", stream("windowed"))
+    run("merge-windows --valid-table {db}.windows --book-table {db}.merged")
+    run("monitor", stream("watch"))
+
+    assert_same_rows(spark.table(f"{database}.kept"), [open_ended])
+    assert_same_rows(spark.table(f"{database}.merged"), [open_ended])
+    assert spark.table(f"{database}.watch_counts").first().messages == 1
+
+
+def test_backlogs_of_days_and_of_hours(spark, run, tmp_path, database, capsys):
+    run("catch-up --events {dir}/events.parquet --through 2026-05-02", BOOK_AND_AUDIT)
+    assert_same_rows(spark.table(f"{database}.book"), [EVENTS[0], EVENTS[2]])
+
+    write_lines(tmp_path / "hours/run=20260502T090000Z/events.jsonl", EVENTS)
+    folders = "--input {dir}/hours --valid-folder {dir}/valid --rejected-folder {dir}/rejected"
+    run("scheduled", folders)
+    run("scheduled --run-at 2026-05-02T09:00", folders)
+    run("superseded --folder {dir}/valid")
+    (replaced,) = capsys.readouterr().out.splitlines()
+    assert "valid/edition-00000001" in replaced
+
+
 def test_query_is_listed_and_can_be_saved(spark, run, tmp_path, awkward_dir, capsys):
     run("queries")
     assert "maturity_ladder: How much of each portfolio" in capsys.readouterr().out
