@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bookwright.operators.skew import salted_join
 from bookwright.operators.sliced_window import SlicedWindow, min_before
-from bookwright.session import materialize
+from bookwright.session import materialize, scratch_tables
 
 
 def _inspect(edges: DataFrame) -> tuple[int, bool]:
@@ -43,10 +43,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has the columns ``node`` and ``parent``, and the parent is the smaller of the two.
     """
-    while True:
-        edges = materialize(edges, "edges")
-        edge_count, finished = _inspect(edges)
-        if finished:
-            centres = edges.select(F.col("parent").alias("node"), "parent").distinct()
-            return edges.unionByName(centres).withColumnRenamed("parent", "component")
-        edges = _small_star(_large_star(edges, edge_count), edge_count)
+    with scratch_tables(edges.sparkSession, "edges") as store:
+        while True:
+            edges = store(edges)
+            edge_count, finished = _inspect(edges)
+            if finished:
+                break
+            edges = _small_star(_large_star(edges, edge_count), edge_count)
+        centres = edges.select(F.col("parent").alias("node"), "parent").distinct()
+        members = edges.unionByName(centres).withColumnRenamed("parent", "component")
+        return materialize(members, "components")
