@@ -1,0 +1,88 @@
+"""Small building blocks: constant tables, and positions in groups of any size."""
+
+import json
+from collections.abc import Iterable, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+_CHUNKS_PER_PARTITION = 4
+
+
+def constant_table(spark: SparkSession, rows: Iterable[Mapping], columns: str) -> DataFrame:
+    """A table of settings as one SQL literal. ``columns`` is a list like ``a int, b string``."""
+    records = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{columns}>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(records))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def chunk_count(spark: SparkSession) -> int:
+    """Enough chunks for a single group to keep every task of a shuffle busy; a power of two."""
+    return 1 << (_CHUNKS_PER_PARTITION * shuffle_partitions(spark) - 1).bit_length()
+
+
+def sum_of_earlier(value: Column, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
+    """The sum of ``value`` over the earlier rows of a group that is small enough for one task."""
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+
+def with_offset(
+    rows: DataFrame,
+    name: str,
+    keys: Sequence[str],
+    chunk: Column,
+    order: Sequence[Column | str],
+    size: Column | None = None,
+) -> DataFrame:
+    """Add column ``name``: the total ``size`` of the group's earlier rows, by default their number.
+
+    Rows are ordered by ``chunk`` and then by ``order``. A task sorts one chunk, or the chunk totals
+    of one group, but never a whole group. Keys and chunks must not be null.
+    """
+    size = F.lit(1) if size is None else size
+    chunked, chunk_keys = rows.withColumn("_chunk", chunk), [*keys, "_chunk"]
+    totals = chunked.groupBy(*chunk_keys).agg(F.sum(size).alias("_total"))
+    starts = totals.select(
+        *chunk_keys, sum_of_earlier(F.col("_total"), keys, ["_chunk"]).alias("_start")
+    )
+    inside = chunked.withColumn("_inside", sum_of_earlier(size, chunk_keys, order))
+    offset = F.col("_start") + F.col("_inside")
+    return inside.join(starts, chunk_keys).select(*rows.columns, offset.alias(name))
+
+
+def with_shuffled_offset(
+    rows: DataFrame,
+    name: str,
+    keys: Sequence[str],
+    identity: str,
+    seed: int,
+    size: Column | None = None,
+    tier: Column | None = None,
+) -> DataFrame:
+    """:func:`with_offset` in a random order that only ``seed`` and the column ``identity`` decide.
+
+    Rows of a lower ``tier`` come first.
+    """
+    draw = F.xxhash64(F.lit(name), F.lit(seed), identity)
+    chunk = F.shiftright(draw, 65 - chunk_count(rows.sparkSession).bit_length())
+    if tier is not None:
+        chunk = F.struct(tier.alias("tier"), chunk.alias("draw"))
+    return with_offset(rows, name, keys, chunk, [draw, identity], size)
+
+
+def interval_of(point: Column, widths: Sequence[int]) -> Column:
+    """The number of the interval that holds ``point``, if ``widths`` are laid end to end from 0."""
+    ends = np.cumsum(widths, dtype=np.int64)
+
+    @F.arrow_udf("int")
+    def search(points: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(ends, points.to_numpy(), side="right"), pa.int32())
+
+    return search(point)
