@@ -5,16 +5,23 @@ rounded down for one and up for the other. So every distinct fingerprint emits t
 half-radius ball, the variants are shuffled, and fingerprints that meet are linked. Keys have all 64
 bits, so unrelated documents do not collide more often as the corpus grows, and no key can be shared
 by more fingerprints than one ball holds.
+
+The hash that sends a variant to its task is linear, so most variants of a ball share a few tasks.
+Those bound for the same task cross the network as one row, and are spelled out on arrival.
 """
 
+import json
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable
+from functools import reduce
 from itertools import combinations, islice, repeat
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookwright.llm.tables import shuffle_partitions
@@ -30,8 +37,9 @@ _SHINGLES_AT_ONCE = 1 << 15
 # Beyond this distance a ball has hundreds of thousands of variants.
 _MAX_DISTANCE = 6
 
-# The inner variants of one task are held in a hash table.
-_INNER_VARIANTS_PER_TASK = 500_000
+# What one task sorts: so many variants, from enough cells for the tasks to be even.
+_VARIANTS_PER_TASK = 2_000_000
+_CELLS_PER_TASK = 8
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -61,29 +69,57 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     return simhash(text.cast("binary"))
 
 
-def _masks(bits: Sequence[int], flips: int) -> list[int]:
-    """Every choice of ``flips`` of the ``bits``, as signed 64-bit integers."""
-    values = [-(1 << bit) if bit == _BITS - 1 else 1 << bit for bit in bits]
-    return [sum(chosen) for chosen in combinations(values, flips)]
+def _mask(bits: Iterable[int]) -> int:
+    """The signed 64-bit integer that has the given ``bits``."""
+    return sum(-(1 << bit) if bit == _BITS - 1 else 1 << bit for bit in bits)
+
 
+def _ball(max_distance: int, parity: int) -> list[tuple[int, ...]]:
+    """The flips that take a fingerprint into the inner ball of every one within the distance.
 
-def _constant(masks: Sequence[int]) -> Column:
-    return F.split(F.lit(",".join(map(str, masks))), ",").cast("array<bigint>")
+    The inner ball has half the radius, rounded down. An odd distance 2h + 1 needs h + 1 flips from
+    one of the two. That many of the differing bits lie in the same half of the word, and the two
+    fingerprints differ in ``parity``. So it is enough that even ones make those flips in the lower
+    half and odd ones in the upper: 561 variants and not 2,081 at distance 3.
+    """
+    radius, half = max_distance // 2, range(parity * _BITS // 2, (parity + 1) * _BITS // 2)
+    inner = [flips for count in range(radius + 1) for flips in combinations(range(_BITS), count)]
+    return [*inner, *combinations(half, radius + 1)] if max_distance % 2 else inner
 
 
-def _outer_ball(inner: list[int], max_distance: int) -> Column:
-    """The masks that take a ``fingerprint`` into the inner ball of every one within the distance.
+def _shuffled_variants(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Every ``fingerprint`` with each ``variant`` of its ball, partitioned by the variant's hash.
 
-    An odd distance 2h + 1 needs h + 1 flips from one of the two. That many of the differing bits
-    lie in the same half of the word, and the two fingerprints differ in parity. So it is enough
-    that even ones flip within the lower half and odd ones within the upper: 561 variants and not
-    2,081 at distance 3.
+    That hash, the ``cell``, has one bit for each field of the word: the parity of the field.
     """
-    if max_distance % 2 == 0:
-        return _constant(inner)
-    halves = range(_BITS // 2), range(_BITS // 2, _BITS)
-    lower, upper = (_constant(inner + _masks(half, max_distance // 2 + 1)) for half in halves)
-    return F.when(F.bit_count("fingerprint") % 2 == 0, lower).otherwise(upper)
+    balls = [_ball(max_distance, parity) for parity in (0, 1)]
+    needed_tasks = math.ceil(distinct.count() * len(balls[0]) / _VARIANTS_PER_TASK)
+    tasks = max(shuffle_partitions(distinct.sparkSession), needed_tasks)
+    fields = (_CELLS_PER_TASK * tasks).bit_length()
+    field_of = [bit * fields // _BITS for bit in range(_BITS)]
+
+    bundles = defaultdict(list)
+    for parity, ball in enumerate(balls):
+        for flips in ball:
+            cell_change = reduce(xor, [1 << field_of[bit] for bit in flips], 0)
+            bundles[parity, cell_change].append(_mask(flips))
+    parities, cell_changes = (F.lit(list(values)) for values in zip(*bundles))
+    masks = F.from_json(F.lit(json.dumps(list(bundles.values()))), "array<array<bigint>>")
+
+    own, bundle = F.col("fingerprint"), F.col("bundle")
+    cell = F.lit(0)
+    for field in range(fields):
+        field_mask = _mask(bit for bit in range(_BITS) if field_of[bit] == field)
+        cell += F.shiftleft(F.bit_count(own.bitwiseAND(field_mask)) % 2, field)
+    return (
+        distinct.select(own, cell.alias("cell"))
+        .select("*", F.posexplode(cell_changes).alias("bundle", "change"))
+        .where(parities[bundle] == F.bit_count(own) % 2)
+        .select(own, bundle, F.col("cell").bitwiseXOR(F.col("change")).alias("cell"))
+        .repartition(tasks, "cell")
+        .select(own, "cell", F.explode(masks[bundle]).alias("mask"))
+        .select(own, "cell", own.bitwiseXOR(F.col("mask")).alias("variant"))
+    )
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
@@ -92,21 +128,15 @@ def link_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
     All that meet at a variant are close enough to any whose inner ball holds it. They are linked to
     the smallest of those, which gives the same groups as all their pairs would.
     """
-    inner = [mask for flips in range(max_distance // 2 + 1) for mask in _masks(range(_BITS), flips)]
-    needed_tasks = math.ceil(distinct.count() * len(inner) / _INNER_VARIANTS_PER_TASK)
-    tasks = max(shuffle_partitions(distinct.sparkSession), needed_tasks)
     own = F.col("fingerprint")
-    dealt = distinct.select(own).repartition(tasks, own)
 
-    def variants(masks: Column) -> DataFrame:
-        flipped = dealt.select(own, F.explode(masks).alias("mask"))
-        keyed = flipped.select(own.bitwiseXOR(F.col("mask")).alias("variant"), own)
-        return keyed.repartition(tasks, "variant")
+    def distance(other: str) -> Column:
+        return F.bit_count(own.bitwiseXOR(F.col(other)))
 
-    hosts = variants(_constant(inner)).groupBy("variant").agg(F.min(own).alias("host"))
-    met = variants(_outer_ball(inner, max_distance)).join(hosts.hint("shuffle_hash"), "variant")
-    distance = F.bit_count(own.bitwiseXOR(F.col("host")))
-    verified = met.where(distance.between(1, max_distance))
+    inner = F.when(distance("variant") <= max_distance // 2, own)
+    host = F.min(inner).over(Window.partitionBy("variant", "cell"))
+    met = _shuffled_variants(distinct, max_distance).withColumn("host", host)
+    verified = met.where(distance("host").between(1, max_distance))
     ends = F.greatest(own, "host").alias("node"), F.least(own, "host").alias("parent")
     return verified.select(*ends).distinct()
 
