@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterator
-from itertools import islice
+from itertools import batched, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,10 +13,13 @@ from tokenizers import Tokenizer
 
 from bookwright.llm.text import id_and_text
 
-# These bound a worker's memory: about 80 MB of remembered words, and the text in hand.
-_REMEMBERED_WORDS = 500_000
-_SLICE_BYTES = 4 << 20
-_TEXTS_PER_CALL = 1024
+# These bound a worker's memory: about 150 MB of remembered words, and the text in hand.
+_REMEMBERED_WORDS = 1_000_000
+_SLICE_BYTES = 8 << 20
+
+# The tokenizer spends more on starting a text than on a word, so words go to it in rows like this.
+_WORDS_PER_ROW = 128
+_SEPARATOR = " \x01 "
 
 
 def slices(batch: pa.RecordBatch, column: str, byte_count: int) -> Iterator[pa.RecordBatch]:
@@ -35,25 +38,35 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.id_type = "<u2" if max(self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
-
-    def _packed(self, texts: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[first : first + _TEXTS_PER_CALL]
-            for each in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield np.array(each.ids, self.id_type).tobytes()
+        separator = self._ids(_SEPARATOR)
+        self._separator_id = separator[0] if len(separator) == 1 else -1
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, self.id_type)
+
+    def _each_of(self, words: list[str]) -> Iterator[bytes]:
+        for row in batched(words, _WORDS_PER_ROW):
+            ids = self._ids(_SEPARATOR.join(row))
+            cuts = np.flatnonzero(ids == self._separator_id).tolist()
+            if len(cuts) == len(row) - 1:
+                data, size, bounds = ids.tobytes(), ids.itemsize, pairwise([-1, *cuts, len(ids)])
+                yield from (data[(after + 1) * size : end * size] for after, end in bounds)
+            else:
+                yield from (self._ids(word).tobytes() for word in row)
 
     def whole(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
-        return pa.array(self._packed(texts.to_pylist()), pa.binary())
+        return pa.array([self._ids(text.as_py()).tobytes() for text in texts], pa.binary())
 
     def by_word(self, texts: pa.Array, remembered: dict[str, bytes]) -> pa.Array:
         """The ids of each text's words. Only those not yet ``remembered`` reach the tokenizer."""
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(remembered.get, distinct))
         unseen = [index for index, ids in enumerate(packed) if ids is None]
-        for index, ids in zip(unseen, self._packed([distinct[index] for index in unseen])):
+        for index, ids in zip(unseen, self._each_of([distinct[index] for index in unseen])):
             packed[index] = ids
         for index in islice(unseen, _REMEMBERED_WORDS - len(remembered)):
             remembered[distinct[index]] = packed[index]
