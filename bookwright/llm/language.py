@@ -17,7 +17,16 @@ from bookwright.llm.text import text_or_empty
 
 UNDETERMINED = "und"
 
-_LEVEL = 3
+# A target length makes the fast strategy store unmatched bytes as they are. Sizes then differ only
+# by what the dictionary matches, and six bytes are too many to match by chance.
+_COMPRESSION = {
+    "strategy": zstandard.STRATEGY_FAST,
+    "target_length": 1,
+    "min_match": 6,
+    "window_log": 18,
+    "hash_log": 17,
+    "write_content_size": 0,
+}
 
 # In one frame, a long text would soon be coded by its own earlier words and not by the dictionary.
 _FRAME_BYTES = 2048
@@ -69,8 +78,9 @@ def fit_dictionaries(
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=_LEVEL)
-    return zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary, write_content_size=False)
+    parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION)
+    dictionary.precompute_compress(compression_params=parameters)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
 def _judge(text: bytes, compressors: Mapping[str, zstandard.ZstdCompressor]) -> tuple[str, float]:
