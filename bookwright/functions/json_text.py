@@ -1,5 +1,6 @@
 """Reading and writing JSON text."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -24,8 +25,10 @@ _STRICT_SYNTAX = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "syntax_error",
 }
-_WRAPPER = "values_of_one_line"
-_END_MARK = "end of the line"
+
+# Drawn anew in every process, so that no sender can put either of them into a line.
+_WRAPPER = f"line_{secrets.token_hex(8)}"
+_END_MARK = secrets.token_hex(8)
 
 
 def encode(fields: Sequence[str]) -> Column:

@@ -98,6 +98,9 @@ NO_OBJECT = {
     "trailing text": f"{SOUND} x",
     "trailing brackets": f"{SOUND}]}}",
     "second value and brackets": f"{SOUND},{SOUND}]}}",
+    "imitated end mark": SOUND + ',{"trade_id":"end of the line"}]} junk',
+    "imitated end mark of a profile": SOUND + ',{"end":"end of the line"}',
+    "imitated wrapper": f'{SOUND}],"values_of_one_line":[{SOUND}',
     "array": f"[{SOUND}]",
     "null": "null",
     "number": "17",
