@@ -20,6 +20,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def from_micros(since_epoch: int) -> datetime:
+    """The UTC moment that many microseconds after the epoch."""
+    return EPOCH + timedelta(microseconds=since_epoch)
+
+
 def interval(span: timedelta) -> str:
     """``span`` in the notation of Spark's windows, watermarks and triggers."""
     return f"{micros(span)} microseconds"

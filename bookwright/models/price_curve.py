@@ -4,7 +4,9 @@ Such a line ignores how wrong a mistyped price is, but has no closed form. Follo
 Park and Klabjan, "An aggregate and iterative disaggregate algorithm" (2016), Spark condenses an
 instrument's trades into a grid of cells around a trial line, and the line is fitted to the cells'
 centres. Their error is a lower bound for every line, and the cells' extents give an upper bound for
-the fitted one. Where the two are not close yet, the grid is laid again around the fitted line.
+the fitted one. Where the two are not close yet, the grid is laid again around the fitted line. It
+never gets finer; only the cells that an earlier line crosses are split along it. The lower bound is
+then exact at every line tried, so no line is tried twice and the bounds must meet.
 """
 
 import sys
@@ -15,10 +17,11 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bookwright.functions.amounts import has_usable_price
 from bookwright.operators.skew import salted_join
-from bookwright.session import materialize
+from bookwright.session import materialize, scratch_tables
 
 # Tasks get the fitting code itself, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,10 +30,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RELATIVE_TOLERANCE = 0.008
 ABSOLUTE_TOLERANCE = 5e-7
 
-# Cells per doubling of the distance from the trial line, for each pass.
-_RESOLUTIONS = (8, 8, 16, 16, 32, 32, 64, 128, 256, 512, 512, 512)
+# Cells per doubling of the distance from the trial line.
+_RESOLUTION = 8
 
-_LINE = "instrument string, base double, slope double, middle double, settled boolean"
+# Only rounding can keep the bounds apart. That shows as so many passes in a row that leave their
+# gap above this share of the smallest so far; the best line found then stands.
+_IDLE_PASSES = 8
+_PROGRESS = 0.999
+
+_FIT = """instrument string, base double, slope double, middle double, settled boolean,
+    tried array<struct<base: double, slope: double, error: double>>, gap double, idle int"""
 
 
 def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
@@ -60,7 +69,7 @@ def fit_weighted_line(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tupl
     return _weighted_median(y - best * x, weights), best
 
 
-def _refit(cells: pa.Table) -> pa.Table:
+def _refit(cells: pa.Table, fits: pa.Table) -> pa.Table:
     """Correct one instrument's trial line, and tell whether the result is provably good enough."""
     cell = {name: cells[name].to_numpy() for name in cells.column_names if name != "instrument"}
     weights = cell["trades"] / cell["trades"].sum()
@@ -76,39 +85,52 @@ def _refit(cells: pa.Table) -> pa.Table:
 
     search_error = 1e-11 * (weights * np.abs(cell["residual"])).sum()
     least = (weights * np.abs(mean)).sum() - search_error
-    line = {
-        "instrument": cells["instrument"][0].as_py(),
-        "base": cell["base"][0] + shift,
-        "slope": cell["slope"][0] + tilt,
+    error = (weights * worst).sum()
+
+    (fit,) = fits.to_pylist()
+    line = {"base": fit["base"] + shift, "slope": fit["slope"] + tilt, "error": error}
+    tried = [*fit["tried"], line]
+    idle = 0 if error - least < _PROGRESS * fit["gap"] else fit["idle"] + 1
+    is_close = error <= least * (1 + RELATIVE_TOLERANCE) + ABSOLUTE_TOLERANCE
+    settled = bool(is_close or idle >= _IDLE_PASSES)
+    chosen = min(tried, key=lambda each: each["error"]) if settled else line
+    fit |= {
+        "base": chosen["base"],
+        "slope": chosen["slope"],
         "middle": _weighted_median(cell["tenor"], weights),
-        "settled": (weights * worst).sum() <= least * (1 + RELATIVE_TOLERANCE) + ABSOLUTE_TOLERANCE,
+        "settled": settled,
+        "tried": tried,
+        "gap": min(fit["gap"], error - least),
+        "idle": idle,
     }
-    return pa.Table.from_pylist([line])
+    return pa.Table.from_pylist([fit], fits.schema)
 
 
-def _residual() -> Column:
-    return F.col("price") - (F.col("base") + F.col("slope") * F.col("tenor"))
+def _residual(line: Column | None = None) -> Column:
+    """How far a price lies above ``line``, by default the row's own."""
+    line = F.struct("base", "slope") if line is None else line
+    return F.col("price") - (line["base"] + line["slope"] * F.col("tenor"))
 
 
-def _cells(points: DataFrame, resolution: int) -> DataFrame:
+def _cells(points: DataFrame) -> DataFrame:
     """The grid is logarithmic both ways, so its size does not depend on the number of trades."""
 
     def band(distance: Column, finest: float) -> Column:
         doublings = F.log2(F.abs(distance) + finest) - F.log2(F.lit(finest))
-        return F.signum(distance) * F.ceil(doublings * resolution)
+        return F.signum(distance) * F.ceil(doublings * _RESOLUTION)
 
-    trial_line = ["instrument", "base", "slope"]
     cells = points.withColumn("residual", _residual()).groupBy(
-        *trial_line,
+        "instrument",
         band(F.col("tenor") - F.col("middle"), 1.0).alias("across"),
         band(F.col("residual"), ABSOLUTE_TOLERANCE).alias("up"),
+        F.transform("tried", lambda line: _residual(line) > 0).alias("sides"),
     )
     extents = [
         aggregate(name).alias(f"{prefix}{name}")
         for name in ("tenor", "residual")
         for prefix, aggregate in (("", F.avg), ("min_", F.min), ("max_", F.max))
     ]
-    return cells.agg(F.count("*").alias("trades"), *extents).drop("across", "up")
+    return cells.agg(F.count("*").alias("trades"), *extents).drop("across", "up", "sides")
 
 
 def fit_price_curves(book: DataFrame, min_trades: int = 10) -> DataFrame:
@@ -128,18 +150,22 @@ def fit_price_curves(book: DataFrame, min_trades: int = 10) -> DataFrame:
         F.percentile_approx("tenor", 0.5, 100).alias("middle"),
         F.count("*").alias("trades"),
     )
-    trials, settled = flat.where(F.col("trades") >= min_trades), []
-    for resolution in _RESOLUTIONS:
-        cells = _cells(beside(trials), resolution)
-        lines = materialize(cells.groupBy("instrument").applyInArrow(_refit, _LINE), "price-lines")
-        settled.append(lines.where("settled"))
-        trials = lines.where(~F.col("settled"))
-        if trials.isEmpty():
-            break
-    else:
-        raise ArithmeticError(f"The prices of {trials.first().instrument} exceed double precision.")
-
-    fitted = beside(reduce(DataFrame.unionByName, settled)).groupBy("instrument")
+    trials = flat.where(F.col("trades") >= min_trades).withColumns(
+        {"tried": F.array(), "gap": F.lit(float("inf")), "idle": F.lit(0), "settled": F.lit(False)}
+    )
+    state = StructType.fromDDL(_FIT)
+    trials = trials.select(*[F.col(field.name).cast(field.dataType) for field in state])
+    with scratch_tables(book.sparkSession, "price-lines") as store:
+        trials = store(trials)
+        settled = [trials.where("settled")]
+        while not trials.isEmpty():
+            cells = _cells(beside(trials)).groupBy("instrument")
+            lines = store(cells.cogroup(trials.groupBy("instrument")).applyInArrow(_refit, state))
+            settled.append(lines.where("settled"))
+            trials = lines.where(~F.col("settled"))
+        lines = materialize(reduce(DataFrame.unionByName, settled), "price-lines")
+
+    fitted = beside(lines).groupBy("instrument")
     return fitted.agg(
         F.count("*").alias("trades"),
         F.first("base").alias("base_price"),

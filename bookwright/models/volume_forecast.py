@@ -5,12 +5,23 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookwright.functions.times import EPOCH, HOUR, as_utc, floor_time, micros, utc_date
-
-HISTORY = timedelta(weeks=4)
+from bookwright.functions.times import (
+    EPOCH,
+    HOUR,
+    as_utc,
+    floor_time,
+    from_micros,
+    micros,
+    micros_between,
+    utc_date,
+)
 
+_WEEK = timedelta(weeks=1)
 _MIN_DAYS_OF_A_KIND = 3
 
+# What a weekday's level counts for, compared with that of one week later.
+_WEEKLY_DECAY = 0.25
+
 
 def _hourly_counts(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """``actual_events`` for every hour of the period, silent hours included."""
@@ -45,26 +56,35 @@ def _with_usual_count(hours: DataFrame) -> DataFrame:
 
 
 def forecast_volume(events: DataFrame, cutoff: datetime, hours: int = 72) -> DataFrame:
-    """Forecast and actual count for each hour from ``cutoff``, learnt from the weeks before it.
+    """Forecast and actual count for each hour from ``cutoff``, learnt from every hour before it.
 
-    The forecast is the usual count for that hour, times the level that the same weekday last had.
-    Both are medians, so an outage and the rush after it are not learnt. Everything after the first
-    aggregation works on one row per hour.
+    The forecast is the usual count for that hour, times the level that the same weekday has had,
+    recent weeks weighing most. Both come from medians, so an outage and the rush after it are not
+    learnt. A silent week lowers the level, but says nothing about what is usual. Everything after
+    the first aggregation works on one row per hour.
     """
     cutoff = as_utc(cutoff)
     if (cutoff - EPOCH) % HOUR:
         raise ValueError("The cutoff must be a full hour.")
+    first_hour = F.least(floor_time(F.min("received_at"), HOUR), F.lit(cutoff))
+    start = from_micros(events.agg(F.unix_micros(first_hour)).first()[0])
+
     hour_start, actual, day = F.col("hour_start"), F.col("actual_events"), utc_date("hour_start")
-    has_begun = F.sum(actual).over(Window.orderBy(hour_start)) > 0
-    level = F.median(F.try_divide("observed", "usual")).over(Window.partitionBy(day))
-    same_weekday = Window.partitionBy(F.weekday(day)).orderBy(hour_start)
-    last_level = F.coalesce(F.last("level", ignorenulls=True).over(same_weekday), F.lit(1.0))
+    past = F.when(hour_start < cutoff, actual)
+    weeks_ago = F.ceil(micros_between(hour_start, F.lit(cutoff)) / micros(_WEEK))
+    in_active_week = F.sum(past).over(Window.partitionBy(weeks_ago)) > 0
+    level = F.median(F.try_divide(past, "usual")).over(Window.partitionBy(day))
+    weight = F.when(F.col("level").isNotNull(), F.pow(F.lit(_WEEKLY_DECAY), weeks_ago))
+    same_weekday = Window.partitionBy(F.weekday(day))
+    mean_level = F.try_divide(
+        F.sum(weight * F.col("level")).over(same_weekday), F.sum(weight).over(same_weekday)
+    )
     return (
-        _hourly_counts(events, cutoff - HISTORY, cutoff + hours * HOUR)
-        .withColumn("observed", F.when(has_begun & (hour_start < cutoff), actual))
+        _hourly_counts(events, start, cutoff + hours * HOUR)
+        .withColumn("observed", F.when(in_active_week, past))
         .transform(_with_usual_count)
         .withColumn("level", level)
-        .withColumn("forecast_events", F.col("usual") * last_level)
+        .withColumn("forecast_events", F.col("usual") * F.coalesce(mean_level, F.lit(1.0)))
         .where(hour_start >= cutoff)
         .select(hour_start, actual, "forecast_events")
     )

@@ -25,10 +25,6 @@ _SKETCH_BITS = 15
 # Quantile estimates are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 1000
 
-# A trade at the threshold of flooding is sampled this often on average, and is counted if it is
-# sampled a third as often. It escapes that with a chance below 1e-20.
-_EXPECTED_SAMPLES = 150
-
 
 def is_late() -> Column:
     """Whether an event was received more than five minutes after the sender's time."""
@@ -117,16 +113,10 @@ def lag_quantiles(events: DataFrame) -> DataFrame:
 def flooding_trades(events: DataFrame, one_in: int = 1000) -> DataFrame:
     """The trades that hold at least one in ``one_in`` of all events, with their event counts.
 
-    A sample of fixed size names the candidates, of which there are at most about three times
-    ``one_in``. Only their events are counted, so the mass of ordinary trades is never shuffled.
+    Counts are exact. Each task counts its own rows first, so a flood is one row per task.
     """
     ids = events.select("trade_id").where(F.col("trade_id").isNotNull())
     total = ids.count()
-    fraction = _EXPECTED_SAMPLES * one_in / max(total, 1)
-    if fraction < 1:
-        sampled = ids.sample(fraction=fraction, seed=0).groupBy("trade_id").count()
-        candidates = sampled.where(F.col("count") >= _EXPECTED_SAMPLES // 3)
-        ids = ids.join(F.broadcast(candidates), "trade_id", "left_semi")
     counted = ids.groupBy("trade_id").agg(F.count("*").alias("estimated_events"))
     return counted.where(F.col("estimated_events") * one_in >= total).withColumn(
         "total_events", F.lit(total).cast("bigint")

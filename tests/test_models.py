@@ -67,6 +67,19 @@ def test_price_lines_are_within_a_percent_of_the_best(slicing_spark):
         assert error <= 1.01 * least_mean_error(tenors, prices) + 1e-6, line
 
 
+def test_prices_beyond_double_precision_do_not_fail_other_instruments(spark):
+    prices = {"huge": lambda tenor: 1e17 + 1e13 * tenor / 3, "plain": lambda tenor: 2.0 + tenor}
+    book = [
+        trade(f"{name} {tenor}", instrument=name, price=price(tenor), trade_date=TODAY)
+        | {"maturity_date": TODAY + timedelta(tenor)}
+        for name, price in prices.items()
+        for tenor in range(40)
+    ]
+    lines = {line["instrument"]: line for line in records(fit_price_curves(frame(spark, book)))}
+    assert lines["plain"]["mean_abs_error"] <= 1e-6
+    assert lines["huge"]["price_per_day"] == pytest.approx(1e13 / 3)
+
+
 def area_under_curve(scores: list[float], outcomes: list[bool]) -> float:
     ranks, hits = pd.Series(scores).rank()[outcomes], sum(outcomes)
     return (ranks.sum() - hits * (hits + 1) / 2) / (hits * (len(outcomes) - hits))
@@ -110,6 +123,17 @@ def test_amendment_risk_without_history_is_even(spark):
     assert [row["risk"] for row in records(scored)] == [0.5]
 
 
+def test_forecast_learns_from_events_of_any_age(spark):
+    def total(days_ago: list[int]) -> float:
+        events = [trade(received_at=FORECAST_FROM - days * DAY) for days in days_ago]
+        forecast = forecast_volume(events_frame(spark, events), FORECAST_FROM)
+        return sum(row["forecast_events"] for row in records(forecast))
+
+    recent, old = list(range(1, 29)), list(range(29, 120))
+    assert total(recent) == pytest.approx(3)
+    assert 0 < total(old) < 3 < total(recent + 5 * old)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_forecast_beats_repeating_last_week(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
