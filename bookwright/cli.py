@@ -12,21 +12,23 @@ from pyspark.sql import functions as F
 
 from bookwright.functions.times import DAY, resolve_run_date
 from bookwright.plans import curate, export
+from bookwright.plans.archive import compact_closed_days
 from bookwright.plans.batch import BatchRun, run_and_merge
 from bookwright.plans.catch_up import catch_up
 from bookwright.plans.gate import gate_files
 from bookwright.plans.launch import launch
 from bookwright.plans.scheduled import run_scheduled
 from bookwright.queries.index import all_queries
-from bookwright.schema import AUDIT, BOOK
+from bookwright.schema import AUDIT
 from bookwright.session import build_session
 from bookwright.sinks.editions import Editions
 from bookwright.sinks.outputs import Outputs
-from bookwright.sinks.tables import AppendTable, ReplaceTable
+from bookwright.sinks.replaceable import open_book
+from bookwright.sinks.tables import open_table
 from bookwright.sinks.topics import FolderTopic, KafkaTopic, rejection_messages, trade_messages
 from bookwright.sources.lines import read_lines
 from bookwright.sources.messages import subscribe_folder, subscribe_kafka
-from bookwright.streaming.book import REWRITE_EVERY, LiveBook
+from bookwright.streaming.book import FOLD_EVERY, LiveBook
 from bookwright.streaming.followers import AuditTrail, ExpiryNotices, LiveExposure
 from bookwright.streaming.landing import Quarantine
 from bookwright.streaming.monitors import AmendmentSessions, LateArrivals, SurgeAlerts, Throughput
@@ -60,14 +62,16 @@ _HELP = {
     "log-table": "merge only new batches, and log them in this table",
     "name": "prefix of a stream's own tables, such as trading.live",
     "checkpoint": "the shared folder for a stream's progress",
-    "run-id": "what tables know this run by; by default derived from its files",
+    "run-id": "what tables and topics know this run by, so that a retry adds nothing",
     "run-date": "YYYY-MM-DD; by default today in UTC",
     "through": "the last day to run; by default yesterday in UTC",
     "run-at": "do only the run scheduled for this UTC time",
     "clock": "the UTC time put on rejections; by default now",
     "every": "seconds between batches; without it, stop when no message is left",
     "allowed-delay": "seconds to wait for a window's messages, dropping later ones",
-    "rewrite-every": f"batches between rewrites of the book; by default {REWRITE_EVERY}",
+    "fold-every": f"batches after which the book is rewritten as a whole; by default {FOLD_EVERY}",
+    "end-of-input": "no more messages will come: close the windows that are still open",
+    "cutoff": "the first day that is not closed; by default today in UTC",
     "folder": "an output folder, or the folder <table>.editions of a table",
     "data": "a dataset folder",
     "query": "the name of a query; the subcommand 'queries' lists them",
@@ -81,7 +85,9 @@ _PARSING = {
     "clock": {"type": datetime.fromisoformat},
     "every": {"type": _seconds},
     "allowed-delay": {"type": _seconds},
-    "rewrite-every": {"type": int, "default": REWRITE_EVERY},
+    "cutoff": {"type": date.fromisoformat},
+    "end-of-input": {"action": "store_true"},
+    "fold-every": {"type": int, "default": FOLD_EVERY},
     "whole-book": {"action": "store_true"},
 }
 
@@ -120,20 +126,24 @@ def _file_run(args: Namespace) -> dict:
 
 
 def _publish(messages: DataFrame, args: Namespace) -> None:
-    topic = KafkaTopic(args.kafka, args.topic) if args.kafka else FolderTopic(args.topic)
-    topic.publish(messages)
+    if args.kafka:
+        KafkaTopic(args.kafka, args.topic).publish(messages)
+    else:
+        FolderTopic(args.topic).publish(messages, args.run_id)
 
 
 @_command(
     "run",
     optional="input snapshot run-date valid-folder rejected-folder valid-table audit-table "
-    "whole-book quarantine run-id clock topic kafka name checkpoint every allowed-delay",
+    "whole-book quarantine run-id clock topic kafka name checkpoint every allowed-delay "
+    "end-of-input",
 )
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Reconcile event files, or a topic in five-minute windows, with a snapshot."""
     outputs = Outputs(args.valid_folder, args.rejected_folder, args.valid_table, args.audit_table)
     stream = _stream(spark, args) if args.topic else None
-    launch(spark, outputs, stream=stream, whole_book=args.whole_book, **_file_run(args))
+    options = _file_run(args) | {"whole_book": args.whole_book, "end_of_input": args.end_of_input}
+    launch(spark, outputs, stream=stream, **options)
 
 
 @_command(
@@ -176,22 +186,24 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command(
-    "live", "topic name checkpoint book-table", "kafka every allowed-delay rewrite-every clock"
+    "live",
+    "topic name checkpoint book-table",
+    "kafka every allowed-delay end-of-input fold-every clock",
 )
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Keep the book, its audit trail, exposure and expiry notices current from a topic."""
     stream = _stream(spark, args)
-    book = LiveBook(stream, args.book_table, rewrite_every=args.rewrite_every)
+    book = LiveBook(stream, args.book_table, fold_every=args.fold_every)
     recorders = (Quarantine(stream), AuditTrail(stream, book), ExpiryNotices(stream, book))
-    stream.run(*recorders, book, LiveExposure(stream, book))
+    stream.run(*recorders, book, LiveExposure(stream, book), end_of_input=args.end_of_input)
 
 
-@_command("monitor", "topic name checkpoint", "kafka every allowed-delay clock")
+@_command("monitor", "topic name checkpoint", "kafka every allowed-delay end-of-input clock")
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Watch a topic's throughput, lateness, surges of bad messages and amendment storms."""
     stream = _stream(spark, args)
     monitors = (Throughput, LateArrivals, SurgeAlerts, AmendmentSessions)
-    stream.run(*[monitor(stream) for monitor in monitors])
+    stream.run(*[monitor(stream) for monitor in monitors], end_of_input=args.end_of_input)
 
 
 @_command("merge", "staging-table book-table", "log-table")
@@ -215,6 +227,12 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     curate.compact(spark, args.staging_table, args.book_table)
 
 
+@_command("compact-audit", "audit-table", "cutoff")
+def _compact_audit(spark: SparkSession, args: Namespace) -> None:
+    """Store each closed day of an audit table in one partition of few files."""
+    compact_closed_days(spark, args.audit_table, args.cutoff)
+
+
 @_command("expire", "book-table", "run-date")
 def _expire(spark: SparkSession, args: Namespace) -> None:
     """Refresh the status of every stored trade."""
@@ -238,26 +256,34 @@ def _export_events(spark: SparkSession, args: Namespace) -> None:
 @_command("export-snapshot", "book-table output quarantine")
 def _export_snapshot(spark: SparkSession, args: Namespace) -> None:
     """Write the book as the snapshot for the next run."""
-    book = ReplaceTable(spark, args.book_table, BOOK, create=False)
+    book = open_book(spark, args.book_table, create=False)
     export.export_snapshot(book.read(), args.output, args.quarantine)
 
 
-@_command("publish-events", "events topic", "kafka")
+@_command("publish-events", "events topic", "kafka run-id")
 def _publish_events(spark: SparkSession, args: Namespace) -> None:
     """Send typed events to a topic, keyed by trade."""
     _publish(trade_messages(spark.read.parquet(args.events)), args)
 
 
-@_command("publish-rejections", "audit-table topic", "kafka")
+@_command("publish-rejections", "audit-table topic", "kafka run-id")
 def _publish_rejections(spark: SparkSession, args: Namespace) -> None:
     """Send audit records to a topic, keyed by trade."""
-    audit = AppendTable(spark, args.audit_table, AUDIT, create=False)
-    _publish(rejection_messages(audit.read()), args)
+    if not spark.catalog.tableExists(args.audit_table):
+        open_table(spark, args.audit_table, AUDIT, create=False)
+    _publish(rejection_messages(spark.table(args.audit_table)), args)
+
+
+@_command("current", "folder")
+def _current(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that together hold the present content of an output folder."""
+    for path in Editions(spark, args.folder).current_paths():
+        print(path)
 
 
 @_command("superseded", "folder")
 def _superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the editions in an output folder that newer ones have replaced, newest first."""
+    """List the editions in an output folder that no reader and no job needs any more."""
     for path in Editions(spark, args.folder).superseded():
         print(path)
 

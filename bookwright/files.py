@@ -1,8 +1,15 @@
 """The few file-system calls that jobs need, on any store that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def glob_escaped(path: str) -> str:
+    """``path`` as a glob that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, accessed through Hadoop with the session's credentials."""
 
@@ -30,15 +37,28 @@ class Location:
         """Whether a folder is there."""
         return self._store.isDirectory(self._path)
 
+    def _relative(self, found, depth: int) -> list[str]:
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        # Joined in the JVM, because fetching the entries one by one costs two calls each.
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.splitlines())
+
     def names(self) -> list[str]:
         """The sorted names inside this folder; none if it is not a folder."""
+        return self._relative(self._store.listStatus(self._path), 1) if self.is_folder() else []
+
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted relative paths below this folder that match a glob with a wildcard."""
         if not self.is_folder():
             return []
-        found = self._store.listStatus(self._path)
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-        # Joined in the JVM, because fetching the entries one by one costs two calls each.
-        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        sought = Location(self.spark, f"{glob_escaped(self.path)}/{pattern}")
+        return self._relative(self._store.globStatus(sought._path), pattern.count("/") + 1)
+
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder the unused path of ``target``."""
+        self._store.mkdirs(target._path.getParent())
+        if target.exists() or not self._store.rename(self._path, target._path):
+            raise OSError(f"Could not create {target.path}")
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
@@ -60,5 +80,4 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._store.rename(draft._path, self._path):
-            raise OSError(f"Could not create {self.path}")
+        draft.move_to(self)

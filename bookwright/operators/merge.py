@@ -44,16 +44,18 @@ def _check_keys(book: DataFrame) -> None:
         raise InvalidBookError(f"The book repeats trade_id {fault.trade_id}")
 
 
-def _packed(trades: DataFrame, name: str) -> DataFrame:
-    return trades.select("trade_id", F.struct(*TRADE_FIELDS[1:]).alias(name))
+def _packed(trades: DataFrame, name: str, carried: Sequence[str] = ()) -> DataFrame:
+    further = [each if each in trades.columns else F.lit(None).alias(each) for each in carried]
+    return trades.select("trade_id", F.struct(*TRADE_FIELDS[1:], *further).alias(name))
 
 
 def _upsert(book: DataFrame, chosen: DataFrame) -> DataFrame:
     stored, staged = F.col("stored"), F.col("staged")
-    both = _packed(book, "stored").join(_packed(chosen, "staged"), "trade_id", "full")
+    carried = [name for name in book.columns if name not in TRADE_FIELDS]
+    old, new = _packed(book, "stored", carried), _packed(chosen, "staged", carried)
     takes_staged = stored.isNull() | may_overwrite(staged["version"], stored["version"])
     merged = F.when(takes_staged, staged).otherwise(stored)
-    return both.withColumn("merged", merged).select("trade_id", "merged.*")
+    return old.join(new, "trade_id", "full").withColumn("row", merged).select("trade_id", "row.*")
 
 
 def _unversioned_openers(staging: DataFrame) -> DataFrame:
@@ -68,6 +70,7 @@ def merge_trades(
 ) -> DataFrame:
     """The book after merging ``staging``, in which a trade may come any number of times.
 
+    Further columns of the book stay with their row; a staged row that lacks them makes them null.
     With ``in_turn``, the result is that of merging batch after batch. It differs only for a new
     trade whose first batch has no version, since no later batch can overwrite that row.
     """
@@ -75,7 +78,7 @@ def merge_trades(
     named, others = split_by_keys(book, staging, ["trade_id"], staging.count())
     if in_turn:
         named = _upsert(named, _unversioned_openers(staging))
-    return _upsert(named, choose_staged(staging, order)).unionByName(others.select(*TRADE_FIELDS))
+    return _upsert(named, choose_staged(staging, order)).unionByName(others)
 
 
 def preview_merge(book: DataFrame, staging: DataFrame) -> DataFrame:

@@ -241,6 +241,13 @@ def flatten_audit(audit: DataFrame) -> DataFrame:
     return audit.select(*fields, *others)
 
 
+def unnest_payload(audit: DataFrame) -> DataFrame:
+    """Audit records with ``has_payload``, and with every field of the payload as ``payload_*``."""
+    payload = F.col("payload")
+    fields = {f"payload_{name}": payload[name] for name in TRADE_FIELDS}
+    return audit.withColumns({"has_payload": payload.isNotNull()} | fields).drop("payload")
+
+
 def side_by_side(valid: DataFrame, audit: DataFrame) -> DataFrame:
     """A run's two stored outputs in the flat form of :func:`both_routes`."""
     return valid.select(F.lit("valid").alias("route"), "*").unionByName(

@@ -1,13 +1,21 @@
 """The batch job: reconcile event files with a snapshot, and deliver valid and rejected trades."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-
-from bookwright.functions.times import as_utc, resolve_run_date
+from pyspark.sql import functions as F
+
+from bookwright.functions.times import (
+    DAY,
+    as_utc,
+    from_micros,
+    midnight,
+    resolve_run_date,
+    utc_date,
+)
 from bookwright.operators.reconcile import Reconciliation, audit_records, tag_records, valid_rows
 from bookwright.plans.curate import merge_staging, stage
 from bookwright.plans.intake import LineCounts, take_in
@@ -15,7 +23,7 @@ from bookwright.schema import AUDIT, BOOK
 from bookwright.session import cached
 from bookwright.sinks.folders import OutputFolder
 from bookwright.sinks.outputs import Outputs
-from bookwright.sinks.tables import AppendTable
+from bookwright.sinks.tables import open_table
 from bookwright.sources.lines import fingerprint, read_lines
 
 
@@ -25,7 +33,7 @@ class BatchRun:
 
     Attributes:
         input_path: JSON-lines event files. Of events that tie, the later line prevails, and files
-            follow each other in the order of their paths.
+            follow each other in the order of their paths, with numbers compared as numbers.
         snapshot_path: JSON-lines files of the stored trades; without it every trade starts empty.
         quarantine_folder: Where malformed lines go. Without it, one such line fails the run.
         run_date: The day against which maturity is tested; by default today in UTC.
@@ -63,38 +71,79 @@ def _run_id(spark: SparkSession, run: BatchRun, run_date: date) -> str:
 
 
 @contextmanager
-def _reconciled(spark: SparkSession, run: BatchRun) -> Iterator[_Results]:
+def _reconciled_lines(
+    events: DataFrame,
+    snapshot: DataFrame | None,
+    run_date: date,
+    clock: datetime,
+    quarantine_folder: str | None,
+    whole_book: bool = False,
+) -> Iterator[_Results]:
     """Decode once, shuffle once, and hold the result for as many sinks as there are."""
-    run_date, clock = resolve_run_date(run.run_date), as_utc(run.clock)
-    events = read_lines(spark, run.input_path)
-    snapshot = read_lines(spark, run.snapshot_path) if run.snapshot_path else None
-    with take_in(events, snapshot, strict=not run.quarantine_folder) as intake:
-        if run.quarantine_folder:
-            OutputFolder(spark, run.quarantine_folder, "parquet").replace(intake.malformed)
-        records = tag_records(intake.events, intake.stored(run.whole_book))
+    with take_in(events, snapshot, strict=not quarantine_folder) as intake:
+        if quarantine_folder:
+            quarantine = OutputFolder(events.sparkSession, quarantine_folder, "parquet")
+            quarantine.replace(intake.malformed)
+        records = tag_records(intake.events, intake.stored(whole_book))
         reconciliation = Reconciliation(records, run_date, event_count=intake.counts.events)
-        with cached(reconciliation.routed(run.whole_book).drop("seq")) as routed:
+        with cached(reconciliation.routed(whole_book).drop("seq")) as routed:
             audit = audit_records(routed, clock)
             yield _Results(valid_rows(routed), audit, run_date, intake.counts)
 
 
+def _reconciled(spark: SparkSession, run: BatchRun) -> AbstractContextManager[_Results]:
+    return _reconciled_lines(
+        read_lines(spark, run.input_path),
+        read_lines(spark, run.snapshot_path) if run.snapshot_path else None,
+        resolve_run_date(run.run_date),
+        as_utc(run.clock),
+        run.quarantine_folder,
+        run.whole_book,
+    )
+
+
+def _append(spark: SparkSession, results: _Results, outputs: Outputs, run_id: str) -> None:
+    if outputs.rejected_table:
+        open_table(spark, outputs.rejected_table, AUDIT).append(results.audit, run_id)
+    if outputs.valid_table:
+        open_table(spark, outputs.valid_table, BOOK).append(results.valid, run_id)
+
+
 def run_batch(spark: SparkSession, run: BatchRun, outputs: Outputs) -> LineCounts:
     """Reconcile the run's files. Output folders are replaced, and tables are appended to once."""
     with _reconciled(spark, run) as results:
         if outputs.rejected_folder:
             OutputFolder(spark, outputs.rejected_folder).replace(results.audit)
         if outputs.rejected_table or outputs.valid_table:
-            run_id = _run_id(spark, run, results.run_date)
-            if outputs.rejected_table:
-                AppendTable(spark, outputs.rejected_table, AUDIT).append(results.audit, run_id)
-            if outputs.valid_table:
-                AppendTable(spark, outputs.valid_table, BOOK).append(results.valid, run_id)
+            _append(spark, results, outputs, _run_id(spark, run, results.run_date))
         # Last, because a retry may read this very folder as its snapshot.
         if outputs.valid_folder:
             OutputFolder(spark, outputs.valid_folder).replace(results.valid)
         return results.counts
 
 
+def append_daily_runs(
+    lines: DataFrame,
+    snapshot_lines: DataFrame | None,
+    *,
+    valid_table: str,
+    audit_table: str,
+    quarantine_folder: str,
+) -> None:
+    """Reconcile each UTC day of ``run_at`` in a table of lines, and append to both tables.
+
+    Every day starts from the snapshot, and its clock is its last ``run_at``. A table takes a day
+    once, so days can be retried in any order; pass only days that are complete.
+    """
+    outputs, day = Outputs(valid_table=valid_table, rejected_table=audit_table), utc_date("run_at")
+    for run_date, last in sorted(lines.groupBy(day).agg(F.max(F.unix_micros("run_at"))).collect()):
+        start, run_at = midnight(run_date), F.col("run_at")
+        events = lines.where((run_at >= start) & (run_at < start + DAY)).select("seq", "line_text")
+        clock, quarantine = from_micros(last), f"{quarantine_folder}/day={run_date}"
+        with _reconciled_lines(events, snapshot_lines, run_date, clock, quarantine) as results:
+            _append(lines.sparkSession, results, outputs, run_date.isoformat())
+
+
 def run_and_merge(
     spark: SparkSession, run: BatchRun, *, staging_table: str, audit_table: str, book_table: str
 ) -> DataFrame:
@@ -104,6 +153,6 @@ def run_and_merge(
     """
     with _reconciled(spark, run) as results:
         run_id = _run_id(spark, run, results.run_date)
-        AppendTable(spark, audit_table, AUDIT).append(results.audit, run_id)
+        open_table(spark, audit_table, AUDIT).append(results.audit, run_id)
         stage(results.valid, staging_table, run_id)
     return merge_staging(spark, staging_table, book_table)

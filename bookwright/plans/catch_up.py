@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from bookwright.functions.times import DAY, midnight
 from bookwright.operators.reconcile import audit_records, reconcile_daily, refresh_status, run_dates
-from bookwright.schema import AUDIT, BOOK, DATE, layout
-from bookwright.sinks.tables import AppendTable, ReplaceTable
+from bookwright.schema import AUDIT, TRADE_FIELDS
+from bookwright.sinks.replaceable import open_book
+from bookwright.sinks.tables import open_table
 
 # The book's note of the last day whose run it contains.
 CAUGHT_UP_THROUGH = "caught_up_through"
@@ -31,19 +32,19 @@ def catch_up(
     rejections go into the audit table under its date, before the book records the day as finished.
     """
     spark = events.sparkSession
-    book = ReplaceTable(spark, book_table, BOOK, working=layout(accepted_on=DATE))
-    audit = AppendTable(spark, audit_table, AUDIT)
+    book, audit = open_book(spark, book_table), open_table(spark, audit_table, AUDIT)
     if finished := book.notes.get(CAUGHT_UP_THROUGH):
         events = events.where(F.col("received_at") >= midnight(date.fromisoformat(finished) + DAY))
     if through:
         events = events.where(F.col("received_at") < midnight(through + DAY))
     days = run_dates(events)
     if not days:
-        return book.read()
+        return book.read().select(*TRADE_FIELDS, "accepted_on")
 
     chain = reconcile_daily(events, book.read())
     rejected = chain.rejected().withColumn("run_id", F.col("run_date").cast("string"))
     audit.append_runs(audit_records(rejected, clock, "run_id"), [day.isoformat() for day in days])
     current = chain.current().withColumn("accepted_on", F.coalesce("run_date", "accepted_on"))
     last_day = days[-1]
-    return book.replace(refresh_status(current, last_day), {CAUGHT_UP_THROUGH: str(last_day)})
+    written = book.replace(refresh_status(current, last_day), {CAUGHT_UP_THROUGH: str(last_day)})
+    return written.select(*TRADE_FIELDS, "accepted_on")

@@ -1,5 +1,6 @@
 """Upkeep of the curated book and of the staging table that feeds it."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,11 @@ from bookwright.functions.rules import status_on
 from bookwright.functions.times import resolve_run_date
 from bookwright.operators.merge import STAGING_ORDER, batch_effects, merge_trades, still_effective
 from bookwright.operators.reconcile import refresh_status
-from bookwright.schema import BOOK, LONG, STAGING, layout
-from bookwright.sinks.tables import AppendTable, ReplaceTable
+from bookwright.schema import LONG, STAGING, TRADE_FIELDS, layout
+from bookwright.sinks.catalog import home_of
+from bookwright.sinks.editions import Editions
+from bookwright.sinks.replaceable import ReplaceTable, open_book
+from bookwright.sinks.tables import AppendTable, open_table
 
 MERGE_LOG = layout(
     batch_id=LONG, staged_rows=LONG, inserted=LONG, updated=LONG, skipped=LONG, book_rows=LONG
@@ -20,22 +24,40 @@ MERGE_LOG = layout(
 MERGED_THROUGH = "merged_through"
 
 
-def _highest_numbers(staging: AppendTable) -> dict[str, int]:
-    """The highest batch_id and seq ever staged. Notes keep them when compaction drops the rows."""
-    noted = next(staging.notes(), {})
-    held = staging.read().agg(*[F.max(name).alias(name) for name in STAGING_ORDER]).first()
-    return {name: max(held[name] or 0, noted.get(name, 0)) for name in STAGING_ORDER}
+def _numbering(spark: SparkSession, staging_table: str) -> Editions:
+    """Where compaction notes the highest numbers of the rows that it drops."""
+    return Editions(spark, f"{home_of(spark, staging_table)}/_numbering")
+
+
+def _highest_numbers(spark: SparkSession, staging_table: str) -> dict[str, int]:
+    """The highest batch_id and seq ever staged."""
+    noted = _numbering(spark, staging_table).notes
+    held = spark.table(staging_table).agg(*map(F.max, STAGING_ORDER)).first()
+    return {name: max(value or 0, noted.get(name, 0)) for name, value in zip(STAGING_ORDER, held)}
 
 
 def stage(valid: DataFrame, staging_table: str, run_id: str) -> None:
     """Append a run's valid trades to staging, as one batch above all earlier ones."""
-    staging = AppendTable(valid.sparkSession, staging_table, STAGING)
-    highest = _highest_numbers(staging)
+    staging = open_table(valid.sparkSession, staging_table, STAGING)
+    highest = _highest_numbers(valid.sparkSession, staging_table)
     numbering = {
         "batch_id": F.lit(highest["batch_id"] + 1),
         "seq": F.monotonically_increasing_id() + highest["seq"] + 1,
     }
-    staging.append(valid.withColumns(numbering), run_id, highest)
+    staging.append(valid.withColumns(numbering), run_id)
+
+
+def merge_into(
+    book: ReplaceTable,
+    staged: DataFrame,
+    order: Sequence[str] = STAGING_ORDER,
+    in_turn: bool = False,
+    notes: dict | None = None,
+) -> DataFrame:
+    """Rewrite ``book`` by :func:`~bookwright.operators.merge.merge_trades`; return its trades."""
+    marked = staged.select(*order, *TRADE_FIELDS, F.lit(True).alias("was_staged"))
+    merged = merge_trades(book.read(), marked, order, in_turn)
+    return book.replace(merged, notes).select(*TRADE_FIELDS)
 
 
 def merge_staging(spark: SparkSession, staging_table: str, book_table: str) -> DataFrame:
@@ -43,9 +65,8 @@ def merge_staging(spark: SparkSession, staging_table: str, book_table: str) -> D
 
     A book with a null or repeated trade_id is refused. A failed merge leaves the book as it was.
     """
-    staged = AppendTable(spark, staging_table, STAGING, create=False).read()
-    book = ReplaceTable(spark, book_table, BOOK)
-    return book.replace(merge_trades(book.read(), staged.select(*STAGING.names)))
+    staged = open_table(spark, staging_table, STAGING, create=False).read()
+    return merge_into(open_book(spark, book_table), staged)
 
 
 def merge_new_batches(
@@ -56,8 +77,8 @@ def merge_new_batches(
     The log is written first, under the batch after which it starts, and decides how far the book
     then advances. So a run that stops in between resumes with the same batches and logs none twice.
     """
-    staging = AppendTable(spark, staging_table, STAGING, create=False).read().select(*STAGING.names)
-    book = ReplaceTable(spark, book_table, BOOK)
+    staging = open_table(spark, staging_table, STAGING, create=False).read().select(*STAGING.names)
+    book = open_book(spark, book_table)
     log = AppendTable(spark, log_table, MERGE_LOG)
     batch_id = F.col("batch_id")
     newest = staging.agg(F.max(batch_id)).first()[0]
@@ -68,7 +89,7 @@ def merge_new_batches(
         log.append(batch_effects(book.read(), pending.where(batch_id <= newest)), run_id)
         merged = log.read().where(F.col("run_id") == run_id).agg(F.max(batch_id)).first()[0]
         logged = pending.where(batch_id <= merged)
-        book.replace(merge_trades(book.read(), logged, in_turn=True), {MERGED_THROUGH: merged})
+        merge_into(book, logged, in_turn=True, notes={MERGED_THROUGH: merged})
     return log.read().select(*MERGE_LOG.names)
 
 
@@ -82,16 +103,17 @@ def compact(spark: SparkSession, staging_table: str, book_table: str) -> DataFra
     first_batches = staging.read().groupBy("run_id").agg(F.min("batch_id")).collect()
     runs = [run_id for run_id, _ in sorted(first_batches, key=lambda row: row[1])]
     if runs:
-        book = ReplaceTable(spark, book_table, BOOK, create=False).read()
+        book = open_book(spark, book_table, create=False).read()
         settled = staging.read().where(F.col("run_id").isin(runs))
-        staging.rewrite_runs(still_effective(book, settled), runs, _highest_numbers(staging))
+        _numbering(spark, staging_table).note(_highest_numbers(spark, staging_table))
+        staging.rewrite_runs(still_effective(book, settled), runs)
     return staging.read().select(*STAGING.names)
 
 
 def sweep_expired(spark: SparkSession, book_table: str, run_date: date | None = None) -> DataFrame:
     """Give every stored trade the status it has on ``run_date``, and return what changed."""
     run_date = resolve_run_date(run_date)
-    book = ReplaceTable(spark, book_table, BOOK, create=False)
+    book = open_book(spark, book_table, create=False)
     before = book.read()
     book.replace(refresh_status(before, run_date))
     old, new = F.col("status"), status_on(run_date)

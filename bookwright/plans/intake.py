@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bookwright.operators import decode
 from bookwright.operators.latest import last_line_wins
@@ -67,13 +68,21 @@ class Intake:
         return decode.malformed(self.decoded)
 
 
+def _file_only_of_malformed(decoded: DataFrame) -> DataFrame:
+    """Blank out the path in the position of well-formed lines, which would weigh on every sort."""
+    if not isinstance(decoded.schema["seq"].dataType, StructType):
+        return decoded
+    file = F.when(F.col("problem").isNotNull(), F.col("seq.file"))
+    return decoded.withColumn("seq", F.col("seq").withField("file", file))
+
+
 @contextmanager
 def take_in(
     event_lines: DataFrame, snapshot_lines: DataFrame | None, *, strict: bool
 ) -> Iterator[Intake]:
     """Decode and hold the input. If ``strict``, a malformed line stops the run before it writes."""
     decoded = decode.decode_trades(decode.label_origins(event_lines, snapshot_lines))
-    with cached(decode.keep_malformed_text(decoded)) as held:
+    with cached(_file_only_of_malformed(decode.keep_malformed_text(decoded))) as held:
         kind = F.when(F.col("problem").isNotNull(), "malformed").otherwise(F.col("origin"))
         tally = Counter(dict(held.groupBy(kind).count().collect()))
         counts = LineCounts(tally[decode.EVENTS], tally[decode.SNAPSHOT], tally["malformed"])

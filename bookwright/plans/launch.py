@@ -20,16 +20,19 @@ def launch(
     stream: Stream | None = None,
     snapshot_path: str | None = None,
     run_date: date | None = None,
+    end_of_input: bool = False,
     **file_options,
 ) -> None:
     """Reconcile ``stream`` in five-minute windows or, without one, the files at ``input_path``.
 
     ``file_options`` are the further attributes of :class:`BatchRun`. A stream needs none of them:
     it has its own clock, and always sets malformed messages aside, as it could never get past one.
+    For ``end_of_input``, see :meth:`Stream.run`.
     """
     if stream is not None:
         snapshot = read_lines(spark, snapshot_path) if snapshot_path else None
-        stream.run(Quarantine(stream), WindowReconciler(stream, outputs, snapshot, run_date))
+        reconciler = WindowReconciler(stream, outputs, snapshot, run_date)
+        stream.run(Quarantine(stream), reconciler, end_of_input=end_of_input)
     elif input_path:
         run = BatchRun(input_path, snapshot_path, run_date=run_date, **file_options)
         run_batch(spark, run, outputs)

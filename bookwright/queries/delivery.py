@@ -8,7 +8,13 @@ from pyspark.sql.types import StructType
 
 from bookwright.functions import json_text
 from bookwright.operators.decode import normalize
-from bookwright.operators.reconcile import audit_records, flatten_audit
+from bookwright.operators.reconcile import (
+    audit_records,
+    flatten_audit,
+    side_by_side,
+    unnest_payload,
+)
+from bookwright.plans.batch import append_daily_runs
 from bookwright.plans.export import export_events, export_snapshot
 from bookwright.queries import sql_parts as sql
 from bookwright.queries.reconciliation import (
@@ -19,7 +25,7 @@ from bookwright.queries.reconciliation import (
 from bookwright.queries.sandbox import CLOCK, RUN_DATE, Sandbox, typed_run
 from bookwright.schema import AUDIT, BOOK, TRADE, TRADE_FIELDS
 from bookwright.sinks.folders import OutputFolder
-from bookwright.sinks.tables import AppendTable
+from bookwright.sinks.tables import open_table
 from bookwright.sinks.topics import FolderTopic, rejection_messages, trade_messages
 from bookwright.sources.dataset import read_spread, read_table
 from bookwright.sources.lines import read_lines
@@ -70,18 +76,14 @@ PUBLISH_KEYED_MESSAGES_SQL = f"""
 def publish_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each audit record published to the topic of rejected trades, and decoded again."""
     messages = rejection_messages(read_table(spark, data_dir, "rejection_log"))
-    payload = F.col("payload")
-    spread_out = {f"payload_{name}": payload[name] for name in TRADE_FIELDS}
-    delivered = _published(Sandbox(spark, data_dir), messages, AUDIT)
-    return delivered.withColumns({"has_payload": payload.isNotNull()} | spread_out).drop("payload")
+    return unnest_payload(_published(Sandbox(spark, data_dir), messages, AUDIT))
 
 
 PUBLISH_REJECTIONS_SQL = f"""
     SELECT * REPLACE (date_trunc('second', payload_updated_at) AS payload_updated_at)
     FROM (
         SELECT trade_id AS trade_key, trade_id, version, reason,
-            date_trunc('second', rejected_at) AS rejected_at, payload IS NOT NULL AS has_payload,
-            {", ".join(f"payload.{name} AS payload_{name}" for name in TRADE_FIELDS)}
+            date_trunc('second', rejected_at) AS rejected_at, {sql.UNNESTED_PAYLOAD}
         FROM rejection_log)"""
 
 
@@ -102,7 +104,7 @@ SINK_VALID_JSONL_SQL = f"SELECT {_IN_WHOLE_SECONDS} FROM ({RECONCILE_TRADES_SQL}
 
 def sink_valid_table(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The current rows of a run over the typed events, appended to a table that it creates."""
-    table = AppendTable(spark, Sandbox(spark, data_dir).table("valid"), BOOK)
+    table = open_table(spark, Sandbox(spark, data_dir).table("valid"), BOOK)
     table.append(reconcile_trades(spark, data_dir, run_date), run_date)
     return table.read().drop("run_id")
 
@@ -127,9 +129,37 @@ def sink_rejected_table(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, clock: datetime = CLOCK
 ) -> DataFrame:
     """The audit table after a run over the typed events has appended its rejections."""
-    table = AppendTable(spark, Sandbox(spark, data_dir).copy_of("rejection_log"), AUDIT)
+    table = open_table(spark, Sandbox(spark, data_dir).plain_copy_of("rejection_log"), AUDIT)
     table.append(audit_records(typed_run(spark, data_dir, run_date).rejected(), clock), run_date)
-    return flatten_audit(table.read().drop("run_id"))
+    return flatten_audit(table.read())
 
 
 SINK_REJECTED_TABLE_SQL = f"{_REJECTIONS} UNION ALL SELECT * FROM {sql.FLAT_AUDIT_LOG}"
+
+
+def append_to_existing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A valid table and an audit table that others made, after one run per day has appended."""
+    sandbox = Sandbox(spark, data_dir)
+    valid, audit = sandbox.plain_copy_of("trade_book"), sandbox.plain_copy_of("rejection_log")
+    append_daily_runs(
+        read_spread(spark, data_dir, "trade_lines"),
+        read_spread(spark, data_dir, "snapshot_lines"),
+        valid_table=valid,
+        audit_table=audit,
+        quarantine_folder=sandbox.path("quarantine"),
+    )
+    return side_by_side(spark.table(valid), spark.table(audit))
+
+
+_LINES_BY_DAY = f"(SELECT *, {sql.utc_date('run_at')} AS run_day FROM trade_lines)"
+APPEND_TO_EXISTING_TABLES_SQL = f"""
+    {sql.reconciled_per("run_day", sql.well_formed(_LINES_BY_DAY), "run_day", sql.IN_A_RUN)},
+    clocks AS (
+        SELECT run_day, date_trunc('second', max(run_at)) AS clock
+        FROM {_LINES_BY_DAY} GROUP BY run_day)
+    SELECT 'valid' AS route, {sql.trade_on("run_day")}, NULL AS reason, NULL AS rejected_at
+    FROM latest
+    UNION ALL SELECT 'valid', {sql.FIELDS}, NULL, NULL FROM trade_book
+    UNION ALL SELECT 'rejected', * FROM {sql.FLAT_AUDIT_LOG}
+    UNION ALL SELECT 'rejected', {sql.FIELDS}, reason, clock
+    FROM classified JOIN clocks USING (run_day) WHERE reason IS NOT NULL"""

@@ -8,7 +8,7 @@ from bookwright.queries import sql_parts as sql
 from bookwright.queries.sandbox import RUN_DATE, Sandbox, events_and_book
 from bookwright.reports import amendments, decisions
 from bookwright.schema import TERMS
-from bookwright.sinks.tables import ReplaceTable
+from bookwright.sinks.replaceable import ReplaceTable
 
 AS_OF = datetime(2026, 4, 27, 12, tzinfo=UTC)
 

@@ -25,7 +25,8 @@ from bookwright.schema import (
     layout,
 )
 from bookwright.session import materialize
-from bookwright.sinks.tables import AppendTable, ReplaceTable
+from bookwright.sinks.replaceable import ReplaceTable
+from bookwright.sinks.tables import AppendTable
 from bookwright.sources.dataset import read_spread, read_table
 
 

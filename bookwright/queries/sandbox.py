@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookwright.operators.reconcile import Reconciliation, reconcile
 from bookwright.session import scratch_path
-from bookwright.sinks.tables import AppendTable, register_table, sql_text
+from bookwright.sinks.catalog import register_table, sql_text
+from bookwright.sinks.tables import AppendTable
 from bookwright.sources.dataset import TABLES, read_table, table_path
 from bookwright.sources.messages import subscribe_folder
 from bookwright.streaming.stream import Stream
@@ -57,8 +58,14 @@ class Sandbox:
         """The name of a copy of trade_book, which shares its files until a job first writes it."""
         return self.view_of("trade_book")
 
+    def plain_copy_of(self, table: str) -> str:
+        """The name of a copy of one of the dataset's tables, made with nothing but Spark."""
+        name = self.table(table)
+        read_table(self._spark, self._data_dir, table).write.saveAsTable(name, "parquet")
+        return name
+
     def copy_of(self, table: str) -> str:
-        """The name of a copy of one of the dataset's append-only tables."""
+        """The name of a copy of one of the dataset's tables, partitioned by run."""
         copy = AppendTable(self._spark, self.table(table), TABLES[table])
         copy.append(read_table(self._spark, self._data_dir, table), "opening")
         return copy.name

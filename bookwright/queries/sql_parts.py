@@ -8,6 +8,12 @@ FIELDS_BUT_STATUS = ", ".join(TRADE_FIELDS[:-1])
 DAY = f"DATE '{RUN_DATE}'"
 NOW = f"TIMESTAMPTZ '{CLOCK}'"
 
+IN_A_RUN = "updated_at, version, seq"
+
+UNNESTED_PAYLOAD = "payload IS NOT NULL AS has_payload, " + ", ".join(
+    f"payload.{name} AS payload_{name}" for name in TRADE_FIELDS
+)
+
 COMPLETE = """trade_id IS NOT NULL AND version IS NOT NULL
     AND maturity_date IS NOT NULL AND updated_at IS NOT NULL"""
 
@@ -120,7 +126,7 @@ def reconciled(
     events: str = "trade_events",
     stored: str = "trade_book",
     day: str = DAY,
-    order: str = "updated_at, version, seq",
+    order: str = IN_A_RUN,
     keys: str = "trade_id",
 ) -> str:
     """A WITH clause for ``classified`` events, the ``states`` of each trade and its ``latest``."""

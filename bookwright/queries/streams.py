@@ -17,16 +17,21 @@ from bookwright.streaming.followers import AuditTrail, ExpiryNotices, LiveExposu
 from bookwright.streaming.landing import Quarantine, TypedEvents, archive, landing_report
 from bookwright.streaming.stream import Stream
 from bookwright.streaming.watermarked import with_window
-from bookwright.streaming.windowed import WindowReconciler, final_valid_rows, merge_windows
+from bookwright.streaming.windowed import WindowReconciler, merge_windows
 
 _ARRIVAL_DAY = sql.utc_date("arrived_at")
 _FIRST_DAY = f"(SELECT min({_ARRIVAL_DAY}) FROM trade_messages)"
 _LAST_DAY = f"(SELECT max({_ARRIVAL_DAY}) FROM trade_messages)"
 _IN_WINDOW = "updated_at, version, message_id"
 _WINDOWS = sql.reconciled_per("window_start", sql.MESSAGE_EVENTS, sql.DAY, _IN_WINDOW)
-LIVE_BOOK_RUN = sql.reconciled(
-    sql.MESSAGE_EVENTS, day=_ARRIVAL_DAY, order=f"window_start, {_IN_WINDOW}"
-)
+
+
+def live_book_sql(events: str = sql.MESSAGE_EVENTS, stored: str = "trade_book") -> str:
+    """The WITH clause that applies message ``events`` to a ``stored`` book, window by window."""
+    return sql.reconciled(events, stored, _ARRIVAL_DAY, f"window_start, {_IN_WINDOW}")
+
+
+LIVE_BOOK_RUN = live_book_sql()
 
 
 def scan_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,20 +75,22 @@ STREAM_MESSAGE_INGEST_SQL = f"""
     FROM {sql.MESSAGES} m LEFT JOIN {sql.MESSAGE_EVENTS} USING (message_id)"""
 
 
-def reconcile_windows(stream: Stream, data_dir: str, run_date: date = RUN_DATE) -> Outputs:
+def reconcile_windows(
+    stream: Stream, data_dir: str, run_date: date = RUN_DATE, end_of_input: bool = False
+) -> Outputs:
     """Run the windowed job against the dataset's snapshot, into two of the stream's own tables."""
     outputs = Outputs(
         valid_table=stream.table_name("valid"), rejected_table=stream.table_name("audit")
     )
     snapshot = read_spread(stream.spark, data_dir, "snapshot_lines")
-    stream.run(Quarantine(stream), WindowReconciler(stream, outputs, snapshot, run_date))
+    reconciler = WindowReconciler(stream, outputs, snapshot, run_date)
+    stream.run(Quarantine(stream), reconciler, end_of_input=end_of_input)
     return outputs
 
 
 def window_results(spark: SparkSession, outputs: Outputs) -> DataFrame:
     """Both tables of the windowed job as one flat table."""
-    valid = final_valid_rows(spark.table(outputs.valid_table))
-    both = side_by_side(valid, spark.table(outputs.rejected_table))
+    both = side_by_side(spark.table(outputs.valid_table), spark.table(outputs.rejected_table))
     return both.select("window_start", "route", *TRADE_FIELDS, "reason")
 
 
@@ -212,7 +219,7 @@ def stream_rejection_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding half hours, with an alert where malformed or already matured trades surge."""
     stream = Sandbox(spark, data_dir).stream()
     surges = monitors.SurgeAlerts(stream)
-    stream.run(surges)
+    stream.run(surges, end_of_input=True)
     return surges.read()
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookwright.functions.amounts import is_finite
+from bookwright.functions.rules import rejection_counts
 from bookwright.schema import EXPIRED, LABELS, TRADE_FIELDS, VALID
 
 
@@ -47,3 +48,14 @@ def snapshot_breaks(book: DataFrame, snapshot: DataFrame) -> DataFrame:
         ours["version"].alias("book_version"),
         theirs["version"].alias("snapshot_version"),
     )
+
+
+def book_origins(book: DataFrame, audit: DataFrame) -> DataFrame:
+    """Every stored or rejected trade, with the ``origin`` of its row and its rejections by reason.
+
+    ``book`` has its working columns. The origin is ``message``, ``staged`` or else ``stored``.
+    """
+    origin = F.when(F.col("arrived_at").isNotNull(), "message").when(F.col("was_staged"), "staged")
+    rows = book.select(*TRADE_FIELDS, origin.otherwise("stored").alias("origin"))
+    counts = audit.groupBy("trade_id").agg(*rejection_counts())
+    return rows.join(counts, "trade_id", "full").fillna(0, counts.columns[1:])

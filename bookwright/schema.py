@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -24,6 +25,7 @@ LOWER_VERSION = "LOWER_VERSION"
 BYTES = BinaryType()
 DATE = DateType()
 DOUBLE = DoubleType()
+FLAG = BooleanType()
 LONG = LongType()
 TEXT = StringType()
 TIME = TimestampType()
@@ -66,5 +68,9 @@ STAGING = layout(layout(seq=LONG, batch_id=LONG), BOOK)
 AUDIT = keyed(layout(trade_id=TEXT, version=LONG, reason=TEXT, rejected_at=TIME, payload=TRADE))
 MESSAGE = layout(message_id=LONG, arrived_at=TIME, trade_key=TEXT, body=BYTES)
 
+# Where a row of the book came from: a message, a day of a backlog or a merge. The book's files keep
+# these columns for the jobs, and the catalog does not show them.
+PROVENANCE = layout(message_id=LONG, arrived_at=TIME, accepted_on=DATE, was_staged=FLAG)
+
 # Why a line or message could not be read.
 FAULT = layout(bad_field=TEXT, problem=TEXT)

@@ -109,11 +109,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
 
-def spread(scan: DataFrame, *by: str) -> DataFrame:
+def spread(scan: DataFrame, *by: str, like: DataFrame | None = None) -> DataFrame:
     """Deal a plain scan out over all cores if its files would leave half of them idle.
 
     That happens with a few files that cannot be split, and pays off before costly work per row.
     Dealing ``by`` a unique column spares the sort with which Spark otherwise makes it repeatable.
+    For rows that are more than a plain scan, name the scan that they are partitioned ``like``.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    splits = (scan if like is None else like).rdd.getNumPartitions()
+    return scan.repartition(cores, *by) if 2 * splits <= cores else scan

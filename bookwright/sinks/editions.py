@@ -4,14 +4,16 @@ Spark's overwrite mode deletes first and writes afterwards, so a job that fails
 a job cannot replace what it is reading. Instead, each write goes to a new numbered subfolder, an
 *edition*, and ends by adding a marker file. Readers take the newest edition that has the marker.
 Older editions stay until their owner removes them.
+
+An output that grows run by run has a *part* for each, such as ``run_id=7``, with editions of its
+own. Writing one part therefore never looks at the others.
 """
 
 import json
 import logging
 import re
 import uuid
-from collections import ChainMap
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -23,8 +25,11 @@ _log = logging.getLogger(__name__)
 
 MARKER = "_PUBLISHED"
 
-_EDITION_NAME = re.compile(r"edition-(\d{8})-\w+")
-_UNPARTITIONED = object()
+EDITION_NAME = re.compile(r"edition-\d{8}-\w+")
+
+# An edition of a whole folder notes the editions of parts that it replaces, and the parts of
+# earlier such editions that remain in use. Both are lists of paths relative to the folder.
+_REPLACES, _KEEPS = "replaces", "keeps"
 
 
 @dataclass(frozen=True)
@@ -34,6 +39,11 @@ class Edition:
     path: str
     notes: dict
 
+    @property
+    def name(self) -> str:
+        """The name of its folder."""
+        return self.path.rpartition("/")[2]
+
 
 def edition_at(location: Location) -> Edition | None:
     """The edition in ``location``, or None if that holds no complete one."""
@@ -48,6 +58,11 @@ def part_name(column: str, value: object) -> str:
     return f"{column}={quote(str(value), safe='')}"
 
 
+def _part_value(path: str) -> str:
+    """The value that the part in a relative path spells."""
+    return unquote(path.partition("=")[2].partition("/")[0])
+
+
 def clustered(rows: DataFrame, column: str, values: Collection[str]) -> DataFrame:
     """Bring each value's rows together, so that not every task writes a file for every value.
 
@@ -57,74 +72,120 @@ def clustered(rows: DataFrame, column: str, values: Collection[str]) -> DataFram
 
 
 class Editions:
-    """The editions in one folder."""
+    """The editions in one folder, and those of its parts."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = Location(spark, folder)
 
-    def _names(self) -> list[str]:
-        return [name for name in self._folder.names() if _EDITION_NAME.fullmatch(name)]
+    def part(self, column: str, value: object) -> "Editions":
+        """The editions of one part."""
+        return Editions(self._spark, self._absolute(part_name(column, value)))
 
-    def newest_first(self) -> Iterator[Edition]:
-        """The complete editions. Those of failed or running writes are passed over."""
-        found = (edition_at(self._folder / name) for name in reversed(self._names()))
-        return (edition for edition in found if edition)
+    def _absolute(self, path: str) -> str:
+        return f"{self._folder.path}/{path}"
 
-    def latest(self) -> Edition | None:
-        """The edition that readers should use, if there is one."""
-        return next(self.newest_first(), None)
-
-    def current_path(self) -> str:
-        """Where to read: the latest edition, or the folder itself if it has no editions at all."""
-        if edition := self.latest():
-            return edition.path
-        if self._names():
-            raise FileNotFoundError(f"No write to {self._folder.path} has been completed")
-        return self._folder.path
+    def _names(self) -> list[str]:
+        return [name for name in self._folder.names() if EDITION_NAME.fullmatch(name)]
 
-    def _parts(self, path: str) -> dict[str, str]:
-        """The partition folders in an edition, by the value that each one's name spells."""
-        names = [name for name in Location(self._spark, path).names() if "=" in name]
-        return {unquote(name.partition("=")[2]): f"{path}/{name}" for name in names}
+    def latest(self) -> Edition | None:
+        """The newest complete edition, if any. Those of failed or running writes are skipped."""
+        found = (edition_at(self._folder / name) for name in reversed(self._names()))
+        return next(filter(None, found), None)
+
+    @property
+    def notes(self) -> dict:
+        """The notes of the latest edition."""
+        edition = self.latest()
+        return edition.notes if edition else {}
+
+    def _published(self, pattern: str) -> list[str]:
+        markers = self._folder.matching(f"{pattern}/{MARKER}")
+        return [marker.removesuffix(f"/{MARKER}") for marker in markers]
+
+    def _current_parts(self) -> dict[str, str]:
+        own = {_part_value(path): path for path in self._published("*=*/edition-*")}
+        whole = self.latest()
+        if whole is None:
+            return own
+        regrouped = [*whole.notes.get(_KEEPS, []), *self._folder.matching(f"{whole.name}/*=*")]
+        replaced = set(whole.notes.get(_REPLACES, []))
+        standing = [*regrouped, *[path for path in own.values() if path not in replaced]]
+        return {_part_value(path): path for path in standing}
 
     def latest_parts(self) -> dict[str, str]:
-        """For each partition value, its folder in the newest edition that has it."""
-        return dict(ChainMap(*[self._parts(edition.path) for edition in self.newest_first()]))
+        """For each partition value, the folder that holds its rows now."""
+        return {value: self._absolute(path) for value, path in self._current_parts().items()}
+
+    def replaced_parts(self) -> set[str]:
+        """The partition values whose own editions an edition of the whole folder has replaced."""
+        return set(map(_part_value, self.notes.get(_REPLACES, [])))
+
+    def current_paths(self) -> list[str]:
+        """All that a reader should read; the folder itself if it has no editions at all."""
+        whole, parts = self.latest(), list(self.latest_parts().values())
+        if whole and _KEEPS not in whole.notes:
+            return [whole.path, *parts]
+        if not parts and (self._names() or self._folder.matching("*=*/edition-*")):
+            raise FileNotFoundError(f"No write to {self._folder.path} has been completed")
+        return parts or [self._folder.path]
 
     def superseded(self) -> list[str]:
-        """The editions, newest first, of which newer ones have replaced everything."""
-        replaced, found = set(), []
-        for edition in self.newest_first():
-            parts = set(self._parts(edition.path)) or {_UNPARTITIONED}
-            if parts <= replaced:
-                found.append(edition.path)
-            replaced |= parts
-        return found
-
-    def publish(self, write: Callable[[str], None], notes: dict | None = None) -> Edition:
-        """Have ``write`` fill a new edition, and make that visible if it succeeds."""
-        names = self._names()
-        number = int(_EDITION_NAME.fullmatch(names[-1])[1]) + 1 if names else 1
-        target = self._folder / f"edition-{number:08d}-{uuid.uuid4().hex[:8]}"
+        """The complete editions that no reader and no job needs any more."""
+        published = [*self._published("edition-*"), *self._published("*=*/edition-*")]
+        parts, whole = self._current_parts().values(), self.latest()
+        needed = {*parts, *[path.partition("/")[0] for path in parts], whole and whole.name}
+        return [self._absolute(path) for path in published if path not in needed]
+
+    def _next(self, after: Edition | None = None) -> Location:
+        last = after.name if after else max(self._names(), default="edition-0")
+        return self._folder / f"edition-{int(last.split('-')[1]) + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+    def publish(
+        self, write: Callable[[str], None], notes: dict | None = None, after: Edition | None = None
+    ) -> Edition:
+        """Have ``write`` fill a new edition, and make that visible if it succeeds.
+
+        A caller that wrote the newest edition itself can pass it as ``after``, to spare a listing.
+        """
+        target = self._next(after)
         write(target.path)
         edition = Edition(target.path, notes or {})
         (target / MARKER).create_text(json.dumps(edition.notes))
         _log.info("Published %s", edition.path)
         return edition
 
-    def publish_parts(
-        self,
-        writer: DataFrameWriter,
-        column: str,
-        values: Collection[str],
-        notes: dict | None = None,
-    ) -> dict[str, str]:
-        """Publish a subfolder for each of ``values``, even one without rows; return the folders."""
+    def note(self, notes: dict) -> None:
+        """Publish an edition that holds nothing but ``notes``."""
+        self.publish(lambda path: Location(self._spark, path).make_folder(), notes)
 
-        def write(path: str) -> None:
-            writer.partitionBy(column).save(path)
-            for value in set(values) - self._parts(path).keys():
-                Location(self._spark, f"{path}/{part_name(column, value)}").make_folder()
+    def publish_whole(self, write: Callable[[str], None]) -> Edition:
+        """Like :meth:`publish`, for an edition that also takes the place of all parts."""
+        return self.publish(write, {_REPLACES: self._published("*=*/edition-*")})
 
-        return self._parts(self.publish(write, notes).path)
+    def publish_parts(
+        self, writer: DataFrameWriter, column: str, values: Collection[str]
+    ) -> dict[str, str]:
+        """Publish a part for each of ``values``, even one without rows; return the folders."""
+        draft = self._next()
+        writer.partitionBy(column).save(draft.path)
+        written = {_part_value(name): draft / name for name in draft.matching("*=*")}
+
+        def publish(value: str) -> Edition:
+            source = written.get(value) or draft / part_name(column, value)
+            source.make_folder()
+            part = self.part(column, value)
+            return part.publish(lambda path: source.move_to(Location(self._spark, path)))
+
+        return {value: publish(value).path for value in values}
+
+    def regroup(self, writer: DataFrameWriter, column: str, values: Collection[str]) -> None:
+        """In one step, replace the parts of ``values`` by whichever parts ``writer`` makes."""
+        notes = {_REPLACES: self.notes.get(_REPLACES, []), _KEEPS: []}
+        for value, path in self._current_parts().items():
+            was_regrouped = EDITION_NAME.match(path)
+            if value in values and not was_regrouped:
+                notes[_REPLACES].append(path)
+            elif value not in values and was_regrouped:
+                notes[_KEEPS].append(path)
+        self.publish(writer.partitionBy(column).save, notes)

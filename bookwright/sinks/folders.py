@@ -1,11 +1,13 @@
-"""Output folders that a rerun replaces, as a whole or run by run."""
+"""Output folders that a rerun replaces, as a whole or run by run, and folders that only grow."""
 
-from collections.abc import Collection
+import hashlib
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bookwright.files import Location, glob_escaped
 from bookwright.functions.json_text import READ_BACK, WIRE_FORMAT
 from bookwright.schema import TEXT, layout
 from bookwright.session import no_rows
@@ -29,16 +31,20 @@ class OutputFolder:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the folder's content, and return them as they were stored."""
-        edition = self._editions.publish(self._writer(rows).save)
+        edition = self._editions.publish_whole(self._writer(rows).save)
         return self._reader(rows.schema).load(edition.path)
 
-    def current_path(self) -> str:
-        """Where the files of the latest :meth:`replace` are, for readers outside this library."""
-        return self._editions.current_path()
+    def current_paths(self) -> list[str]:
+        """The folders that together hold the present content, for readers outside this library."""
+        return self._editions.current_paths()
 
     def read(self, schema: StructType) -> DataFrame:
-        """The rows of the latest :meth:`replace`."""
-        return self._reader(schema).load(self.current_path())
+        """All present rows, whether they were written as a whole or in parts."""
+        return self._reader(schema).load(self.current_paths())
+
+    def replace_part(self, rows: DataFrame, column: str, value: str) -> None:
+        """Replace what the folder holds for one ``value`` of ``column``, which ``rows`` lack."""
+        self._editions.part(column, value).publish(self._writer(rows).save)
 
     def replace_parts(self, rows: DataFrame, column: str, values: Collection[str]) -> None:
         """Replace what the folder holds for these ``values`` of ``column``, and nothing else."""
@@ -49,6 +55,40 @@ class OutputFolder:
         parts = self._editions.latest_parts()
         if not parts:
             return no_rows(self._spark, layout(schema, **{column: TEXT}))
-        folder_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
-        rows = self._reader(schema).load(list(parts.values()))
-        return rows.withColumn(column, F.substring_index(folder_name, "=", -1))
+        folder_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3))
+        # The value is escaped once in the folder's name, and once more in the file's address.
+        value = F.url_decode(F.url_decode(F.substring_index(folder_name, "=", -1)))
+        return self._reader(schema).load(list(parts.values())).withColumn(column, value)
+
+
+class GrowingFolder:
+    """A plain folder of files that others also read and write, to which each run adds once.
+
+    A run's files are first completed in the subfolder ``_runs``, which Spark's readers ignore, and
+    are then moved up. A run that stopped while moving them moves the rest when it is retried.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Location(spark, path)
+        self._runs = Editions(spark, f"{self._folder.path}/_runs")
+
+    def _prefix(self, run: object) -> str:
+        return f"run-{hashlib.sha256(str(run).encode()).hexdigest()[:16]}-"
+
+    def files_of(self, run: object) -> str:
+        """A glob for the files that ``run`` has added."""
+        return f"{glob_escaped(self._folder.path)}/{self._prefix(run)}*"
+
+    def add(self, run: object, write: Callable[[str], dict | None]) -> dict:
+        """Add the files that ``write`` makes, unless ``run`` has made its files before.
+
+        Whatever ``write`` returned then is noted with them, and is returned by every retry.
+        """
+        attempts, notes = self._runs.part("run_id", run), {}
+        edition = attempts.latest() or attempts.publish(
+            lambda path: notes.update(write(path) or {}), notes
+        )
+        waiting = Location(self._folder.spark, edition.path)
+        for name in waiting.matching("part-*"):
+            (waiting / name).move_to(self._folder / f"{self._prefix(run)}{name}")
+        return edition.notes

@@ -1,23 +1,23 @@
-"""Parquet tables in Spark's catalog that can be appended to once per run, or replaced as a whole.
+"""Tables in Spark's catalog to which each run appends once.
 
-Both kinds write a new edition first and then point the catalog at it, which is a single metadata
-change. SQL readers therefore never see part of a write, and a failed job can simply be run again.
-A table has one writer at a time. If the catalog lacks a table whose editions exist, as after a
-restart without a metastore, the table is registered again with its data.
+A failed job can simply be run again. A table has one writer at a time.
 """
 
 import logging
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from bookwright.files import Location
 from bookwright.schema import LONG, TEXT
-from bookwright.sinks.editions import Edition, Editions, clustered, edition_at, part_name
+from bookwright.session import cached
+from bookwright.sinks.catalog import conform, describe, home_of, is_plain, sql_text, switch_view
+from bookwright.sinks.editions import Editions, clustered
+from bookwright.sinks.folders import GrowingFolder
 
 _log = logging.getLogger(__name__)
 
@@ -26,47 +26,13 @@ BY_RUN = StructField("run_id", TEXT)
 BY_BATCH = StructField("batch_id", LONG)
 
 
-class ConcurrentWriteError(RuntimeError):
-    """A job was about to replace content that it had not read."""
-
-
-def sql_text(value: object) -> str:
-    """``value`` as a SQL string literal."""
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _home(spark: SparkSession, name: str) -> str:
-    """The folder for a table's editions, inside that of its database."""
-    if not re.fullmatch(r"\w+(\.\w+)*", name):
-        raise ValueError(f"Not a plain table name: {name!r}")
-    database, _, table = name.lower().rpartition(".")
-    uri = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return f"{unquote(uri)}/{table}.editions"
-
-
-def _conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
-    """``rows`` in the table's layout. Parquet does not enforce NOT NULL, so the write does."""
-
-    def checked(field: StructField) -> Column | str:
-        if field.nullable:
-            return field.name
-        refusal = F.raise_error(f"{table} takes no row with a null {field.name}")
-        return F.coalesce(field.name, refusal).alias(field.name)
-
-    relaxed = StructType([StructField(field.name, field.dataType) for field in schema])
-    return rows.select(*map(checked, schema)).to(relaxed)
-
-
-def register_table(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
-    """Make the Parquet data at ``path`` a table. Replacing the table leaves that data alone."""
-    location = sql_text(Location(spark, path).qualified())
-    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION {location}")
-
-
 class AppendTable:
-    """A table with one partition for each run that appended to it.
+    """A Parquet table with one partition for each run that appended to it.
 
-    A missing table is created, unless ``create`` is off because the caller means to read it.
+    A run's edition is written first and then added to the catalog, so SQL readers never see part of
+    it, and an append costs the same however many came before. A missing table is created, unless
+    ``create`` is off because the caller means to read it. If the catalog lacks a table whose
+    editions exist, as after a restart without a metastore, it is registered again with its data.
     """
 
     def __init__(
@@ -77,20 +43,35 @@ class AppendTable:
         partition: StructField = BY_RUN,
         create: bool = True,
     ):
-        self.name, self.schema = name, schema
-        self._spark, self._column = spark, partition.name
-        home = _home(spark, name)
-        self._editions = Editions(spark, home)
-        if not spark.catalog.tableExists(name):
-            if not create and self._editions.latest() is None:
-                raise ValueError(f"There is no table {name}")
-            Location(spark, home).make_folder()
-            columns = StructType([*schema, partition]).toDDL()
-            spark.sql(
-                f"CREATE TABLE {name} ({columns}) USING parquet "
-                f"PARTITIONED BY ({self._column}) LOCATION {sql_text(home)}"
+        self.name, self.schema, self.partition = name, schema, partition
+        self._spark, self._column, self._home = spark, partition.name, home_of(spark, name)
+        self._editions = Editions(spark, self._home)
+        if not (create or spark.catalog.tableExists(name) or Location(spark, self._home).exists()):
+            raise ValueError(f"There is no table {name}")
+        self._attach()
+
+    def _attach(self) -> None:
+        """Find or register the catalog table that holds the partitions.
+
+        The catalog cannot exchange several partitions at once. After :meth:`regroup`, they are
+        therefore held by a new table, and ``name`` is a view that is switched to it.
+        """
+        regrouped, facts = self._editions.latest(), describe(self._spark, self.name)
+        self._stored = f"{self.name}_{regrouped.name}".replace("-", "_") if regrouped else self.name
+        self._regrouped_runs = self._editions.replaced_parts() if regrouped else set()
+        if facts and not regrouped:
+            if "# Partition Information" not in facts or self._column not in facts:
+                raise ValueError(f"{self.name} is not partitioned by {self._column}")
+        elif self._stored not in facts.get("View Text", ""):
+            Location(self._spark, self._home).make_folder()
+            columns = StructType([*self.schema, self.partition]).toDDL()
+            self._spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self._stored} ({columns}) USING parquet "
+                f"PARTITIONED BY ({self._column}) LOCATION {sql_text(self._home)}"
             )
             self._add_partitions(self._editions.latest_parts())
+            if regrouped:
+                switch_view(self._spark, self.name, f"SELECT * FROM {self._stored}")
 
     def _partition(self, run: object) -> str:
         return f"PARTITION ({self._column} = {sql_text(run)})"
@@ -98,24 +79,46 @@ class AppendTable:
     def _add_partitions(self, folders: dict) -> None:
         added = [f"{self._partition(run)} LOCATION {sql_text(folders[run])}" for run in folders]
         if added:
-            self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(added)}")
-
-    def _publish_runs(
-        self, rows: DataFrame, runs: Sequence[str], notes: dict | None = None
-    ) -> dict[str, str]:
-        schema = StructType([*self.schema, rows.schema[self._column]])
-        chosen = _conform(rows.where(F.col(self._column).isin(*runs)), schema, self.name)
-        writer = clustered(chosen, self._column, runs).write.format("parquet")
-        return self._editions.publish_parts(writer, self._column, runs, notes)
+            self._spark.sql(f"ALTER TABLE {self._stored} ADD IF NOT EXISTS {' '.join(added)}")
+
+    def _move_partitions(self, folders: dict) -> None:
+        for run, folder in folders.items():
+            switch = f"{self._partition(run)} SET LOCATION {sql_text(folder)}"
+            self._spark.sql(f"ALTER TABLE {self._stored} {switch}")
+        self._spark.catalog.refreshTable(self._stored)
+
+    def _publish(self, rows: DataFrame, run: object, notes: dict | None = None) -> dict:
+        write = conform(rows, self.schema, self.name).write.parquet
+        return {run: self._editions.part(self._column, run).publish(write, notes).path}
+
+    def _writer(self, rows: DataFrame, runs: Sequence[object]) -> DataFrameWriter:
+        schema = StructType([*self.schema, self.partition])
+        chosen = conform(rows.where(F.col(self._column).isin(*runs)), schema, self.name)
+        return clustered(chosen, self._column, runs).write.format("parquet")
+
+    def holds(self, run: object) -> bool:
+        """Whether ``run`` has appended, wherever its rows are now."""
+
+        def partitions() -> list:
+            statement = f"SHOW PARTITIONS {self._stored} {self._partition(run)}"
+            return self._spark.sql(statement).collect()
+
+        try:
+            found = partitions()
+        except AnalysisException:
+            # Another job has regrouped the table since it was opened.
+            self._attach()
+            found = partitions()
+        return bool(found) or str(run) in self._regrouped_runs
 
     def runs(self) -> set[str]:
-        """The runs whose rows the table holds."""
-        partitions = self._spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        """The values of all partitions."""
+        partitions = self._spark.sql(f"SHOW PARTITIONS {self._stored}").collect()
         return {unquote(spec.partition("=")[2]) for (spec,) in partitions}
 
-    def notes(self) -> Iterator[dict]:
-        """The notes that came with each write, newest first."""
-        return (edition.notes for edition in self._editions.newest_first())
+    def notes_of(self, run: object) -> dict:
+        """The notes that came with the rows of ``run``; none if it has not appended."""
+        return self._editions.part(self._column, run).notes
 
     def read(self) -> DataFrame:
         """All rows, with the partition column last."""
@@ -123,96 +126,82 @@ class AppendTable:
 
     def append(self, rows: DataFrame, run: object, notes: dict | None = None) -> None:
         """Add ``rows`` as those of ``run``, unless that run has appended before."""
-        if str(run) in self.runs():
+        if self.holds(run):
             _log.info("%s already holds %s %s; nothing is appended", self.name, self._column, run)
-            return
-        writer, part = _conform(rows, self.schema, self.name).write, part_name(self._column, run)
-        edition = self._editions.publish(lambda path: writer.parquet(f"{path}/{part}"), notes)
-        self._add_partitions({run: f"{edition.path}/{part}"})
+        else:
+            self._add_partitions(self._publish(rows, run, notes))
+
+    def put(self, rows: DataFrame, run: object) -> None:
+        """Make ``rows`` those of ``run``, in place of any that it has appended before."""
+        show = self._move_partitions if self.holds(run) else self._add_partitions
+        show(self._publish(rows, run))
 
     def append_runs(self, rows: DataFrame, runs: Sequence[str]) -> None:
         """Like :meth:`append` for several runs in one write; ``rows`` name their run."""
-        if missing := sorted(set(runs) - self.runs()):
-            self._add_partitions(self._publish_runs(rows, missing))
+        if missing := [run for run in runs if not self.holds(run)]:
+            writer = self._writer(rows, missing)
+            self._add_partitions(self._editions.publish_parts(writer, self._column, missing))
 
-    def rewrite_runs(self, rows: DataFrame, runs: Sequence[str], notes: dict | None = None) -> None:
+    def rewrite_runs(self, rows: DataFrame, runs: Sequence[str]) -> None:
         """Exchange the rows of ``runs`` for ``rows``, switching run by run in the order given."""
-        folders = self._publish_runs(rows, runs, notes)
-        for run in runs:
-            switch = f"{self._partition(run)} SET LOCATION {sql_text(folders[run])}"
-            self._spark.sql(f"ALTER TABLE {self.name} {switch}")
-        self._spark.catalog.refreshTable(self.name)
+        writer = self._writer(rows, runs)
+        self._move_partitions(self._editions.publish_parts(writer, self._column, runs))
+
+    def regroup(self, target: Column, movable: Column) -> None:
+        """Move the ``movable`` rows to the partition ``target``, all in one step.
+
+        Only the partitions that lose or gain rows are rewritten, each into as few files as its size
+        allows. A run whose rows have moved still counts as having appended.
+        """
+        run = F.col(self._column)
+        ends = self.read().where(movable).select(F.explode(F.array(run, target)))
+        affected = [value for (value,) in ends.distinct().collect()]
+        if not affected:
+            return
+        rows = self.read().where(run.isin(affected))
+        moved = rows.withColumn(self._column, F.when(movable, target).otherwise(run))
+        self._editions.regroup(self._writer(moved, affected), self._column, set(map(str, affected)))
+        former = self._stored
+        self._attach()
+        if former != self.name:
+            self._spark.sql(f"DROP TABLE IF EXISTS {former}")
 
 
-class ReplaceTable:
-    """An unpartitioned table whose content is exchanged as a whole.
+class PlainTable:
+    """An unpartitioned table that was made outside this library, and keeps its layout and rows.
 
-    A missing table is created empty, unless ``create`` is off because the caller means to read it.
-    A job can keep ``working`` columns in the files, which the catalog and other jobs do not see.
+    Each run adds files to the table's folder. Columns that the table does not declare are left out.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        schema: StructType,
-        working: StructType | None = None,
-        create: bool = True,
-    ):
-        self.name, self._spark = name, spark
-        self.schema = StructType([*schema, *(working or [])])
-        home = _home(spark, name)
-        self._editions = Editions(spark, home)
-        if spark.catalog.tableExists(name):
-            if unknown := set(spark.table(name).columns) - set(self.schema.names):
-                raise ValueError(f"Rewriting {name} would lose its columns {sorted(unknown)}")
-            self._current = self._edition(self._catalog_location())
-        elif not create and self._editions.latest() is None:
-            raise ValueError(f"There is no table {name}")
-        else:
-            self._current = self._editions.latest() or Edition(f"{home}/empty", {})
-            Location(spark, self._current.path).make_folder()
-            register_table(spark, name, schema, self._current.path)
-
-    def _catalog_location(self) -> str:
-        described = self._spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        facts = {row["col_name"]: row["data_type"] for row in described}
-        is_plain = not {"# Partition Information", "Num Buckets"} & facts.keys()
-        if facts.get("Provider", "").lower() != "parquet" or not is_plain:
-            raise ValueError(f"{self.name} is not a Parquet table without partitions or buckets")
-        return Location(self._spark, facts["Location"]).qualified()
-
-    def _edition(self, path: str) -> Edition:
-        return edition_at(Location(self._spark, path)) or Edition(path, {})
-
-    @property
-    def notes(self) -> dict:
-        """What jobs have noted about the present content."""
-        return self._current.notes
-
-    def history(self) -> Iterator[Edition]:
-        """The present content and each one before it, back to what the table started from."""
-        edition = self._current
-        yield edition
-        while "previous" in edition.notes:
-            edition = self._edition(edition.notes["previous"])
-            yield edition
-
-    def read(self, edition: Edition | None = None) -> DataFrame:
-        """The present or an earlier content. The result does not follow later replacements."""
-        return self._spark.read.schema(self.schema).parquet((edition or self._current).path)
-
-    def replace(self, rows: DataFrame, notes: dict | None = None) -> DataFrame:
-        """Switch to ``rows`` and update the notes in the same step; return the new content."""
-
-        def write(path: str) -> None:
-            _conform(rows, self.schema, self.name).write.parquet(path)
-            if self._catalog_location() != Location(self._spark, self._current.path).qualified():
-                raise ConcurrentWriteError(f"Another job replaced {self.name} in the meantime")
-
-        updated = self.notes | (notes or {}) | {"previous": self._current.path}
-        edition = self._editions.publish(write, updated)
-        self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(edition.path)}")
+    def __init__(self, spark: SparkSession, name: str, schema: StructType):
+        self.name, self.schema, self._spark = name, schema, spark
+        facts = describe(spark, name)
+        self._format = facts["Provider"].lower()
+        self._folder = GrowingFolder(spark, facts["Location"])
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._spark.table(self.name)
+
+    def append(self, rows: DataFrame, run: object) -> None:
+        """Add ``rows`` as those of ``run``, unless that run has appended before."""
+        if self._format not in ("parquet", "orc"):
+            raise ValueError(f"{self.name} is neither a Parquet nor an ORC table")
+        declared = conform(rows, self.schema, self.name).to(self.read().schema)
+        self._folder.add(run, declared.write.format(self._format).save)
         self._spark.catalog.refreshTable(self.name)
-        self._current = edition
-        return self.read()
+
+    def append_runs(self, rows: DataFrame, runs: Sequence[str]) -> None:
+        """Like :meth:`append` for several runs; ``rows`` name their ``run_id``."""
+        with cached(rows):
+            for run in runs:
+                self.append(rows.where(F.col(BY_RUN.name) == run), run)
+
+
+def open_table(
+    spark: SparkSession, name: str, schema: StructType, create: bool = True
+) -> AppendTable | PlainTable:
+    """The table that runs append to: a plain one if that exists, else one partitioned by run."""
+    if is_plain(describe(spark, name)):
+        return PlainTable(spark, name, schema)
+    return AppendTable(spark, name, schema, create=create)

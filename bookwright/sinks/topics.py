@@ -1,14 +1,17 @@
 """Publishing records as JSON messages keyed by trade_id."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bookwright.functions import json_text
 from bookwright.functions.times import as_utc
 from bookwright.schema import AUDIT, MESSAGE, TRADE_FIELDS
+from bookwright.sinks.editions import Editions
+from bookwright.sinks.folders import GrowingFolder
 
 
 class DeliveryError(RuntimeError):
@@ -37,16 +40,29 @@ class FolderTopic:
 
     path: str
 
-    def publish(self, messages: DataFrame) -> DataFrame:
-        """Add the messages, confirm that all of them arrived, and return them as delivered."""
-        now = F.lit(as_utc())
-        stamps = {"message_id": F.monotonically_increasing_id(), "arrived_at": now}
-        messages.withColumns(stamps).select(*MESSAGE.names).write.mode("append").parquet(self.path)
-
-        topic = messages.sparkSession.read.schema(MESSAGE).parquet(self.path)
-        delivered = topic.where(F.col("arrived_at") == now)
-        found, expected = delivered.count(), messages.count()
-        if found != expected:
+    def publish(self, messages: DataFrame, run_id: str | None = None) -> DataFrame:
+        """Add the messages, confirm that all of them arrived, and return them as delivered.
+
+        Their ids lie above those of every earlier publish. A retry under the same ``run_id`` sends
+        nothing twice. There is one publisher at a time.
+        """
+        spark, run_id = messages.sparkSession, run_id or uuid.uuid4().hex
+        topic, numbering = GrowingFolder(spark, self.path), Editions(spark, f"{self.path}/_ids")
+
+        def send(path: str) -> dict:
+            message_id = F.monotonically_increasing_id() + numbering.notes.get("next_id", 0)
+            stamps, tally = {"message_id": message_id, "arrived_at": F.lit(as_utc())}, Observation()
+            counted = messages.withColumns(stamps).observe(
+                tally, F.count("*").alias("sent"), (F.max("message_id") + 1).alias("next_id")
+            )
+            counted.select(*MESSAGE.names).write.parquet(path)
+            if tally.get["sent"]:
+                numbering.note(tally.get)
+            return tally.get
+
+        expected = topic.add(run_id, send)["sent"]
+        delivered = spark.read.schema(MESSAGE).parquet(topic.files_of(run_id))
+        if (found := delivered.count()) != expected:
             raise DeliveryError(f"{self.path} holds {found} of {expected} messages")
         return delivered
 

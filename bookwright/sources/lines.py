@@ -1,7 +1,10 @@
 """Text files with one JSON record per line."""
 
+import re
 from datetime import UTC, datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,23 +17,40 @@ from bookwright.sinks.editions import Editions, part_name
 RUN = "run"
 _RUN_PATTERN = "yyyyMMdd'T'HHmmss[.SSSSSS]X"
 
+_BROADCAST_FILES = 2_000_000
+
+
+def _in_natural_order(path: str) -> tuple:
+    """A sort key that compares numbers as numbers, so that part-99999 precedes part-100000."""
+    pieces = re.split(r"([0-9]+)", path)
+    return [int(piece) if index % 2 else piece for index, piece in enumerate(pieces)], path
+
 
 def _positioned(text: DataFrame) -> DataFrame:
-    """Add ``seq``, which orders lines by file path and then by place in the file.
+    """Add ``seq``, which orders lines by file and then by place in it, and names the ``file``.
 
     A text scan has no line numbers, and counting them would take a pass of its own. The offset of
     a line's split and its rising id within that split give the same order.
     """
-    position = F.struct(
+    # A scan spells local paths with a single slash.
+    listed = {path.replace(":///", ":/") for path in text.inputFiles()}
+    paths = sorted(listed, key=_in_natural_order)
+    ranks = pa.table({"file": pa.array(paths, pa.string()), "rank": np.arange(len(paths))})
+    ranked = text.sparkSession.createDataFrame(ranks)
+    lines = text.select(
+        "*",
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
-    )
-    return spread(text.select(position.alias("seq"), "*"), "seq")
+    ).join(F.broadcast(ranked) if len(paths) <= _BROADCAST_FILES else ranked, "file", "left")
+    rank = F.coalesce("rank", F.raise_error(F.concat(F.lit("Unlisted file: "), "file")))
+    position = F.struct(rank.alias("rank"), "split", "line", "file").alias("seq")
+    numbered = lines.select(position, *text.columns)
+    return spread(numbered, "seq", like=text)
 
 
 def _files_under(reader: DataFrameReader, spark: SparkSession, *paths: str) -> DataFrame:
-    current = [Editions(spark, path).current_path() for path in paths]
+    current = [each for path in paths for each in Editions(spark, path).current_paths()]
     return reader.option("recursiveFileLookup", True).load(current)
 
 

@@ -1,22 +1,21 @@
 """Keeping the curated book current from the stream."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from datetime import datetime
-from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookwright.functions.rules import has_matured, rejection_reason
 from bookwright.functions.times import WINDOW, floor_time, utc_date, window_of
+from bookwright.operators.latest import greatest_per_key
 from bookwright.operators.reconcile import Reconciliation, refresh_status, tag_records
-from bookwright.operators.skew import prune_to_keys, split_by_keys
+from bookwright.operators.skew import prune_to_keys, salted_join, split_by_keys
 from bookwright.operators.sliced_window import max_before
-from bookwright.schema import BOOK, LONG, TIME, TRADE_FIELDS, layout
-from bookwright.sinks.editions import Edition
-from bookwright.sinks.tables import ReplaceTable
-from bookwright.streaming.inbox import MicroBatch, Progress
+from bookwright.schema import BOOK, FLAG, PROVENANCE, TRADE_FIELDS, layout
+from bookwright.sinks.replaceable import open_book
+from bookwright.streaming.inbox import MESSAGE_KEY, MicroBatch, Progress
 from bookwright.streaming.stream import Step, Stream
 
 # The two orders in which a trade's messages can apply.
@@ -24,15 +23,15 @@ BY_WINDOW = ("window_start", "updated_at", "version", "message_id", "arrived_at"
 BY_ARRIVAL = ("arrived_at", "message_id")
 
 # Each row remembers the message that it came from, so that a late one can be ranked against it.
-PROVENANCE = layout(message_id=LONG, arrived_at=TIME)
 LIVE_BOOK = layout(BOOK, PROVENANCE)
 
-REWRITE_EVERY = 12
+# A day of five-minute batches.
+FOLD_EVERY = 288
 
 
 @dataclass(frozen=True, eq=False)
 class BookState:
-    """A stored edition of the book, and the events of the ``batches`` since, newest first."""
+    """Rows of the book, and the events that the ``batches``, newest first, brought since."""
 
     stored: DataFrame
     events: DataFrame
@@ -44,38 +43,53 @@ class BookState:
         """An upper bound of the number of events."""
         return sum(batch.deliveries for batch in self.batches)
 
-    def of_trades_in(self, batch: MicroBatch) -> "BookState":
-        """The state of at least the trades that ``batch`` has events for."""
-
-        def pruned(rows: DataFrame) -> DataFrame:
-            return prune_to_keys(rows, batch.events, ["trade_id"], batch.progress.deliveries)
-
-        events = self.events if self.batches == [batch.progress] else pruned(self.events)
-        return replace(self, stored=pruned(self.stored), events=events)
-
     def reconciliation(self) -> Reconciliation:
         """Stored rows and events under the rules; each event's run date is its day of arrival."""
-        rows = self.stored.unionByName(self.events.select(*LIVE_BOOK.names))
+        events = self.events.select(*TRADE_FIELDS, *MESSAGE_KEY)
+        rows = self.stored.unionByName(events, allowMissingColumns=True)
         tags = {
             "is_event": F.col("arrived_at").isNotNull(),
             "window_start": floor_time("arrived_at", WINDOW),
         }
         return Reconciliation(rows.withColumns(tags), utc_date("arrived_at"), order=self.order)
 
-    def whole_book(self) -> DataFrame:
-        """The current row of every trade. Those without events bypass the shuffle."""
-        named, others = split_by_keys(self.stored, self.events, ["trade_id"], self.event_count)
-        current = replace(self, stored=named).reconciliation().current()
-        return current.select(*LIVE_BOOK.names).unionByName(others)
+    def current(self) -> DataFrame:
+        """The row of every trade after its events."""
+        return self.reconciliation().current().select(*LIVE_BOOK.names)
+
+
+def _rewound(state: BookState, earlier_priors: DataFrame, earlier_events: DataFrame) -> BookState:
+    """Start each trade from its earliest prior row, but not from before another job changed it.
+
+    A row that no message brought is the work of another job, and versions never fall. So the last
+    such change is where the highest of those rows first appears.
+    """
+    priors = state.stored.unionByName(earlier_priors).withColumns(
+        {
+            "foreign_version": F.when(F.col("arrived_at").isNull(), F.col("version")),
+            "age": -F.col("batch_id"),
+        }
+    )
+    starts = greatest_per_key(priors, ["trade_id"], ["foreign_version", "age"])
+    since = starts.select("trade_id", F.col("batch_id").alias("since"))
+    events = state.events.unionByName(earlier_events)
+    dated = salted_join(events, since, ["trade_id"], "message_id", row_count=state.event_count)
+    retraced = dated.where(F.col("batch_id") >= F.col("since")).drop("since")
+    return replace(state, stored=starts, events=retraced)
 
 
 class LiveBook(Step):
     """Upserts accepted trades into the book, and expires stored trades as the date advances.
 
-    Every message is judged against the latest state: the stored book plus the inbox since it was
-    written. So a large book need not be rewritten for each small batch. It is rewritten every
-    ``rewrite_every`` batches, at each change of date, and when the stream has been drained. The
-    outcome does not depend on how the stream is cut or on the order of delivery.
+    Readers of the book see each batch as soon as it is written, and it writes only its own trades.
+    Those changes are folded into a new copy of the book when the date changes, after another job
+    has written it, and at the latest every ``fold_every`` batches; that never affects what is read.
+
+    Each batch first saves the rows that it finds for its trades in ``<name>_priors``. From those,
+    and not from old copies of the book, a trade is retraced when a message comes out of order. The
+    outcome therefore depends neither on how the stream is cut nor on the order of delivery. Other
+    jobs may write the book between two batches. A row that they put there is a new start: messages
+    delivered before it stay as they were judged, and all delivered after it are judged against it.
     """
 
     def __init__(
@@ -83,43 +97,62 @@ class LiveBook(Step):
         stream: Stream,
         book_table: str,
         order: Sequence[str] = BY_WINDOW,
-        rewrite_every: int = REWRITE_EVERY,
+        fold_every: int = FOLD_EVERY,
     ):
-        self._table = ReplaceTable(stream.spark, book_table, BOOK, working=PROVENANCE)
+        self._table = open_book(stream.spark, book_table)
+        self._priors = stream.table("priors", layout(LIVE_BOOK, was_stored=FLAG))
         self._note = f"stream {stream.name}"
-        self._order, self._rewrite_every = order, rewrite_every
-
-    def _progress_of(self, edition: Edition) -> Progress | None:
-        noted = edition.notes.get(self._note)
-        return Progress(**noted) if noted else None
+        self._order, self._fold_every = order, fold_every
+        self._prepared: MicroBatch | None = None
 
     @property
-    def written_through(self) -> Progress | None:
-        """The last batch that the stored book contains."""
-        return self._progress_of(next(self._table.history()))
+    def last_rewrite(self) -> str:
+        """A name that changes whenever any job writes the whole book."""
+        return self._table.base_path.rpartition("/")[2]
 
     def read(self) -> DataFrame:
         """The stored book."""
+        self._table.refresh()
         return self._table.read().select(*TRADE_FIELDS)
 
-    def state(self, batch: MicroBatch, rewind_to: datetime | None = None) -> BookState:
-        """The book after ``batch``.
-
-        With ``rewind_to``, its stored part holds no arrival from that moment on, so that the course
-        of events since then can be retraced.
+    def _contains(self, batch: MicroBatch) -> bool:
+        return self._table.notes.get(self._note, {}).get("batch_id", -1) >= batch.id
+
+    def _prepare(self, batch: MicroBatch) -> None:
+        """Save the priors of ``batch``, unless it is replayed and the book has moved past them."""
+        if batch is self._prepared:
+            return
+        self._table.refresh()
+        if not self._contains(batch):
+            named, size = batch.events.select("trade_id").distinct(), batch.progress.deliveries
+            stored = self._table.read(lambda rows: prune_to_keys(rows, named, ["trade_id"], size))
+            found = named.join(stored.withColumn("was_stored", F.lit(True)), "trade_id", "left")
+            self._priors.put(found, batch.id)
+        self._prepared = batch
+
+    def state(
+        self, batch: MicroBatch, rewind_to: datetime | None = None, rewind_all: bool = False
+    ) -> BookState:
+        """The trades of ``batch`` as it found them, and their events.
+
+        With ``rewind_to``, the trades whose new events reach back into earlier batches start from
+        before that moment instead. With ``rewind_all``, so does every trade with an event since.
         """
-
-        def is_early_enough(written: Progress) -> bool:
-            return written.batch_id < batch.id and (not rewind_to or written.reached < rewind_to)
-
-        for edition in self._table.history():
-            written = self._progress_of(edition)
-            if written is None or is_early_enough(written):
-                break
-        since = takewhile(lambda earlier: earlier != written, batch.inbox.before(batch.id))
-        batches = [batch.progress, *since]
-        events = batch.inbox.events(batches)
-        return BookState(self._table.read(edition), events, batches, self._order)
+        self._prepare(batch)
+        batches = batch.back_to(rewind_to) if rewind_to else [batch.progress]
+
+        def priors_of(some: list[Progress]) -> DataFrame:
+            return self._priors.read().where(F.col("batch_id").isin([b.batch_id for b in some]))
+
+        state = BookState(priors_of(batches[:1]), batch.events, batches, self._order)
+        if earlier := batches[1:]:
+            priors, events = priors_of(earlier), batch.inbox.events(earlier)
+            if not rewind_all:
+                late = batch.events.where(F.col("window_start") <= earlier[0].reached)
+                priors = prune_to_keys(priors, late, ["trade_id"], batch.progress.deliveries)
+                events = prune_to_keys(events, late, ["trade_id"], batch.progress.deliveries)
+            state = _rewound(state, priors, events)
+        return replace(state, stored=state.stored.where("was_stored").select(*LIVE_BOOK.names))
 
     def decisions(self, batch: MicroBatch) -> DataFrame:
         """The classified events of ``batch``, and earlier ones whose current version it changes.
@@ -127,7 +160,7 @@ class LiveBook(Step):
         ``is_new`` tells them apart, and ``former_reason`` is what an earlier one was given before.
         """
         first_window = window_of(batch.progress.earliest)
-        state = self.state(batch, first_window).of_trades_in(batch)
+        state = self.state(batch, first_window)
         versions = state.stored.select("trade_id", "version")
         is_affected, run_date = F.col("arrived_at") >= first_window, utc_date("arrived_at")
         if len(state.batches) > 1:
@@ -149,18 +182,17 @@ class LiveBook(Step):
         return changed.withColumns({"is_new": is_new, "former_reason": former_reason})
 
     def on_batch(self, batch: MicroBatch) -> None:
-        written = self.written_through
-        if (
-            written is None
-            or written.reached.date() < batch.stream_date
-            or written.batch_id + self._rewrite_every <= batch.id
-        ):
-            self._rewrite(batch)
-
-    def on_drained(self, last: MicroBatch) -> None:
-        if self.written_through != last.progress:
-            self._rewrite(last)
-
-    def _rewrite(self, batch: MicroBatch) -> None:
-        book = refresh_status(self.state(batch).whole_book(), batch.stream_date)
-        self._table.replace(book, {self._note: asdict(batch.progress)})
+        state = self.state(batch)
+        if self._contains(batch):
+            return
+        table, day = self._table, batch.stream_date
+        last = table.notes.get(self._note)
+        notes = {self._note: {"batch_id": batch.id, "date": str(day), "over": table.edition.name}}
+        is_as_left = last and last["over"] == table.notes["previous"] and last["date"] == str(day)
+        if is_as_left and len(table.upserts) + 1 < self._fold_every:
+            table.upsert(refresh_status(state.current(), day), notes)
+            return
+        # Trades without events bypass the shuffle.
+        named, others = split_by_keys(table.read(), batch.events, ["trade_id"], state.event_count)
+        whole = replace(state, stored=named).current().unionByName(others)
+        table.replace(refresh_status(whole, day), notes)

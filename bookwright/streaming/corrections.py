@@ -1,11 +1,14 @@
-"""Append-only results that a delivery out of order can still put right."""
+"""Append-only results that a delivery out of order can still put right.
+
+Beside each table ``<name>_<role>`` stands a view ``<name>_<role>_current`` with the rows that hold.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from bookwright.operators.latest import greatest_per_key
 from bookwright.schema import LONG, layout
+from bookwright.sinks.catalog import create_view
 from bookwright.sinks.tables import BY_BATCH
 from bookwright.streaming.inbox import MESSAGE_KEY
 from bookwright.streaming.stream import Stream
@@ -17,14 +20,20 @@ class MessageLog:
     def __init__(self, stream: Stream, role: str, schema: StructType):
         self.entries = stream.table(role, schema)
         self.corrections = stream.table(f"{role}_corrections", schema)
+        self._spark, self._view = stream.spark, stream.table_name(f"{role}_current")
+        columns, key = ", ".join(schema.names), ", ".join(MESSAGE_KEY)
+        corrected = f"""
+            SELECT {columns}
+            FROM {self.entries.name} LEFT ANTI JOIN {self.corrections.name} USING ({key})
+            UNION ALL
+            SELECT last.* FROM (
+                SELECT max_by(struct({columns}), batch_id) AS last
+                FROM {self.corrections.name} GROUP BY {key})"""
+        create_view(self._spark, self._view, corrected)
 
     def read(self) -> DataFrame:
         """Each message's row as last corrected."""
-        rows = self.entries.read()
-        if self.corrections.runs():
-            latest = greatest_per_key(self.corrections.read(), MESSAGE_KEY, ["batch_id"])
-            rows = rows.join(latest, MESSAGE_KEY, "left_anti").unionByName(latest)
-        return rows.select(*self.entries.schema.names)
+        return self._spark.table(self._view)
 
 
 class ChangeLog:
@@ -35,6 +44,9 @@ class ChangeLog:
     ):
         self._columns = schema.names
         self.table = stream.table(role, layout(schema, change=LONG), partition)
+        columns = ", ".join(self._columns)
+        standing = f"SELECT {columns} FROM {self.table.name} GROUP BY ALL HAVING sum(change) > 0"
+        create_view(stream.spark, stream.table_name(f"{role}_current"), standing)
 
     def _net(self, changes: DataFrame) -> DataFrame:
         summed = changes.groupBy(*self._columns).agg(F.sum("change").alias("change"))

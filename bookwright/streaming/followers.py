@@ -1,6 +1,7 @@
 """Steps that record what happens to a :class:`~bookwright.streaming.book.LiveBook`."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,10 @@ from pyspark.sql import functions as F
 from bookwright.functions.rules import outcome
 from bookwright.functions.times import DAY, midnight, window_of
 from bookwright.operators.reconcile import audit_records
-from bookwright.operators.skew import prune_to_keys
 from bookwright.reports.exposure import live_exposure
 from bookwright.schema import AUDIT, DATE, DOUBLE, LONG, TEXT, TIME, layout
 from bookwright.session import cached
-from bookwright.sinks.tables import ReplaceTable
+from bookwright.sinks.replaceable import ReplaceTable
 from bookwright.streaming.book import BookState, LiveBook
 from bookwright.streaming.corrections import ChangeLog, MessageLog
 from bookwright.streaming.inbox import MicroBatch
@@ -24,6 +24,9 @@ VERDICT = layout(_DECISION, trade_id=TEXT, version=LONG, outcome=TEXT)
 EXPOSURE = layout(portfolio=TEXT, trades=LONG, notional=DOUBLE)
 NOTICE = layout(trade_id=TEXT, expired_on=DATE, version=LONG, portfolio=TEXT, maturity_date=DATE)
 
+# A running total is trusted while it is at least this share of the largest amount it has held.
+_TRUSTED_SHARE = 1e-4
+
 
 def _log_decisions(log: MessageLog, rows: DataFrame, is_first: Column, batch: MicroBatch) -> None:
     """Append first entries and, if the batch overlaps an earlier one in time, corrections."""
@@ -78,50 +81,49 @@ class LiveExposure(Step):
     """Keeps live trades and notional per portfolio in the table ``<name>_exposure``.
 
     A batch withdraws the old values of the trades it touches and adds the new ones. Whenever the
-    book has just been rewritten the totals are recounted from it, which takes in expiries and
-    clears rounding residue. List this step after the book.
+    whole book has been rewritten the totals are recounted from it, which takes in expiries and the
+    work of other jobs. So they are if a total falls so far that rounding would show in what is
+    left. List this step after the book.
     """
 
     def __init__(self, stream: Stream, book: LiveBook):
         self._book = book
-        self._table = ReplaceTable(stream.spark, stream.table_name("exposure"), EXPOSURE)
+        name = stream.table_name("exposure")
+        self._table = ReplaceTable(stream.spark, name, EXPOSURE, working=layout(peak=DOUBLE))
 
     def on_batch(self, batch: MicroBatch) -> None:
         if self._table.notes.get("batch_id") == batch.id:
             return
-        if self._book.written_through == batch.progress:
-            self._recount(batch)
-        else:
-            self._table.replace(self._adjusted(batch), {"batch_id": batch.id, "recounted": False})
-
-    def on_drained(self, last: MicroBatch) -> None:
-        if not self._table.notes.get("recounted"):
-            self._recount(last)
-
-    def _recount(self, batch: MicroBatch) -> None:
-        totals = live_exposure(self._book.read(), batch.stream_date)
-        self._table.replace(totals, {"batch_id": batch.id, "recounted": True})
+        notes = {"batch_id": batch.id, "book": self._book.last_rewrite}
+        if self._table.notes.get("book") == notes["book"]:
+            is_exact = F.col("peak") * _TRUSTED_SHARE - F.col("notional") <= 0
+            with cached(self._adjusted(batch)) as totals:
+                if totals.where(~is_exact).isEmpty():
+                    self._table.replace(totals, notes)
+                    return
+        recounted = live_exposure(self._book.read(), batch.stream_date)
+        self._table.replace(recounted.withColumn("peak", F.col("notional")), notes)
 
     def _adjusted(self, batch: MicroBatch) -> DataFrame:
         def totals(state: BookState) -> DataFrame:
             current = state.reconciliation().carrying("portfolio", "quantity", "price").current()
             return live_exposure(current, batch.stream_date)
 
-        after = self._book.state(batch).of_trades_in(batch)
-        before = replace(after, events=after.events.where(F.col("batch_id") < batch.id))
+        after = self._book.state(batch)
+        before = replace(after, events=after.events.where(F.lit(False)))
         negated = {"trades": -F.col("trades"), "notional": -F.col("notional")}
+        changes = totals(after).unionByName(totals(before).withColumns(negated))
         return (
-            self.read()
-            .unionByName(totals(after))
-            .unionByName(totals(before).withColumns(negated))
+            self._table.read()
+            .unionByName(changes.withColumn("peak", F.abs("notional")))
             .groupBy("portfolio")
-            .agg(F.sum("trades").alias("trades"), F.sum("notional").alias("notional"))
+            .agg(*[F.sum(name).alias(name) for name in negated], F.max("peak").alias("peak"))
             .where(F.col("trades") > 0)
         )
 
     def read(self) -> DataFrame:
         """One row per portfolio with a live trade."""
-        return self._table.read()
+        return self._table.read().select(*EXPOSURE.names)
 
 
 class ExpiryNotices(Step):
@@ -138,23 +140,39 @@ class ExpiryNotices(Step):
         first_day = batch.affects_from.date() + DAY
         if first_day > batch.stream_date:
             return
-        ends_now = F.col("maturity_date").between(first_day - DAY, batch.stream_date - DAY)
-        state = self._book.state(batch, midnight(first_day))
-        # Any other stored row matters only as the rival of an event.
-        others = state.stored.where(~ends_now.eqNullSafe(True))
-        rivals = prune_to_keys(others, state.events, ["trade_id"], state.event_count)
-        state = replace(state, stored=state.stored.where(ends_now).unionByName(rivals))
+        earlier = batch.back_to(midnight(first_day))[1:]
+        if not earlier:
+            self.log.record(batch.id, self._due(batch, first_day), instead_of=None)
+            return
 
-        expired_on = F.date_add("maturity_date", 1)
-        still_current = F.col("replaced_on").isNull() | (F.col("replaced_on") >= expired_on)
-        due = state.reconciliation().daily_states().where(ends_now & still_current)
+        # A delivery from before all others makes the stream begin earlier, with more midnights.
+        passed_from, passed_through = first_day, earlier[0].reached.date()
+        if next(batch.inbox.before(earlier[-1].batch_id), None) is None:
+            passed_from = min(each.earliest for each in earlier).date() + DAY
+        due = self._due(batch, first_day, rewind_all=first_day < passed_from)
+
+        late = batch.events.where(F.col("arrived_at") < midnight(passed_through))
+        reopened = late.select("trade_id", F.lit(True).alias("reopened")).distinct()
+        was_passed = F.col("expired_on").between(passed_from, passed_through)
         announced = (F.col("expired_on") >= first_day) & (F.col("batch_id") < batch.id)
         self.log.record(
             batch.id,
-            due.withColumn("expired_on", expired_on),
-            instead_of=self.log.read(announced) if batch.previous else None,
+            due.join(reopened, "trade_id", "left").where(~was_passed | F.col("reopened")),
+            instead_of=self.log.read(announced).join(reopened, "trade_id", "left_semi"),
         )
 
+    def _due(self, batch: MicroBatch, first_day: date, rewind_all: bool = False) -> DataFrame:
+        """The notices from ``first_day`` on; of passed midnights, for rewound trades only."""
+        ends_now = F.col("maturity_date").between(first_day - DAY, batch.stream_date - DAY)
+        state = self._book.state(batch, midnight(first_day), rewind_all)
+        active = state.events.select("trade_id").distinct()
+        quiet = self._book.read().where(ends_now).join(active, "trade_id", "left_anti")
+
+        expired_on = F.date_add("maturity_date", 1)
+        still_current = F.col("replaced_on").isNull() | (F.col("replaced_on") >= expired_on)
+        retraced = state.reconciliation().daily_states().where(ends_now & still_current)
+        return retraced.select(*quiet.columns).union(quiet).withColumn("expired_on", expired_on)
+
     def read(self) -> DataFrame:
         """One row per trade and midnight at which it expired."""
         return self.log.read()

@@ -2,14 +2,15 @@
 
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
+from enum import Enum, auto
 from functools import cached_property
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookwright.functions.times import EPOCH, WINDOW, floor_time
+from bookwright.functions.times import WINDOW, floor_time, from_micros
 from bookwright.operators.decode import decode_trades, keep_malformed_text, well_formed
 from bookwright.schema import FAULT, LONG, MESSAGE, TRADE, layout
 from bookwright.sinks.tables import BY_BATCH, AppendTable
@@ -20,8 +21,12 @@ MESSAGE_KEY = ["message_id", "arrived_at"]
 LANDED = layout(MESSAGE, TRADE, FAULT, body_bytes=LONG)
 
 
-def _moment(since_epoch: int) -> datetime:
-    return EPOCH + timedelta(microseconds=since_epoch)
+class Bodies(Enum):
+    """What an inbox does with the bodies of messages."""
+
+    DECODED = auto()
+    KEPT = auto()
+    DROPPED = auto()
 
 
 @dataclass(frozen=True)
@@ -36,12 +41,12 @@ class Progress:
     @property
     def earliest(self) -> datetime:
         """The earliest arrival in the batch."""
-        return _moment(self.earliest_micros)
+        return from_micros(self.earliest_micros)
 
     @property
     def reached(self) -> datetime:
         """The latest arrival in this batch or any before it."""
-        return _moment(self.reached_micros)
+        return from_micros(self.reached_micros)
 
 
 class Inbox:
@@ -52,17 +57,18 @@ class Inbox:
     is compared only with the few batches that reach its earliest arrival.
     """
 
-    def __init__(self, spark: SparkSession, table: str, decodes: bool):
+    def __init__(self, spark: SparkSession, table: str, bodies: Bodies):
         self._table = AppendTable(spark, table, LANDED, BY_BATCH)
-        self._decodes = decodes
+        self._bodies = bodies
 
-    def progress(self) -> Iterator[Progress]:
-        """The landed batches, newest first."""
-        return (Progress(**notes) for notes in self._table.notes())
+    def last(self) -> Progress | None:
+        """The newest landed batch. Finding it lists them all, so no batch should ask."""
+        return next(self.before(max(map(int, self._table.runs()), default=-1) + 1), None)
 
     def before(self, batch_id: int) -> Iterator[Progress]:
-        """The batches before ``batch_id``, newest first."""
-        return (earlier for earlier in self.progress() if earlier.batch_id < batch_id)
+        """The batches before ``batch_id``, newest first. Each is looked up when it is reached."""
+        noted = map(self._table.notes_of, reversed(range(batch_id)))
+        return (Progress(**notes) for notes in noted if notes)
 
     def reaching(self, moment: datetime, batch_id: int) -> list[Progress]:
         """The batches before ``batch_id`` that may hold an arrival at or after ``moment``."""
@@ -90,7 +96,7 @@ class Inbox:
         progress = Progress(batch_id, count, earliest, reached)
 
         new = deliveries.withColumn("body_bytes", F.length("body"))
-        if not self._decodes:
+        if self._bodies is Bodies.DROPPED:
             new = new.drop("body")
         new = new.dropDuplicates(MESSAGE_KEY)
         if overlapping := self.reaching(progress.earliest, batch_id):
@@ -100,8 +106,8 @@ class Inbox:
         return progress
 
     def _decoded(self, messages: DataFrame) -> DataFrame:
-        """Messages in the inbox's layout. Only those that cannot be decoded keep their body."""
-        if not self._decodes:
+        """Messages in the inbox's layout. Of decoded ones, only the malformed keep their body."""
+        if self._bodies is not Bodies.DECODED:
             return messages.to(LANDED)
         return keep_malformed_text(decode_trades(messages, "body"), "body")
 

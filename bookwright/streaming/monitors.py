@@ -107,8 +107,8 @@ class SurgeAlerts(Step):
 
     A window lasts ``span``, and one starts every five minutes. It alerts if it has at least
     ``min_messages``, of which a ``bad_share`` are malformed or already matured. The alert is
-    written once, when the window has ended or the stream is drained. It is withdrawn only if
-    messages that are delivered after that dilute it.
+    written once, when the stream passes the window's end or the input is declared to have ended. It
+    is withdrawn only if messages that are delivered after that dilute it.
     """
 
     _COUNTS = ("messages", "malformed", "matured")
@@ -146,8 +146,8 @@ class SurgeAlerts(Step):
         has_ended = F.col("window_start") <= batch.progress.reached - self._span
         self._raise(batch, batch.affects_from, has_ended, "running")
 
-    def on_drained(self, last: MicroBatch) -> None:
-        self._raise(last, last.progress.reached, F.lit(True), "drained")
+    def on_end(self, last: MicroBatch) -> None:
+        self._raise(last, last.progress.reached, F.lit(True), "ended")
 
     def _raise(self, batch: MicroBatch, since: datetime, is_due: Column, occasion: str) -> None:
         """Bring the alerts up to date for the windows that are due and end after ``since``."""

@@ -11,10 +11,12 @@ from pyspark.sql.types import StructField, StructType
 
 from bookwright.files import Location
 from bookwright.functions.times import as_utc, interval
+from bookwright.schema import MESSAGE
 from bookwright.session import cached
+from bookwright.sinks.catalog import home_of
 from bookwright.sinks.tables import BY_BATCH, AppendTable
-from bookwright.streaming.inbox import Inbox, MicroBatch
-from bookwright.streaming.watermarked import state_on_disk, whole_windows
+from bookwright.streaming.inbox import Bodies, Inbox, MicroBatch
+from bookwright.streaming.watermarked import WaitingRoom
 
 _log = logging.getLogger(__name__)
 
@@ -33,8 +35,8 @@ class Step(ABC):
     def on_batch(self, batch: MicroBatch) -> None:
         """Process one micro-batch."""
 
-    def on_drained(self, last: MicroBatch) -> None:
-        """Called when a run that was to stop at the end of the available messages gets there."""
+    def on_end(self, last: MicroBatch) -> None:
+        """Called at an explicit end of input, and never at a mere stop. It may be repeated."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,12 +49,11 @@ class Stream:
         checkpoint: The shared folder for Spark's offsets. It belongs with the job's tables.
         allowed_delay: Without it, results follow each batch at once, no delivery is ever dropped,
             and one that comes out of order leads to corrections. With it, each five-minute window
-            is processed once, this long after its end, and later deliveries for it are dropped.
+            is processed once, this long after its end, and later deliveries for it go to the table
+            ``<name>_dropped``. A job cannot gain or lose the delay once it has begun.
         trigger_every: How often to look for messages. Without it, the job stops once it has
             processed those that were available at its start.
         clock: The time put on audit records; by default that of each batch.
-        state_partitions: Into how many parts the messages that wait out ``allowed_delay`` are
-            divided, for the life of the checkpoint; by default the session's shuffle partitions.
     """
 
     messages: DataFrame
@@ -61,7 +62,6 @@ class Stream:
     allowed_delay: timedelta | None = None
     trigger_every: timedelta | None = None
     clock: datetime | None = None
-    state_partitions: int | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -79,11 +79,26 @@ class Stream:
         return AppendTable(self.spark, self.table_name(role), schema, partition)
 
     def _inbox(self, steps: tuple[Step, ...]) -> Inbox:
-        decodes = any(step.reads_trades for step in steps)
-        return Inbox(self.spark, self.table_name("inbox"), decodes)
+        bodies = Bodies.DECODED if any(step.reads_trades for step in steps) else Bodies.DROPPED
+        return Inbox(self.spark, self.table_name("inbox"), bodies)
 
-    def _writer(self, source: DataFrame) -> DataStreamWriter:
-        writer = source.writeStream.option("checkpointLocation", self.checkpoint)
+    def _waiting_room(self, inbox: Inbox) -> WaitingRoom | None:
+        if self.allowed_delay is None:
+            return None
+        waiting = Inbox(self.spark, self.table_name("waiting"), Bodies.KEPT)
+        return WaitingRoom(waiting, inbox, self.table("dropped", MESSAGE), self.allowed_delay)
+
+    def _process(
+        self, inbox: Inbox, steps: tuple[Step, ...], deliveries: DataFrame, batch_id: int
+    ) -> None:
+        if progress := inbox.land(deliveries, batch_id):
+            _log.info("%s: batch %d reaches %s", self.name, batch_id, progress.reached)
+            batch = MicroBatch(inbox, progress, as_utc(self.clock), deliveries)
+            for step in steps:
+                step.on_batch(batch)
+
+    def _writer(self) -> DataStreamWriter:
+        writer = self.messages.writeStream.option("checkpointLocation", self.checkpoint)
         if self.trigger_every is None:
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=interval(self.trigger_every))
@@ -91,28 +106,35 @@ class Stream:
     def start(self, *steps: Step) -> StreamingQuery:
         """Start or resume the job. Each batch is landed and then given to ``steps`` in order."""
         inbox = self._inbox(steps)
-        if next(inbox.progress(), None) and not Location(self.spark, self.checkpoint).exists():
+        has_waited = Location(self.spark, home_of(self.spark, self.table_name("waiting"))).exists()
+        if has_waited != (self.allowed_delay is not None) and (has_waited or inbox.last()):
+            raise ValueError(f"{self.name} cannot gain or lose its allowed delay.")
+        room = self._waiting_room(inbox)
+        is_new = not Location(self.spark, self.checkpoint).exists()
+        if is_new and (room.waiting if room else inbox).last():
             raise ValueError(f"The tables of {self.name} were written under another checkpoint.")
 
         def process(deliveries: DataFrame, batch_id: int) -> None:
             with cached(deliveries):
-                if progress := inbox.land(deliveries, batch_id):
-                    _log.info("%s: batch %d reaches %s", self.name, batch_id, progress.reached)
-                    batch = MicroBatch(inbox, progress, as_utc(self.clock), deliveries)
-                    for step in steps:
-                        step.on_batch(batch)
+                due = room.admit(deliveries, batch_id) if room else (deliveries, batch_id)
+                if due:
+                    self._process(inbox, steps, *due)
 
-        if self.allowed_delay is None:
-            return self._writer(self.messages).foreachBatch(process).start()
-        with state_on_disk(self.spark, self.state_partitions):
-            closed = whole_windows(self.messages, self.allowed_delay)
-            return self._writer(closed).foreachBatch(process).start()
+        return self._writer().foreachBatch(process).start()
+
+    def run(self, *steps: Step, end_of_input: bool = False) -> None:
+        """:meth:`start` the job and wait for it to stop.
 
-    def run(self, *steps: Step) -> None:
-        """:meth:`start` the job and wait for it to end."""
+        A stop closes nothing, as the job may be resumed. With ``end_of_input``, no further messages
+        are expected, and the windows that are still open are closed as they stand.
+        """
         self.start(*steps).awaitTermination()
+        if not end_of_input:
+            return
         inbox = self._inbox(steps)
-        last = next(inbox.progress(), None)
-        if last and self.trigger_every is None:
+        room = self._waiting_room(inbox)
+        if room and (rest := room.flush()):
+            self._process(inbox, steps, *rest)
+        if last := inbox.last():
             for step in steps:
-                step.on_drained(MicroBatch(inbox, last, as_utc(self.clock)))
+                step.on_end(MicroBatch(inbox, last, as_utc(self.clock)))

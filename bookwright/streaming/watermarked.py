@@ -1,28 +1,15 @@
-"""Five-minute windows kept in Spark's state store, which a watermark bounds."""
+"""Five-minute windows, and bounded waiting until they are complete."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookwright.functions.times import WINDOW, interval
+from bookwright.functions.times import WINDOW, interval, window_of
 from bookwright.schema import MESSAGE
-from bookwright.session import setting
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Streams started inside keep their state off the heap, unless the session chooses a store."""
-    with (
-        setting(spark, _STATE_STORE, _ROCKSDB),
-        setting(spark, "spark.sql.shuffle.partitions", partitions, override=True),
-    ):
-        yield
+from bookwright.sinks.tables import AppendTable
+from bookwright.streaming.inbox import Inbox, Progress
 
 
 def with_window(messages: DataFrame) -> DataFrame:
@@ -30,14 +17,53 @@ def with_window(messages: DataFrame) -> DataFrame:
     return messages.withColumn("window", F.window("arrived_at", interval(WINDOW)))
 
 
-def whole_windows(messages: DataFrame, allowed_delay: timedelta) -> DataFrame:
-    """Hold messages back until their window closes, and then release each of them once.
+@dataclass(frozen=True)
+class WaitingRoom:
+    """Holds messages in ``waiting`` until their window closes, and then releases each of them once.
 
-    A window closes when the stream has passed its end by ``allowed_delay``; later deliveries for
-    it are dropped. State is keyed by message and not by trade, so it is spread evenly however busy
-    one trade is, and it is freed as the window closes.
+    A window closes when the stream has passed its end by ``allowed_delay``. Messages that are first
+    delivered after that are appended to ``dropped``. Spark's own watermark is not used, because it
+    can neither hand out what it drops nor close the last windows when the input ends.
+
+    What batch n releases is numbered 2n in the inbox ``released``, and a flush after it 2n + 1.
     """
-    watermarked = messages.withWatermark("arrived_at", interval(allowed_delay))
-    # Packed into a struct, so that the window is the only event time in the key.
-    packed = with_window(watermarked).select("window", F.struct(*MESSAGE.names).alias("message"))
-    return packed.groupBy("window", "message").count().select("message.*")
+
+    waiting: Inbox
+    released: Inbox
+    dropped: AppendTable
+    allowed_delay: timedelta
+
+    def _watermark(self, progress: Progress) -> datetime:
+        return window_of(progress.reached - self.allowed_delay)
+
+    def _closed_before(self, previous: Progress, release_id: int) -> datetime:
+        """The start of the first window that neither the watermark nor a flush has closed."""
+        last, watermark = next(self.released.before(release_id), None), self._watermark(previous)
+        return max(watermark, window_of(last.reached) + WINDOW) if last else watermark
+
+    def _held_since(self, moment: datetime, progress: Progress) -> DataFrame:
+        batches = [progress, *self.waiting.reaching(moment, progress.batch_id)]
+        held = self.waiting.messages(batches).where(F.col("arrived_at") >= moment)
+        return held.select(*MESSAGE.names)
+
+    def admit(self, deliveries: DataFrame, batch_id: int) -> tuple[DataFrame, int] | None:
+        """Take in a batch; return the messages of the windows it closes, with their batch id."""
+        progress = self.waiting.land(deliveries, batch_id)
+        if progress is None:
+            return None
+        open_from = progress.earliest
+        if previous := next(self.waiting.before(batch_id), None):
+            open_from = self._closed_before(previous, 2 * batch_id)
+        if progress.earliest < open_from:
+            late = self.waiting.messages([progress]).where(F.col("arrived_at") < open_from)
+            self.dropped.append(late, batch_id)
+        is_due = F.col("arrived_at") < self._watermark(progress)
+        return self._held_since(open_from, progress).where(is_due), 2 * batch_id
+
+    def flush(self) -> tuple[DataFrame, int] | None:
+        """Like :meth:`admit` for the end of the input, which closes all windows."""
+        last = self.waiting.last()
+        if last is None:
+            return None
+        release_id = 2 * last.batch_id + 1
+        return self._held_since(self._closed_before(last, release_id), last), release_id

@@ -4,13 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from bookwright.functions.rules import rejection_reason
 from bookwright.functions.times import resolve_run_date, window_of
 from bookwright.operators import decode
-from bookwright.operators.latest import greatest_per_key, last_line_wins
-from bookwright.operators.merge import merge_trades
+from bookwright.operators.latest import greatest_per_key
 from bookwright.operators.reconcile import (
     Reconciliation,
     audit_records,
@@ -20,11 +18,14 @@ from bookwright.operators.reconcile import (
 )
 from bookwright.operators.skew import prune_to_keys
 from bookwright.operators.sliced_window import max_before, max_overall
-from bookwright.schema import AUDIT, BOOK, LONG, TEXT, TIME, layout
+from bookwright.plans.curate import merge_into
+from bookwright.schema import AUDIT, BOOK, LONG, TEXT, TIME, TRADE_FIELDS, layout
 from bookwright.session import cached, no_rows
+from bookwright.sinks.catalog import create_view, describe
 from bookwright.sinks.folders import OutputFolder
 from bookwright.sinks.outputs import Outputs
-from bookwright.sinks.tables import AppendTable, ReplaceTable
+from bookwright.sinks.replaceable import ReplaceTable, open_book
+from bookwright.sinks.tables import AppendTable, PlainTable, open_table
 from bookwright.streaming.inbox import MicroBatch
 from bookwright.streaming.stream import Step, Stream
 
@@ -35,6 +36,31 @@ WINDOW_VALID = layout(BOOK, window_start=TIME, batch_id=LONG)
 WINDOW_AUDIT = layout(AUDIT, window_start=TIME, message_id=LONG)
 
 
+def _open_valid(spark: SparkSession, name: str, create: bool = True) -> AppendTable | PlainTable:
+    """The table that takes valid rows: ``name`` if that is one, and else one behind that view."""
+    if "Location" in describe(spark, name):
+        return open_table(spark, name, WINDOW_VALID)
+    revisions = AppendTable(spark, f"{name}_revisions", WINDOW_VALID, create=create)
+    final_rows = f"""
+        SELECT last.* FROM (
+            SELECT max_by(struct({", ".join(WINDOW_VALID.names)}), batch_id) AS last
+            FROM {revisions.name} GROUP BY {", ".join(WINDOW_KEY)})"""
+    create_view(spark, name, final_rows)
+    return revisions
+
+
+def _launch_snapshot(stream: Stream, lines: DataFrame, run_date: date | None) -> ReplaceTable:
+    """The snapshot as of the first launch: each trade's last line, and the malformed lines."""
+    decoded = decode.keep_malformed_text(decode.decode_trades(decode.filled(lines)))
+    launch = ReplaceTable(stream.spark, stream.table_name("snapshot"), decoded.schema)
+    if "run_date" not in launch.notes:
+        # Every malformed line is a group of its own, so one pass reduces the rest and keeps those.
+        keyed = decoded.withColumn("fault", F.when(F.col("problem").isNotNull(), F.col("seq")))
+        last_lines = greatest_per_key(keyed, ["trade_id", "fault"], ["seq"])
+        launch.replace(last_lines, {"run_date": resolve_run_date(run_date).isoformat()})
+    return launch
+
+
 class WindowReconciler(Step):
     """Gives each window's current row per trade, and its rejections, to ``outputs``.
 
@@ -44,7 +70,9 @@ class WindowReconciler(Step):
 
     If a window's messages come in several batches, a later batch writes only what changes. More
     messages can only raise the version to meet, so a rejection is final and is written once. A
-    valid row can be superseded, and then the row of the later batch counts.
+    valid row can be superseded by that of a later batch. The valid table is therefore a view of the
+    final rows in ``<table>_revisions``. A folder, or a table that existed before, gets every
+    revision; give the stream an allowed delay to have just one.
     """
 
     def __init__(
@@ -55,20 +83,15 @@ class WindowReconciler(Step):
         run_date: date | None = None,
     ):
         self._spark, self._name, self._outputs = stream.spark, stream.name, outputs
-        self._valid_table = self._table(outputs.valid_table, WINDOW_VALID)
-        self._audit_table = self._table(outputs.rejected_table, WINDOW_AUDIT)
+        valid, audit = outputs.valid_table, outputs.rejected_table
+        self._valid_table = _open_valid(self._spark, valid) if valid else None
+        self._audit_table = open_table(self._spark, audit, WINDOW_AUDIT) if audit else None
         if snapshot_lines is None:
             snapshot_lines = no_rows(self._spark, layout(seq=LONG, line_text=TEXT))
-        decoded = decode.keep_malformed_text(decode.decode_trades(decode.filled(snapshot_lines)))
-        launch = ReplaceTable(self._spark, stream.table_name("snapshot"), decoded.schema)
-        if "run_date" not in launch.notes:
-            launch.replace(decoded, {"run_date": resolve_run_date(run_date).isoformat()})
-        self._snapshot = decode.well_formed(self._spark.table(launch.name))
+        launch = _launch_snapshot(stream, snapshot_lines, run_date)
+        self._snapshot = decode.well_formed(self._spark.table(launch.name)).select(*TRADE_FIELDS)
         self._run_date = date.fromisoformat(launch.notes["run_date"])
 
-    def _table(self, name: str | None, schema: StructType) -> AppendTable | None:
-        return AppendTable(self._spark, name, schema) if name else None
-
     def _affected_windows(self, batch: MicroBatch) -> Reconciliation:
         """The histories that the batch adds to, with their events from earlier batches."""
         new, size = batch.events, batch.progress.deliveries
@@ -78,9 +101,9 @@ class WindowReconciler(Step):
         if len(batches) > 1:
             earlier = batch.inbox.events(batches[1:]).where(F.col("arrived_at") >= first_window)
             events = new.unionByName(prune_to_keys(earlier, new, WINDOW_KEY, size))
-        stored = last_line_wins(prune_to_keys(self._snapshot, new, ["trade_id"], size))
+        stored = prune_to_keys(self._snapshot, new, ["trade_id"], size)
         return Reconciliation(
-            tag_records(events, stored_per_run(new, stored.drop("line_count"), "window_start")),
+            tag_records(events, stored_per_run(new, stored, "window_start")),
             self._run_date,
             WINDOW_KEY,
             ORDER_IN_WINDOW,
@@ -101,15 +124,18 @@ class WindowReconciler(Step):
         return changes.withColumn("batch_id", F.lit(batch.id))
 
     def _deliver(
-        self, rows: DataFrame, table: AppendTable | None, folder: str | None, batch_id: int
+        self,
+        rows: DataFrame,
+        table: AppendTable | PlainTable | None,
+        folder: str | None,
+        batch_id: int,
     ) -> None:
         # With the stream's name, so that a job launched afresh can go on with the same outputs.
         run_id = f"{self._name}-{batch_id}"
         if table:
             table.append(rows, run_id)
         if folder:
-            labelled = rows.withColumn("run_id", F.lit(run_id))
-            OutputFolder(self._spark, folder).replace_parts(labelled, "run_id", [run_id])
+            OutputFolder(self._spark, folder).replace_part(rows, "run_id", run_id)
 
     def on_batch(self, batch: MicroBatch) -> None:
         with cached(self._changes(batch)) as changes:
@@ -119,14 +145,8 @@ class WindowReconciler(Step):
             self._deliver(valid, self._valid_table, self._outputs.valid_folder, batch.id)
 
 
-def final_valid_rows(valid: DataFrame) -> DataFrame:
-    """A :class:`WindowReconciler`'s valid output without its superseded rows."""
-    rows = valid.select(*WINDOW_VALID.names)
-    return greatest_per_key(rows, WINDOW_KEY, ["batch_id"]).drop("batch_id")
-
-
 def merge_windows(spark: SparkSession, staging_table: str, book_table: str) -> DataFrame:
     """Merge a stream's staged valid rows into the book; the later window wins a tie of versions."""
-    staged = AppendTable(spark, staging_table, WINDOW_VALID, create=False).read()
-    book = ReplaceTable(spark, book_table, BOOK)
-    return book.replace(merge_trades(book.read(), staged, ("window_start", "batch_id")))
+    _open_valid(spark, staging_table, create=False)
+    staged = spark.table(staging_table)
+    return merge_into(open_book(spark, book_table), staged, ("window_start", "batch_id"))

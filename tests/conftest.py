@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from bookwright.operators.skew import BROADCAST_KEYS, HOT_GROUP_ROWS
 from bookwright.session import build_session
 from tests.awkward import write_awkward_dataset
+from tests.topic import Topic
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +47,8 @@ def slicing_spark(spark) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the sample datasets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -63,3 +66,9 @@ def database(spark) -> str:
     name = f"test_{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE {name}")
     return name
+
+
+@pytest.fixture
+def topic(spark, tmp_path, database) -> Topic:
+    """A new, empty topic."""
+    return Topic(spark, tmp_path, database)

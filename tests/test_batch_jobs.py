@@ -37,13 +37,13 @@ BROKEN = '{"trade_id": "A", "port'
 
 def json_lines(spark, folder: Path) -> list[dict]:
     """An output folder's records, read without Spark, in the order of files and lines."""
-    current = Path(OutputFolder(spark, str(folder)).current_path())
+    (current,) = map(Path, OutputFolder(spark, str(folder)).current_paths())
     parts = sorted(current.glob("part-*"))
     return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 
 
 def parquet_rows(spark, folder: Path) -> list[dict]:
-    return records(spark.read.parquet(OutputFolder(spark, str(folder)).current_path()))
+    return records(spark.read.parquet(*OutputFolder(spark, str(folder)).current_paths()))
 
 
 def spelled(*trades: dict) -> list[dict]:

@@ -32,7 +32,9 @@ def test_from_exported_files_to_the_next_snapshot(spark, run, tmp_path, database
     run("compact", tables)
     run("expire --book-table {db}.book --run-date 2026-05-03")
     run("merge", tables)
-    run("publish-rejections --audit-table {db}.audit --topic {dir}/rejections")
+    run("compact-audit --audit-table {db}.audit --cutoff 2999-01-01")
+    for _ in range(2):
+        run("publish-rejections --audit-table {db}.audit --topic {dir}/rejections --run-id once")
     run("export-snapshot --book-table {db}.book --output {dir}/snapshot --quarantine {dir}/unfit")
     run(
         "run --input {dir}/lines --snapshot {dir}/snapshot",
@@ -73,7 +75,10 @@ def test_backlogs_of_days_and_of_hours(spark, run, tmp_path, database, capsys):
     run("scheduled --run-at 2026-05-02T09:00", folders)
     run("superseded --folder {dir}/valid")
     (replaced,) = capsys.readouterr().out.splitlines()
-    assert "valid/edition-00000001" in replaced
+    assert "valid/run=20260502T090000Z/edition-00000001" in replaced
+    run("current --folder {dir}/valid")
+    (current,) = capsys.readouterr().out.splitlines()
+    assert "valid/run=20260502T090000Z/edition-00000002" in current
 
 
 def test_query_is_listed_and_can_be_saved(spark, run, tmp_path, awkward_dir, capsys):

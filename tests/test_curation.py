@@ -12,7 +12,9 @@ from bookwright.queries import curation, reconciliation
 from bookwright.queries import sql_parts as sql
 from bookwright.queries.sandbox import Sandbox
 from bookwright.schema import BOOK, STAGING, TRADE
-from bookwright.sinks.tables import AppendTable, ReplaceTable, register_table
+from bookwright.sinks.catalog import register_table
+from bookwright.sinks.replaceable import ReplaceTable
+from bookwright.sinks.tables import AppendTable
 from bookwright.sources.dataset import read_table
 from tests.builders import NOON, TODAY, YESTERDAY, frame, trade, write_parquet
 from tests.compare import assert_same_rows, run_sql

@@ -7,17 +7,19 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from bookwright.files import Location
 from bookwright.schema import BOOK, BYTES, LONG, TIME, TRADE, layout
-from bookwright.session import shared_folder
+from bookwright.session import scratch_tables, shared_folder
 from bookwright.sinks.editions import Editions
 from bookwright.sinks.folders import OutputFolder
-from bookwright.sinks.tables import AppendTable, ConcurrentWriteError, ReplaceTable
-from bookwright.sinks.topics import FolderTopic, trade_messages
+from bookwright.sinks.replaceable import ConcurrentWriteError, ReplaceTable
+from bookwright.sinks.tables import AppendTable, open_table
+from bookwright.sinks.topics import DeliveryError, FolderTopic, trade_messages
 from bookwright.sources.lines import read_lines
 from bookwright.sources.messages import from_kafka, subscribe_folder
 from bookwright.streaming.landing import TypedEvents
 from bookwright.streaming.stream import Stream
-from tests.builders import NOON, frame, trade
+from tests.builders import NOON, frame, trade, write_lines
 from tests.compare import assert_same_rows, records
 
 WRITE_FAILURE = (PySparkException, Py4JJavaError)
@@ -46,16 +48,114 @@ def test_failed_write_leaves_the_earlier_content(spark, tmp_path):
     assert_same_rows(first, [trade("A")])
 
 
-def test_an_edition_is_superseded_once_all_its_parts_are_replaced(spark, tmp_path):
+def test_retried_run_replaces_only_its_own_part(spark, tmp_path):
     folder, editions = OutputFolder(spark, str(tmp_path)), Editions(spark, str(tmp_path))
-    rows = frame(spark, [trade()]).withColumn("run", F.lit("a"))
-    folder.replace_parts(rows, "run", ["a", "b"])
-    first = editions.latest().path
-    folder.replace_parts(rows, "run", ["a"])
+    rows = frame(spark, [trade("9:00"), trade("10:00")]).withColumn("run", F.col("trade_id"))
+    folder.replace_parts(rows, "run", ["9:00", "10:00", "silent"])
+    first = editions.latest_parts()
     assert editions.superseded() == []
-    folder.replace_parts(rows.where("false"), "run", ["b"])
-    assert editions.superseded() == [first]
-    assert_same_rows(folder.read_parts(TRADE, "run"), [trade(run="a")])
+
+    retried = rows.where("run = '9:00'").withColumn("version", F.lit(2))
+    folder.replace_parts(retried, "run", ["9:00"])
+    assert editions.superseded() == [first["9:00"]]
+    expected = [trade("9:00", 2), trade("10:00")]
+    assert_same_rows(folder.read(TRADE), expected)
+    labelled = [row | {"run": row["trade_id"]} for row in expected]
+    assert_same_rows(folder.read_parts(TRADE, "run"), labelled)
+    assert read_lines(spark, str(tmp_path)).count() == 2
+
+    folder.replace(frame(spark, [trade("whole")]))
+    assert_same_rows(folder.read(TRADE), [trade("whole")])
+    assert len(editions.superseded()) == 4
+
+
+def test_files_are_read_in_the_order_of_their_numbers(spark, tmp_path):
+    names = ["day 9/part-99999", "day 9/part-100000", "day 10/part-00000", "é 100%/part-1"]
+    for name in names:
+        write_lines(tmp_path / name, [name])
+    lines = read_lines(spark, str(tmp_path)).orderBy("seq")
+    assert [row.line_text for row in lines.collect()] == names
+
+
+def test_append_looks_at_no_more_entries_after_many_runs(spark, database, monkeypatch):
+    table, rows = AppendTable(spark, f"{database}.log", BOOK), frame(spark, [trade()])
+    run_statement, relative = spark.sql, Location._relative
+
+    def entries_seen(run: str) -> list[int]:
+        seen = []
+
+        def counted(result, size: int):
+            seen.append(size)
+            return result
+
+        def statement(text: str):
+            return counted(result := run_statement(text), result.count())
+
+        def listing(*arguments):
+            return counted(result := relative(*arguments), len(result))
+
+        with monkeypatch.context() as patched:
+            patched.setattr(spark, "sql", statement)
+            patched.setattr(Location, "_relative", listing)
+            table.append(rows, run)
+        return seen
+
+    early = entries_seen("first")
+    table.append_runs(rows.withColumn("run_id", F.lit("0")), [str(run) for run in range(40)])
+    assert entries_seen("last") == early
+    assert table.read().count() == 3
+
+
+def test_plain_table_keeps_its_layout_and_takes_each_run_once(spark, database, monkeypatch):
+    name = f"{database}.valid"
+    frame(spark, [trade("old")]).withColumn("desk", F.lit(7)).write.saveAsTable(name)
+    schema, files = spark.table(name).schema, set(spark.table(name).inputFiles())
+    rows = frame(spark, [trade("A"), trade("B")]).repartitionByRange(2, "trade_id")
+    move, moved = Location.move_to, []
+
+    def stop_at_second_file(source: Location, target: Location) -> None:
+        moved.extend([source] if source.path.endswith(".parquet") else [])
+        if len(moved) == 2:
+            raise OSError("stop made up for the test")
+        move(source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stop made up"):
+        patched.setattr(Location, "move_to", stop_at_second_file)
+        open_table(spark, name, BOOK).append(rows, "first")
+    open_table(spark, name, BOOK).append(frame(spark, [trade("C")]), "second")
+    for _ in range(2):
+        open_table(spark, name, BOOK).append(rows, "first")
+    added = [trade(key, desk=None) for key in "ABC"]
+    assert_same_rows(spark.table(name), [trade("old", desk=7), *added])
+    assert spark.table(name).schema == schema
+    assert files < set(spark.table(name).inputFiles())
+
+
+def test_upserts_are_seen_at_once_and_survive_the_catalog(spark, database, tmp_path):
+    spark.sql(f"CREATE DATABASE {database}_own LOCATION '{tmp_path}/100% sure'")
+    name = f"{database}_own.book"
+    frame(spark, [trade("A"), trade("B")]).write.saveAsTable(name)
+    table = ReplaceTable(spark, name, BOOK)
+    table.replace(table.read())
+    table.upsert(frame(spark, [trade("A", 2), trade("C")]))
+    table.upsert(frame(spark, [trade("A", 3)]))
+    expected = [trade("A", 3), trade("B"), trade("C")]
+    assert_same_rows(spark.table(name), expected)
+
+    spark.sql(f"DROP VIEW {name}")
+    reopened = ReplaceTable(spark, name, BOOK, create=False)
+    assert_same_rows(spark.table(name), expected)
+    reopened.replace(reopened.read())
+    assert_same_rows(spark.table(name), expected)
+    with pytest.raises(ConcurrentWriteError):
+        table.upsert(frame(spark, [trade("stale")]))
+
+
+def test_scratch_tables_are_removed_with_their_block(spark):
+    with scratch_tables(spark, "test") as store:
+        (file,) = store(spark.range(0, 1, 1, 1)).inputFiles()
+        assert Location(spark, file).exists()
+    assert not Location(spark, file).exists()
 
 
 def test_table_takes_no_null_trade_id_and_no_part_of_that_run(spark, database):
@@ -128,6 +228,28 @@ def test_published_messages_reach_a_subscriber(spark, tmp_path, database):
     assert_same_rows(events.table.read().select(*TRADE.names), [trade("A")] * 2)
 
 
+def test_publishes_share_no_id_and_a_retry_sends_nothing(spark, tmp_path):
+    topic, messages = FolderTopic(str(tmp_path)), trade_messages(frame(spark, [trade()] * 3))
+    assert topic.publish(messages.where("false")).isEmpty()
+    for run_id in ("first", "second", "first"):
+        assert topic.publish(messages, run_id).count() == 3
+    ids = [row.message_id for row in spark.read.parquet(topic.path).collect()]
+    assert len(ids) == len(set(ids)) == 6
+
+
+def test_publish_fails_if_the_topic_loses_messages(spark, tmp_path, monkeypatch):
+    messages = trade_messages(frame(spark, [trade("A"), trade("B")]))
+    move = Location.move_to
+
+    def lose_first_file(source: Location, target: Location) -> None:
+        if "part-00000" not in source.path:
+            move(source, target)
+
+    monkeypatch.setattr(Location, "move_to", lose_first_file)
+    with pytest.raises(DeliveryError, match="1 of 2"):
+        FolderTopic(str(tmp_path)).publish(messages.repartitionByRange(2, "trade_key"))
+
+
 def test_kafka_records_get_distinct_ids_that_rise_within_a_partition(spark):
     schema = layout(key=BYTES, value=BYTES, partition=LONG, offset=LONG, timestamp=TIME)
     sent = [

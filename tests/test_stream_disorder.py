@@ -24,11 +24,11 @@ from bookwright.sources.dataset import read_table
 from bookwright.sources.messages import subscribe_folder
 from bookwright.streaming import followers, landing, monitors
 from bookwright.streaming.book import BY_ARRIVAL, LiveBook
-from bookwright.streaming.inbox import MicroBatch
 from bookwright.streaming.stream import Step, Stream
 from bookwright.streaming.windowed import WindowReconciler, merge_windows
 from tests.builders import NOON, TODAY, write_parquet
 from tests.compare import assert_same_rows, records, run_sql
+from tests.topic import Crash
 
 BATCHES = 5
 CRASHING_BATCH = 2
@@ -36,11 +36,6 @@ CRASHING_BATCH = 2
 Steps = dict[str, Step]
 
 
-class Crash(Step):
-    def on_batch(self, batch: MicroBatch) -> None:
-        raise RuntimeError("crash made up for the test")
-
-
 def outputs_of(stream: Stream) -> Outputs:
     valid, audit = stream.table_name("valid"), stream.table_name("audit")
     return Outputs(valid_table=valid, rejected_table=audit)
@@ -52,7 +47,7 @@ def windows_job(stream: Stream, book_table: str, data_dir: str) -> Steps:
 
 
 def audit_job(stream: Stream, book_table: str, data_dir: str) -> Steps:
-    book = LiveBook(stream, book_table, rewrite_every=1)
+    book = LiveBook(stream, book_table, fold_every=1)
     return {"audit": followers.AuditTrail(stream, book), "book": book}
 
 
@@ -106,7 +101,7 @@ def run_in_pieces(
                 stream.run(*job(stream, book_table, data_dir).values(), Crash())
         stream.start(*job(stream, book_table, data_dir).values()).awaitTermination()
     steps = job(stream, book_table, data_dir)
-    stream.run(*steps.values())
+    stream.run(*steps.values(), end_of_input=True)
     return stream, book_table, steps
 
 
@@ -182,11 +177,20 @@ def test_each_message_lands_once_and_bad_bytes_stay_unchanged(finished, awkward_
     assert_same_rows(set_aside, run_sql(unreadable, awkward_dir))
 
 
+def test_plain_readers_see_the_corrected_results(finished, awkward_dir):
+    stream, book_table, _ = finished[expiry_job].result()
+    for name, statement in [
+        (book_table, streams.STREAM_CONTINUOUS_RECONCILE_SQL),
+        (stream.table_name("notices_current"), streams.STREAM_EXPIRY_NOTICES_SQL),
+    ]:
+        assert_same_rows(stream.spark.table(name), run_sql(statement, awkward_dir))
+
+
 def test_side_tables_agree_with_the_counts(finished):
-    _, _, steps = finished[landing_job].result()
+    stream, _, steps = finished[landing_job].result()
     late_ids = [row["message_id"] for row in records(steps["lateness"].catch_up.read())]
     late_total = sum(row["late"] for row in records(steps["lateness"].read()))
     assert len(late_ids) == len(set(late_ids)) == late_total
     alerting = records(steps["surges"].read().where("alert").select("window_start"))
     assert alerting
-    assert_same_rows(steps["surges"].alerts.read(), alerting)
+    assert_same_rows(stream.spark.table(stream.table_name("alerts_current")), alerting)

@@ -2,47 +2,18 @@
 
 from dataclasses import replace
 from datetime import timedelta
-from itertools import count
 
 import pytest
 
 from bookwright import Outputs, launch
-from bookwright.schema import BOOK, MESSAGE
 from bookwright.sinks.folders import OutputFolder
-from bookwright.sinks.tables import ReplaceTable
-from bookwright.sources.messages import subscribe_folder
-from bookwright.streaming.book import LiveBook
-from bookwright.streaming.followers import AuditTrail, LiveExposure
-from bookwright.streaming.monitors import Throughput
-from bookwright.streaming.stream import Stream
-from bookwright.streaming.windowed import WINDOW_VALID, final_valid_rows
-from tests.builders import TODAY, at, frame, message, trade, write_lines, write_parquet
+from bookwright.sources.lines import read_lines
+from bookwright.streaming.monitors import SurgeAlerts, Throughput
+from bookwright.streaming.windowed import WINDOW_AUDIT, WINDOW_VALID
+from tests.builders import TODAY, YESTERDAY, at, frame, message, trade, write_lines
 from tests.compare import assert_same_rows, records
 
 
-class Topic:
-    """A folder of messages with a job's place beside it."""
-
-    def __init__(self, spark, folder, database):
-        self._spark, self._folder, self._database = spark, folder, database
-        self._numbers = count()
-        (folder / "topic").mkdir()
-
-    def deliver(self, *messages: dict) -> None:
-        draft = self._folder / "draft.parquet"
-        write_parquet(draft, list(messages), MESSAGE)
-        draft.rename(self._folder / "topic" / f"{next(self._numbers)}.parquet")
-
-    def stream(self, name: str = "job", **options) -> Stream:
-        messages = subscribe_folder(self._spark, str(self._folder / "topic"))
-        return Stream(messages, f"{self._database}.{name}", str(self._folder / name), **options)
-
-
-@pytest.fixture
-def topic(spark, tmp_path, database) -> Topic:
-    return Topic(spark, tmp_path, database)
-
-
 def test_stream_is_preferred_and_keeps_its_launch_snapshot_and_date(spark, topic, tmp_path):
     outputs = Outputs(valid_folder=str(tmp_path / "valid"))
 
@@ -74,59 +45,79 @@ def test_relaunched_job_appends_to_the_table_of_the_first(spark, topic, database
     for number, name in enumerate(["first", "second"]):
         topic.deliver(message(number, at(0), trade(name)))
         launch(spark, outputs, stream=topic.stream(name), run_date=TODAY)
-    valid = final_valid_rows(spark.table(outputs.valid_table))
+    valid = spark.table(outputs.valid_table)
     assert sorted(row["trade_id"] for row in records(valid)) == ["first", "second"]
 
 
-def test_bounded_waiting_emits_each_window_once_and_drops_what_comes_later(spark, topic, database):
+def test_every_reader_of_a_folder_gets_the_rejections_of_all_batches(spark, topic, tmp_path):
+    outputs = Outputs(rejected_folder=str(tmp_path / "rejected"))
+    for number in range(3):
+        topic.deliver(message(number, at(10 * number), trade(maturity_date=YESTERDAY)))
+        launch(spark, outputs, stream=topic.stream(), run_date=TODAY)
+    folder = OutputFolder(spark, outputs.rejected_folder)
+    assert read_lines(spark, outputs.rejected_folder).count() == 3
+    assert sorted(row.message_id for row in folder.read(WINDOW_AUDIT).collect()) == [0, 1, 2]
+    assert spark.read.json(folder.current_paths()).count() == 3
+
+
+def test_window_split_over_batches_shows_one_valid_row(spark, topic, database):
+    frame(spark, [trade("old")]).write.saveAsTable(f"{database}.provisioned")
+    outputs = Outputs(valid_table=f"{database}.valid")
+    for version in (1, 2, 3):
+        topic.deliver(message(version, at(version), trade("A", version)))
+        launch(spark, outputs, stream=topic.stream(), run_date=TODAY)
+    final = trade("A", 3, window_start=at(0), batch_id=2)
+    assert_same_rows(spark.table(outputs.valid_table), [final])
+
+    provisioned = Outputs(valid_table=f"{database}.provisioned")
+    launch(spark, provisioned, stream=topic.stream("other"), run_date=TODAY)
+    assert_same_rows(spark.table(provisioned.valid_table), [trade("old"), trade("A", 3)])
+
+
+def test_alert_is_written_once_however_an_ordered_stream_is_cut(spark, topic):
+    stream, numbers = topic.stream(), iter(range(1000))
+
+    def written_after(minute: int, count: int, matured: bool, **options) -> list[tuple]:
+        record = trade(maturity_date=YESTERDAY) if matured else trade()
+        topic.deliver(*[message(next(numbers), at(minute), record) for _ in range(count)])
+        stream.run(SurgeAlerts(stream, span=timedelta(minutes=5)), **options)
+        rows = records(spark.table(stream.table_name("alerts")))
+        return sorted((row["window_start"], row["change"]) for row in rows)
+
+    assert written_after(1, 10, matured=True) == []
+    assert written_after(2, 40, matured=False) == []
+    assert written_after(3, 10, matured=True) == []
+    assert written_after(5, 9, matured=True) == [(at(0), 1)]
+    assert written_after(6, 1, matured=True, end_of_input=True) == [(at(0), 1), (at(5), 1)]
+
+
+def test_bounded_waiting_emits_each_window_once_and_sets_latecomers_aside(spark, topic, database):
     outputs = Outputs(valid_table=f"{database}.valid", rejected_table=f"{database}.audit")
-    settings_before = spark.conf.getAll
+    stream = topic.stream(allowed_delay=timedelta(minutes=10))
 
-    def emitted(*messages: dict) -> list[tuple]:
+    def emitted(*messages: dict, **options) -> list[tuple]:
         topic.deliver(*messages)
-        stream = topic.stream(allowed_delay=timedelta(minutes=10), state_partitions=2)
-        launch(spark, outputs, stream=stream, run_date=TODAY)
-        rows = records(spark.table(outputs.valid_table))
+        launch(spark, outputs, stream=stream, run_date=TODAY, **options)
+        rows = records(spark.table(f"{outputs.valid_table}_revisions"))
         return sorted((row["window_start"], row["version"]) for row in rows)
 
+    def ids_in(table: str) -> list[int]:
+        return sorted(row.message_id for row in spark.table(table).collect())
+
     too_low = message(2, at(2), trade("A", 0, updated_at=at(2)))
     first, almost_due = message(1, at(1), trade("A", 1)), message(3, at(14), trade("A", 3))
     assert emitted(first, too_low, almost_due) == []
     waited_for = message(4, at(3), trade("A", 2))
     assert emitted(waited_for, too_low, message(5, at(15), trade("A", 4))) == [(at(0), 2)]
     dropped = message(6, at(4), trade("A", 7))
-    assert emitted(dropped, message(7, at(25), trade("A", 8))) == [(at(0), 2), (at(10), 3)]
-    assert [row["message_id"] for row in records(spark.table(outputs.rejected_table))] == [2]
-    assert spark.conf.getAll == settings_before
-
-
-def test_running_job_moves_exposure_before_it_rewrites_the_book(spark, topic, database):
-    book_table = f"{database}.book"
-    ReplaceTable(spark, book_table, BOOK).replace(frame(spark, [trade("A", 3), trade("B")]))
-    stream = topic.stream(trigger_every=timedelta(milliseconds=100))
-    book = LiveBook(stream, book_table, rewrite_every=3)
-    audit, exposure = AuditTrail(stream, book), LiveExposure(stream, book)
-    query = stream.start(audit, book, exposure)
-
-    def exposure_after(*messages: dict) -> dict:
-        topic.deliver(*messages)
-        query.processAllAvailable()
-        return {row.portfolio: (row.trades, row.notional) for row in exposure.read().collect()}
-
-    corrected, moved = trade("A", 3, price=40.0), trade("B", 2, portfolio=None)
-    try:
-        assert exposure_after(message(1, at(0), corrected)) == {"NORTH": (2, 300.0)}
-        split = {"NORTH": (1, 200.0), None: (1, 100.0)}
-        assert exposure_after(message(2, at(10), moved)) == split
-        stale = (message(3, at(20), trade("A", 2)), message(4, at(20), trade("B", 1)))
-        assert exposure_after(*stale) == split
-        assert_same_rows(spark.table(book_table), [corrected, trade("B")])
-        assert exposure_after(*stale) == split
-        assert_same_rows(spark.table(book_table), [corrected, moved])
-    finally:
-        query.stop()
-    rejected = {row["message_id"]: row["current_version"] for row in records(audit.read())}
-    assert rejected == {3: 3, 4: 2}
+    assert emitted(dropped, first, message(7, at(25), trade("A", 8))) == [(at(0), 2), (at(10), 3)]
+    everything = [(at(0), 2), (at(10), 3), (at(15), 4), (at(25), 8)]
+    assert emitted(end_of_input=True) == everything
+    assert emitted(message(8, at(26), trade("A", 9)), end_of_input=True) == everything
+    assert ids_in(outputs.rejected_table) == [2]
+    assert ids_in(stream.table_name("dropped")) == [6, 8]
+    with pytest.raises(ValueError, match="allowed delay"):
+        launch(spark, outputs, stream=topic.stream(), run_date=TODAY)
 
 
 def test_tables_cannot_be_continued_under_another_checkpoint(topic):
