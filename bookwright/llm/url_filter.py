@@ -103,11 +103,12 @@ def _posterior(members: DataFrame, strength: float) -> DataFrame:
 
 
 def _lower_bound(z: float) -> Column:
-    """A lower quantile of Beta(alpha, beta), by Wilson's score form, which stays within 0 to 1."""
-    size = F.col("alpha") + F.col("beta") + 1
-    mean = F.col("alpha") / (size - 1)
-    spread = z * F.sqrt(mean * (1 - mean) / size + z * z / (4 * size * size))
-    return F.greatest((mean + z * z / (2 * size) - spread) / (1 + z * z / size), F.lit(0.0))
+    """A lower quantile of Beta(alpha, beta), from its first three moments (Cornish and Fisher)."""
+    size = F.col("alpha") + F.col("beta")
+    mean = F.col("alpha") / size
+    deviation = F.sqrt(mean * (1 - mean) / (size + 1))
+    lean = (z * z - 1) * (1 - 2 * mean) / (3 * (size + 2))
+    return F.least(F.greatest(mean - z * deviation + lean, F.lit(0.0)), mean)
 
 
 def host_reputation(

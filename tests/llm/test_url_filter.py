@@ -1,5 +1,6 @@
 """Rules and reputations on made-up addresses."""
 
+import numpy as np
 import pytest
 
 from bookwright.llm.queries import URL_RULES, host_reputation_filter
@@ -61,7 +62,7 @@ def test_reputation_is_inherited_and_needs_evidence(spark):
     urls = [f"http://{host}/" for host in expected]
     judged = records(judge_urls(pages(spark, urls), outcomes(spark, tallies), rules))
     assert {row["host"]: row["verdict"] for row in judged} == expected
-    assert all(0 <= row["bad_rate_low"] < row["bad_rate"] < 1 for row in judged)
+    assert all(0 <= row["bad_rate_low"] <= row["bad_rate"] < 1 for row in judged)
 
 
 def test_posterior_matches_a_calculation_by_hand(spark):
@@ -70,8 +71,10 @@ def test_posterior_matches_a_calculation_by_hand(spark):
     rated = host_reputation(outcomes(spark, {"a.x.test": (7, 3), "b.x.test": (3, 7)}))
     strength, others = 70 / 17, (15 - 7) / (30 - 10)
     rate = (strength * others + 7) / (strength + 10)
-    found = {row["host"]: row["bad_rate"] for row in records(rated)}
-    assert found == pytest.approx({"a.x.test": rate, "b.x.test": 1 - rate})
+    worse, better = records(rated.orderBy("host"))
+    assert (worse["bad_rate"], better["bad_rate"]) == pytest.approx((rate, 1 - rate))
+    draws = np.random.default_rng(0).beta(*np.array([rate, 1 - rate]) * (strength + 10), 100_000)
+    assert worse["bad_rate_low"] == pytest.approx(np.quantile(draws, 0.05), abs=0.01)
 
 
 @pytest.mark.parametrize("count", [0, 60])
