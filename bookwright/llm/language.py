@@ -31,6 +31,9 @@ _COMPRESSION = {
 # In one frame, a long text would soon be coded by its own earlier words and not by the dictionary.
 _FRAME_BYTES = 2048
 
+# The scan keeps this many times the sample, since some documents will turn out to have no letters.
+_OVERDRAW = 4
+
 _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 
 
@@ -54,23 +57,26 @@ def fit_dictionaries(
 
     Rows without a language or without a letter teach nothing, and equal excerpts are used once.
     """
-    text = F.col("text")
+    known = labelled.where(F.col("lang").isNotNull())
+    counts = dict(known.groupBy("lang").count().take(max_languages + 1))
+    if len(counts) > max_languages:
+        raise ValueError(f"The column lang has more than {max_languages} values.")
+    if not counts:
+        return {}
+
+    text, draw = F.col("text"), F.xxhash64("doc_id")
+    count = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("lang")]
+    is_drawn = F.pmod(draw, count) < _OVERDRAW * sample_documents
     middle = F.greatest(F.lit(1), ((F.length(text) - excerpt_chars) / 2).cast("int"))
-    usable = labelled.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}")).select(
-        "lang",
-        F.xxhash64("doc_id").alias("draw"),
-        text.substr(middle, F.lit(excerpt_chars)).alias("excerpt"),
+    drawn = known.where(is_drawn & text.rlike(r"\p{L}")).select(
+        "lang", draw.alias("draw"), text.substr(middle, F.lit(excerpt_chars)).alias("excerpt")
     )
-    # Spark applies this limit in every task before the shuffle, so a large language costs no more.
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
-    drawn = usable.withColumn("place", place).where(F.col("place") <= sample_documents)
-    sample = drawn.select("lang", "place", _letters(F.col("excerpt")))
+    ranked = drawn.distinct().select("lang", place.alias("place"), _letters(F.col("excerpt")))
 
     excerpts = defaultdict(list)
-    for lang, _, excerpt in sorted(sample.take(max_languages * sample_documents + 1)):
+    for lang, _, excerpt in sorted(ranked.where(F.col("place") <= sample_documents).collect()):
         excerpts[lang].append(bytes(excerpt))
-    if len(excerpts) > max_languages:
-        raise ValueError(f"The column lang has more than {max_languages} values.")
     return {
         lang: b" ".join(dict.fromkeys(some))[:dictionary_bytes] for lang, some in excerpts.items()
     }
