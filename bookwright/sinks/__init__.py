@@ -1,5 +1,5 @@
 """Writers for folders, catalog tables and topics.
 
-None of them overwrites or deletes anything. New data goes into a new folder, and becomes visible
+None of them overwrites or deletes a file. New data goes into a new folder, and becomes visible
 in one step once it is complete; see :mod:`bookwright.sinks.editions`.
 """
