@@ -19,12 +19,11 @@ from bookwright.plans.gate import gate_files
 from bookwright.plans.launch import launch
 from bookwright.plans.scheduled import run_scheduled
 from bookwright.queries.index import all_queries
-from bookwright.schema import AUDIT
 from bookwright.session import build_session
 from bookwright.sinks.editions import Editions
 from bookwright.sinks.outputs import Outputs
 from bookwright.sinks.replaceable import open_book
-from bookwright.sinks.tables import open_table
+from bookwright.sinks.tables import find_table
 from bookwright.sinks.topics import FolderTopic, KafkaTopic, rejection_messages, trade_messages
 from bookwright.sources.lines import read_lines
 from bookwright.sources.messages import subscribe_folder, subscribe_kafka
@@ -269,9 +268,7 @@ def _publish_events(spark: SparkSession, args: Namespace) -> None:
 @_command("publish-rejections", "audit-table topic", "kafka run-id")
 def _publish_rejections(spark: SparkSession, args: Namespace) -> None:
     """Send audit records to a topic, keyed by trade."""
-    if not spark.catalog.tableExists(args.audit_table):
-        open_table(spark, args.audit_table, AUDIT, create=False)
-    _publish(rejection_messages(spark.table(args.audit_table)), args)
+    _publish(rejection_messages(find_table(spark, args.audit_table).read()), args)
 
 
 @_command("current", "folder")

@@ -4,23 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from bookwright.functions.times import midnight, resolve_run_date, utc_date
 from bookwright.schema import LONG
-from bookwright.sinks.tables import BY_RUN, AppendTable
+from bookwright.sinks.tables import BY_RUN, AppendTable, find_table
 
 _DAY_PREFIX = "closed-"
 
 
-def _open_audit(spark: SparkSession, name: str) -> AppendTable:
-    """The table with all the columns that it has, be it that of batch runs or of a stream."""
-    if not spark.catalog.tableExists(name):
-        raise ValueError(f"There is no table {name} in the catalog")
-    *columns, partition = spark.table(name).schema
-    return AppendTable(spark, name, StructType(columns), partition)
-
-
 def compact_closed_days(
     spark: SparkSession, audit_table: str, cutoff: date | None = None
 ) -> DataFrame:
@@ -31,7 +22,9 @@ def compact_closed_days(
     run. Readers see every row once throughout, a retried append still adds nothing, and a closed
     day is written again only if rows were appended to it since.
     """
-    table = _open_audit(spark, audit_table)
+    table = find_table(spark, audit_table)
+    if not isinstance(table, AppendTable):
+        raise ValueError(f"{audit_table} has no partitions, so it cannot hold days apart.")
     run, day = F.col(table.partition.name), utc_date("rejected_at")
     if table.partition.dataType == BY_RUN.dataType:
         target, is_gathered = F.concat(F.lit(_DAY_PREFIX), day), run.startswith(_DAY_PREFIX)

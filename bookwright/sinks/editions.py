@@ -26,6 +26,11 @@ _log = logging.getLogger(__name__)
 MARKER = "_PUBLISHED"
 
 EDITION_NAME = re.compile(r"edition-\d{8}-\w+")
+_EDITION = f"edition-{'[0-9]' * 8}-*"
+_PART_EDITION = f"*=*/{_EDITION}"
+
+# Where several parts are written together, before each is moved to its place.
+_DRAFTS = "_drafts"
 
 # An edition of a whole folder notes the editions of parts that it replaces, and the parts of
 # earlier such editions that remain in use. Both are lists of paths relative to the folder.
@@ -104,7 +109,7 @@ class Editions:
         return [marker.removesuffix(f"/{MARKER}") for marker in markers]
 
     def _current_parts(self) -> dict[str, str]:
-        own = {_part_value(path): path for path in self._published("*=*/edition-*")}
+        own = {_part_value(path): path for path in self._published(_PART_EDITION)}
         whole = self.latest()
         if whole is None:
             return own
@@ -126,13 +131,14 @@ class Editions:
         whole, parts = self.latest(), list(self.latest_parts().values())
         if whole and _KEEPS not in whole.notes:
             return [whole.path, *parts]
-        if not parts and (self._names() or self._folder.matching("*=*/edition-*")):
+        unfinished = (_EDITION, _PART_EDITION, f"{_DRAFTS}/*")
+        if not parts and any(map(self._folder.matching, unfinished)):
             raise FileNotFoundError(f"No write to {self._folder.path} has been completed")
         return parts or [self._folder.path]
 
     def superseded(self) -> list[str]:
         """The complete editions that no reader and no job needs any more."""
-        published = [*self._published("edition-*"), *self._published("*=*/edition-*")]
+        published = [*self._published(_EDITION), *self._published(_PART_EDITION)]
         parts, whole = self._current_parts().values(), self.latest()
         needed = {*parts, *[path.partition("/")[0] for path in parts], whole and whole.name}
         return [self._absolute(path) for path in published if path not in needed]
@@ -161,13 +167,13 @@ class Editions:
 
     def publish_whole(self, write: Callable[[str], None]) -> Edition:
         """Like :meth:`publish`, for an edition that also takes the place of all parts."""
-        return self.publish(write, {_REPLACES: self._published("*=*/edition-*")})
+        return self.publish(write, {_REPLACES: self._published(_PART_EDITION)})
 
     def publish_parts(
         self, writer: DataFrameWriter, column: str, values: Collection[str]
     ) -> dict[str, str]:
         """Publish a part for each of ``values``, even one without rows; return the folders."""
-        draft = self._next()
+        draft = self._folder / _DRAFTS / uuid.uuid4().hex
         writer.partitionBy(column).save(draft.path)
         written = {_part_value(name): draft / name for name in draft.matching("*=*")}
 

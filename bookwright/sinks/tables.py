@@ -205,3 +205,18 @@ def open_table(
     if is_plain(describe(spark, name)):
         return PlainTable(spark, name, schema)
     return AppendTable(spark, name, schema, create=create)
+
+
+def find_table(spark: SparkSession, name: str) -> AppendTable | PlainTable:
+    """An existing table of runs or of micro-batches, with whatever columns it has."""
+    if facts := describe(spark, name):
+        schema = spark.table(name).schema
+        if is_plain(facts):
+            return PlainTable(spark, name, schema)
+        return AppendTable(spark, name, schema[:-1], schema[-1])
+    folders = list(Editions(spark, home_of(spark, name)).latest_parts().values())
+    if not folders:
+        raise ValueError(f"There is no table {name}")
+    partition = BY_BATCH if f"/{BY_BATCH.name}=" in folders[0] else BY_RUN
+    files = spark.read.parquet(*folders, recursiveFileLookup=True)
+    return AppendTable(spark, name, files.schema, partition)

@@ -83,9 +83,13 @@ class Stream:
         return Inbox(self.spark, self.table_name("inbox"), bodies)
 
     def _waiting_room(self, inbox: Inbox) -> WaitingRoom | None:
-        if self.allowed_delay is None:
+        name, waits = self.table_name("waiting"), self.allowed_delay is not None
+        has_waited = Location(self.spark, home_of(self.spark, name)).exists()
+        if waits != has_waited and (has_waited or inbox.last()):
+            raise ValueError(f"{self.name} cannot gain or lose its allowed delay.")
+        if not waits:
             return None
-        waiting = Inbox(self.spark, self.table_name("waiting"), Bodies.KEPT)
+        waiting = Inbox(self.spark, name, Bodies.KEPT)
         return WaitingRoom(waiting, inbox, self.table("dropped", MESSAGE), self.allowed_delay)
 
     def _process(
@@ -106,13 +110,12 @@ class Stream:
     def start(self, *steps: Step) -> StreamingQuery:
         """Start or resume the job. Each batch is landed and then given to ``steps`` in order."""
         inbox = self._inbox(steps)
-        has_waited = Location(self.spark, home_of(self.spark, self.table_name("waiting"))).exists()
-        if has_waited != (self.allowed_delay is not None) and (has_waited or inbox.last()):
-            raise ValueError(f"{self.name} cannot gain or lose its allowed delay.")
         room = self._waiting_room(inbox)
         is_new = not Location(self.spark, self.checkpoint).exists()
         if is_new and (room.waiting if room else inbox).last():
             raise ValueError(f"The tables of {self.name} were written under another checkpoint.")
+        if room and (flushed := room.last_flush()):
+            self._process(inbox, steps, *flushed)
 
         def process(deliveries: DataFrame, batch_id: int) -> None:
             with cached(deliveries):

@@ -60,10 +60,18 @@ class WaitingRoom:
         is_due = F.col("arrived_at") < self._watermark(progress)
         return self._held_since(open_from, progress).where(is_due), 2 * batch_id
 
+    def _flush_after(self, last: Progress) -> tuple[DataFrame, int]:
+        release_id = 2 * last.batch_id + 1
+        return self._held_since(self._closed_before(last, release_id), last), release_id
+
     def flush(self) -> tuple[DataFrame, int] | None:
         """Like :meth:`admit` for the end of the input, which closes all windows."""
         last = self.waiting.last()
-        if last is None:
+        return self._flush_after(last) if last else None
+
+    def last_flush(self) -> tuple[DataFrame, int] | None:
+        """The last release if it was a flush, which Spark would not replay after a failure."""
+        last = self.released.last()
+        if last is None or last.batch_id % 2 == 0:
             return None
-        release_id = 2 * last.batch_id + 1
-        return self._held_since(self._closed_before(last, release_id), last), release_id
+        return self._flush_after(next(self.waiting.before(last.batch_id // 2 + 1)))

@@ -71,10 +71,11 @@ def test_readers_see_every_row_once_after_a_stop_halfway(spark, audit, monkeypat
     assert partitions(audit) == COMPACTED | {"meanwhile": 1}
 
 
-def test_table_of_a_stream_is_compacted_under_negative_batch_ids(spark, database):
+def test_table_of_a_stream_is_found_and_compacted_under_negative_batch_ids(spark, database):
     table = AppendTable(spark, f"{database}.live_audit", AUDIT, BY_BATCH)
     for batch_id in range(2):
         table.append(rejections(spark, 1, batch_id), batch_id)
+    spark.sql(f"DROP TABLE {table.name}")
     compact_closed_days(spark, table.name, TODAY)
     table.append(rejections(spark, 1), 1)
     assert partitions(table) == {-20260501: 3, 0: 1}

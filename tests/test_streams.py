@@ -8,10 +8,12 @@ import pytest
 from bookwright import Outputs, launch
 from bookwright.sinks.folders import OutputFolder
 from bookwright.sources.lines import read_lines
+from bookwright.streaming.landing import TypedEvents
 from bookwright.streaming.monitors import SurgeAlerts, Throughput
 from bookwright.streaming.windowed import WINDOW_AUDIT, WINDOW_VALID
 from tests.builders import TODAY, YESTERDAY, at, frame, message, trade, write_lines
 from tests.compare import assert_same_rows, records
+from tests.topic import Crash
 
 
 def test_stream_is_preferred_and_keeps_its_launch_snapshot_and_date(spark, topic, tmp_path):
@@ -120,6 +122,17 @@ def test_bounded_waiting_emits_each_window_once_and_sets_latecomers_aside(spark,
         launch(spark, outputs, stream=topic.stream(), run_date=TODAY)
 
 
+def test_flush_that_failed_is_finished_when_the_job_resumes(topic):
+    stream = topic.stream(allowed_delay=timedelta(minutes=10))
+    events = TypedEvents(stream)
+    topic.deliver(message(1, at(0), trade()))
+    with pytest.raises(RuntimeError, match="crash made up"):
+        stream.run(Crash(), events, end_of_input=True)
+    topic.deliver(message(2, at(60), trade()))
+    stream.run(events)
+    assert [row.message_id for row in events.table.read().collect()] == [1]
+
+
 def test_tables_cannot_be_continued_under_another_checkpoint(topic):
     topic.deliver(message(1, at(0), trade()))
     stream = topic.stream()
