@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookwright.llm.text import TERM, text_or_empty
+from bookwright.llm.text import TERM, limit_batches, text_or_empty
 from bookwright.session import materialize
 
 # Maps every byte to its lower case if that belongs to a term, and else to a space.
@@ -162,6 +162,7 @@ def find_overlaps(
     """
     if threshold is not None and not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
+    limit_batches(docs.sparkSession)
     origins = materialize(_origins(items, window_words), "benchmark-probes")
     probes = materialize(_probes(origins, threshold or 1.0, shingle_words), "benchmark-sets")
 

@@ -13,7 +13,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookwright.llm.text import text_or_empty
+from bookwright.llm.text import limit_batches, text_or_empty
 
 UNDETERMINED = "und"
 
@@ -113,6 +113,7 @@ def identify_language(
     if there is no dictionary. A tie goes to the first language by name and scores 0. Each row is
     judged alone, repeated or not, and the new columns replace any of the same name.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
 
     @F.arrow_udf("lang_pred string, score double")

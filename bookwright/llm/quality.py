@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from bookwright.llm.text import text_or_empty
+from bookwright.llm.text import limit_batches, text_or_empty
 
 _SYMBOLS = b"#*$%&|<>"
 _WINDOW_WORDS = 3
@@ -150,6 +150,7 @@ def apply_cascade(
     A null text is judged as the empty one, which has no words. Each row is judged alone, repeated
     or not; an empty table stays empty; and the new columns replace any of the same name.
     """
+    limit_batches(docs.sparkSession)
     verdict_type = pa.struct(dict.fromkeys(measures, pa.int64()) | {"failed_rule": pa.string()})
 
     def judge(text: Text) -> tuple:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookwright.llm.tables import shuffle_partitions
-from bookwright.llm.text import text_or_empty
+from bookwright.llm.text import limit_batches, text_or_empty
 from bookwright.operators.components import connected_components
 from bookwright.operators.skew import salted_join
 from bookwright.session import materialize
@@ -155,6 +155,7 @@ def near_duplicate_groups(
     """
     if not 0 <= max_distance <= _MAX_DISTANCE:
         raise ValueError(f"Ball hashing suits distances from 0 to {_MAX_DISTANCE}.")
+    limit_batches(docs.sparkSession)
     simhash = fingerprint(text_or_empty(), shingle_words).alias("fingerprint")
     hashed = materialize(docs.select("doc_id", simhash), "fingerprints")
     firsts = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))

@@ -1,6 +1,6 @@
-"""What counts as a word, and the columns that every operator reads."""
+"""What counts as a word, and how texts reach the operators."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space. Python's ``bytes.split()`` cuts the same way.
@@ -9,6 +9,18 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A term is a run of a-z, digits and non-ASCII characters, after A-Z have been lower-cased.
 TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers a few megabytes at a time, unless the session says otherwise.
+
+    A worker needs several times its batch, and does not give that memory back.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
 
 def text_or_empty() -> Column:
     """The column ``text``, with null read as the empty text."""

@@ -1,8 +1,8 @@
 """Turning texts into token ids with a given ``tokenizers`` vocabulary."""
 
 import os
-from collections.abc import Iterator
-from itertools import batched, islice, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,11 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from bookwright.llm.text import id_and_text
+from bookwright.llm.text import BATCH_BYTES, id_and_text, limit_batches
 
-# These bound a worker's memory: about 150 MB of remembered words, and the text in hand.
-_REMEMBERED_WORDS = 1_000_000
-_SLICE_BYTES = 8 << 20
+# A worker remembers about 45 MB of words with their ids.
+_REMEMBERED_WORDS = 1_500_000
+_WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
 # The tokenizer spends more on starting a text than on a word, so words go to it in rows like this.
 _WORDS_PER_ROW = 128
@@ -45,7 +45,7 @@ class _Encoder:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, self.id_type)
 
-    def _each_of(self, words: list[str]) -> Iterator[bytes]:
+    def _each_of(self, words: Iterable[str]) -> Iterator[bytes]:
         for row in batched(words, _WORDS_PER_ROW):
             ids = self._ids(_SEPARATOR.join(row))
             cuts = np.flatnonzero(ids == self._separator_id).tolist()
@@ -59,18 +59,24 @@ class _Encoder:
         """The ids of each text."""
         return pa.array([self._ids(text.as_py()).tobytes() for text in texts], pa.binary())
 
-    def by_word(self, texts: pa.Array, remembered: dict[str, bytes]) -> pa.Array:
-        """The ids of each text's words. Only those not yet ``remembered`` reach the tokenizer."""
+    def _of_distinct(self, words: pa.Array, remembered: list[pa.RecordBatch]) -> pa.Array:
+        """The ids of each word. Only those not yet ``remembered`` reach the tokenizer."""
+        known = pa.Table.from_batches(remembered, _WORD_IDS)
+        places = pc.index_in(known["word"], words)
+        seen = places.drop_null().to_numpy()
+        unseen = np.delete(np.arange(len(words)), seen)
+        new_words = words.take(unseen)
+        new_ids = pa.array(self._each_of(new_words.to_numpy(zero_copy_only=False)), pa.binary())
+        if len(unseen) and len(known) < _REMEMBERED_WORDS:
+            remembered.append(pa.record_batch([new_words, new_ids], _WORD_IDS))
+        found = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, new_ids])
+        return found.take(np.argsort(np.concatenate([seen, unseen])))
+
+    def by_word(self, texts: pa.Array, remembered: list[pa.RecordBatch]) -> pa.Array:
+        """The ids of each text, put together from those of its words."""
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(remembered.get, distinct))
-        unseen = [index for index, ids in enumerate(packed) if ids is None]
-        for index, ids in zip(unseen, self._each_of([distinct[index] for index in unseen])):
-            packed[index] = ids
-        for index in islice(unseen, _REMEMBERED_WORDS - len(remembered)):
-            remembered[distinct[index]] = packed[index]
-        in_order = pa.array(packed, pa.binary()).take(words.indices)
+        in_order = self._of_distinct(words.dictionary, remembered).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"")
 
 
@@ -87,7 +93,7 @@ def tokenize(
     id_type = _Encoder(definition).id_type
     end = np.array([end_id], id_type).tobytes()
     # A worker keeps its copy of this from task to task, and with it the words that it has met.
-    shared = docs.sparkSession.sparkContext.broadcast((definition, {}))
+    shared = docs.sparkSession.sparkContext.broadcast((definition, []))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task on each core.
@@ -95,10 +101,11 @@ def tokenize(
         vocabulary, remembered = shared.value
         encoder = _Encoder(vocabulary)
         for batch in batches:
-            for piece in slices(batch, "text", _SLICE_BYTES):
+            for piece in slices(batch, "text", BATCH_BYTES):
                 texts = piece["text"]
                 ids = encoder.by_word(texts, remembered) if by_word else encoder.whole(texts)
                 closed = pc.binary_join_element_wise(ids, end, b"")
                 yield pa.record_batch({"doc_id": piece["doc_id"], "ids": closed})
 
+    limit_batches(docs.sparkSession)
     return id_and_text(docs).mapInArrow(encode, "doc_id bigint, ids binary"), id_type

@@ -15,8 +15,9 @@ from tokenizers import Tokenizer
 from bookwright.llm.huffman import CanonicalCode, code_lengths
 from bookwright.llm.queries import huffman_token_files
 from bookwright.llm.token_files import read_token_files, write_token_files
+from bookwright.llm.tokenizing import tokenize
 from tests.compare import assert_same_rows, records
-from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, numbered
+from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, numbered, prose
 
 
 def kraft_sum(lengths) -> Fraction:
@@ -89,3 +90,12 @@ def test_query_agrees_with_tokenizing_whole_texts(spark, sample_dir, sample, tok
         )
         start += len(ids)
     assert_same_rows(huffman_token_files(spark, sample_dir), expected)
+
+
+def test_remembered_words_give_the_same_ids(spark, tokenizer_file):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    texts = [*ODD_TEXTS, *[prose(seed, 300, vocabulary=900) for seed in range(12)], *ODD_TEXTS]
+    docs = documents(session, numbered(texts)).coalesce(1)
+    by_word, whole = (tokenize(docs, tokenizer_file, 1, each)[0] for each in (True, False))
+    assert_same_rows(by_word, records(whole))
