@@ -7,9 +7,11 @@ how work is spread: whatever it finds or misses, results are the same.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from bookwright.session import constant_table
+
 # Session settings that override the number of rows from which a group is split, and the most
 # 8-byte key hashes that are broadcast.
 HOT_GROUP_ROWS = "spark.bookwright.hotGroupRows"
@@ -89,11 +91,12 @@ def salted_join(
     if sample is None:
         return rows.join(lookup, list(keys), how)
     sizes = sample.rows.groupBy("group").count().where(F.col("count") >= sample.hot_from)
-    hot = sizes.select("group", F.ceil(F.col("count") / sample.per_slice).alias("salts")).toArrow()
-    if hot.num_rows == 0:
+    hot = sizes.select("group", F.ceil(F.col("count") / sample.per_slice).alias("salts")).collect()
+    if not hot:
         return rows.join(lookup, list(keys), how)
 
-    hot_groups = F.broadcast(rows.sparkSession.createDataFrame(hot))
+    listed = constant_table(rows.sparkSession, map(Row.asDict, hot), "group bigint, salts bigint")
+    hot_groups = F.broadcast(listed)
     salts = F.coalesce("salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

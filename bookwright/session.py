@@ -1,9 +1,10 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
 import itertools
+import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,6 +110,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
 
+def constant_table(spark: SparkSession, rows: Iterable[Mapping], columns: str) -> DataFrame:
+    """A small table as one SQL literal. ``columns`` is a list like ``a int, b string``."""
+    records = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{columns}>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(records))
+
+
 def spread(scan: DataFrame, *by: str, like: DataFrame | None = None) -> DataFrame:
     """Deal a plain scan out over all cores if its files would leave half of them idle.
 
