@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookwright.llm.tables import sum_of_earlier
+from bookwright.llm.offsets import sum_of_earlier
 from bookwright.llm.text import id_and_text
 from bookwright.session import materialize
 

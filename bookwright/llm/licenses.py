@@ -19,9 +19,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bookwright.llm.tables import constant_table
 from bookwright.llm.text import TERM, text_or_empty
-from bookwright.session import materialize
+from bookwright.session import constant_table, materialize
 
 
 class Template(NamedTuple):

@@ -17,15 +17,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookwright.llm.tables import (
-    chunk_count,
-    constant_table,
-    interval_of,
-    with_offset,
-    with_shuffled_offset,
-)
+from bookwright.llm.offsets import chunk_count, interval_of, with_offset, with_shuffled_offset
 from bookwright.llm.text import WORD, text_or_empty
-from bookwright.session import materialize
+from bookwright.session import constant_table, materialize
 
 # The weights of sources, or a function that gives them for the sorted list of all sources.
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Mapping[str | None, float]]

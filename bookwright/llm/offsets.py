@@ -1,7 +1,6 @@
-"""Small building blocks: constant tables, and positions in groups of any size."""
+"""The positions of rows in groups of any size, in a given or a shuffled order."""
 
-import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +10,6 @@ from pyspark.sql import functions as F
 _CHUNKS_PER_PARTITION = 4
 
 
-def constant_table(spark: SparkSession, rows: Iterable[Mapping], columns: str) -> DataFrame:
-    """A table of settings as one SQL literal. ``columns`` is a list like ``a int, b string``."""
-    records = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{columns}>>")
-    return spark.range(0, 1, 1, 1).select(F.inline(records))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,9 +11,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookwright.llm.tables import constant_table, interval_of, sum_of_earlier, with_shuffled_offset
+from bookwright.llm.offsets import interval_of, sum_of_earlier, with_shuffled_offset
 from bookwright.operators.skew import salted_join
-from bookwright.session import materialize, scratch_tables
+from bookwright.session import constant_table, materialize, scratch_tables
 
 
 def links_by_key(docs: DataFrame, key: str) -> DataFrame:

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookwright.llm.tables import shuffle_partitions
+from bookwright.llm.offsets import shuffle_partitions
 from bookwright.llm.text import limit_batches, text_or_empty
 from bookwright.operators.components import connected_components
 from bookwright.operators.skew import salted_join

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from bookwright.files import Location
 from bookwright.llm.huffman import CanonicalCode, code_lengths
-from bookwright.llm.tables import shuffle_partitions
+from bookwright.llm.offsets import shuffle_partitions
 from bookwright.llm.tokenizing import slices, tokenize
 from bookwright.session import scratch_tables
 
