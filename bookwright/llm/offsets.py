@@ -78,4 +78,5 @@ def interval_of(point: Column, widths: Sequence[int]) -> Column:
     def search(points: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(ends, points.to_numpy(), side="right"), pa.int32())
 
-    return search(point)
+    # A join on a nullable result would test it for null first, in a second Python worker.
+    return F.coalesce(search(point), F.lit(0))

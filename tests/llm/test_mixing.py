@@ -4,8 +4,10 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from bookwright.llm.mixing import capped_targets, golden_step, mix_sources
+from bookwright.llm.offsets import interval_of
 from bookwright.llm.queries import golden_ratio_mixture
 from tests.compare import assert_same_rows, records
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, numbered, prose, words_of
@@ -39,6 +41,13 @@ def test_step_visits_every_place(slots):
     assert math.gcd(golden_step(slots), slots) == 1
 
 
+def test_joining_on_an_interval_evaluates_it_once(spark):
+    points = spark.range(4).withColumn("number", interval_of(F.col("id"), [1, 0, 3]))
+    joined = points.join(spark.range(3).toDF("number"), "number")
+    assert joined._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(row.number for row in joined.collect()) == [0, 2, 2, 2]
+
+
 def test_sources_give_their_targets_in_full_blocks(schedule):
     words, filled = Counter(), Counter()
     for piece in schedule:
