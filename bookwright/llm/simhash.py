@@ -38,7 +38,7 @@ _SHINGLES_AT_ONCE = 1 << 15
 _MAX_DISTANCE = 6
 
 # What one task sorts: so many variants, from enough cells for the tasks to be even.
-_VARIANTS_PER_TASK = 2_000_000
+_VARIANTS_PER_TASK = 500_000
 _CELLS_PER_TASK = 8
 
 

@@ -106,6 +106,7 @@ def tokenize(
                 ids = encoder.by_word(texts, remembered) if by_word else encoder.whole(texts)
                 closed = pc.binary_join_element_wise(ids, end, b"")
                 yield pa.record_batch({"doc_id": piece["doc_id"], "ids": closed})
+        pa.default_memory_pool().release_unused()
 
     limit_batches(docs.sparkSession)
     return id_and_text(docs).mapInArrow(encode, "doc_id bigint, ids binary"), id_type
