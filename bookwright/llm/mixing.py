@@ -6,32 +6,37 @@ blocks of equally many words. The mixture has one slot for each block. Slot i ge
 the point falls into one source's share of the cumulative weights. The points hit every place once,
 so the totals are exact, and they spread so evenly that every stretch of slots has nearly the target
 proportions. A source's n-th slot is filled with the n-th of its shuffled blocks.
+
+Sources are rows of a table like any other, so there can be a handful or one for every web domain.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookwright.llm.offsets import chunk_count, interval_of, with_offset, with_shuffled_offset
+from bookwright.llm.offsets import (
+    chunk_count,
+    shuffle_partitions,
+    with_offset,
+    with_shuffled_offset,
+)
 from bookwright.llm.text import WORD, text_or_empty
-from bookwright.session import constant_table, materialize
-
-# The weights of sources, or a function that gives them for the sorted list of all sources.
-Weights = Mapping[str | None, float] | Callable[[list[str | None]], Mapping[str | None, float]]
+from bookwright.operators.skew import salted_join
+from bookwright.operators.sliced_window import SlicedWindow, sum_before
+from bookwright.session import constant_table, materialize, scratch_tables
 
-# A mixture is planned with one row for each source, which every task gets.
-MAX_SOURCES = 200_000
+# The weights of sources, or a function that adds the column ``weight`` to the table of all sources.
+# That has ``source``, ``source_size`` and ``number``: the place by code points, with null last.
+Weights = Mapping[str | None, float] | Callable[[DataFrame], DataFrame]
 
 _GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 _STEPS_TRIED = 100
-_PLAN = (
-    "source string, number int, source_size bigint, target double, words bigint, first_block bigint"
-)
+
+# A source's blocks are listed in runs of this many, so that a large one is dealt to all tasks.
+_BLOCKS_PER_RUN = 64
 
 
 @dataclass(frozen=True)
@@ -62,16 +67,24 @@ class Mixture:
         return once.select(F.inline(F.array_repeat("row", F.col("times"))))
 
 
-def capped_targets(weights: Sequence[float], caps: Sequence[float], total: float) -> list[float]:
-    """``total`` shared by weight, where what exceeds a cap is shared again among the others."""
-    targets = [0.0] * len(weights)
-    left, weight_left = Fraction(total), sum(map(Fraction, weights))
-    weighted = [index for index, weight in enumerate(weights) if weight > 0]
-    for index in sorted(weighted, key=lambda each: Fraction(caps[each]) / Fraction(weights[each])):
-        target = min(Fraction(caps[index]), left * Fraction(weights[index]) / weight_left)
-        targets[index] = float(target)
-        left, weight_left = left - target, weight_left - Fraction(weights[index])
-    return targets
+def capped_targets(sources: DataFrame, total: float) -> DataFrame:
+    """Add each source's ``target``: its share of ``total`` by ``weight``, but at most its ``cap``.
+
+    The excess is shared again among the others, in one aggregation per pass, until none is above.
+    """
+    weight, cap = F.col("weight"), F.col("cap")
+    # Unlike doubles, decimals add up to the same sum in any order.
+    exact_weight = weight.cast("decimal(38, 18)")
+    left, weight_left = 0.0, 1.0
+    while True:
+        offered = left * weight / weight_left
+        full, open_weight = sources.agg(
+            F.sum(F.when(cap <= offered, cap)), F.sum(F.when(cap > offered, exact_weight))
+        ).first()
+        rest = float(total - (full or 0))
+        if not open_weight or rest / float(open_weight) <= left / weight_left:
+            return sources.withColumn("target", F.least(offered, cap.cast("double")))
+        left, weight_left = rest, float(open_weight)
 
 
 def golden_step(slots: int) -> int:
@@ -96,28 +109,72 @@ def _quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _source_sizes(sized: DataFrame) -> dict[str | None, int]:
-    """The words of each source, in order of code points and with the null source last."""
-    sizes = sized.groupBy("source").sum("size").take(MAX_SOURCES + 1)
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"Group the documents into at most {MAX_SOURCES} sources.")
-    return dict(sorted(sizes, key=lambda row: (row.source is None, row.source)))
+def _chunk_of(rows: DataFrame, position: str, count: int) -> Column:
+    """Cuts the positions from 0 to ``count`` into equal, consecutive chunks."""
+    return _quotient(F.col(position), count // chunk_count(rows.sparkSession) + 1)
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Add a ``key`` to join sources by. Within a struct, null equals null."""
+    return rows.withColumn("key", F.struct("source"))
+
 
+def _numbered(sources: DataFrame, source_count: int) -> DataFrame:
+    """Add each source's ``number`` in order of code points, with the null source last."""
+    marked = sources.withColumn("unnamed", F.col("source").isNull())
+    in_order = SlicedWindow(marked, [], ["unnamed", "source"], source_count)
+    counted = in_order.scan(marked, earlier=sum_before(F.lit(1)))
+    return counted.select(*sources.columns, F.coalesce("earlier", F.lit(0)).alias("number"))
 
-def _slots(spark: SparkSession, plan: DataFrame, blocks: Sequence[int]) -> DataFrame:
-    """Every ``slot`` with its source's plan, and its point, which is the number of some block."""
-    total = sum(blocks)
-    point = (F.col("id").cast("decimal(19, 0)") * golden_step(total) % max(total, 1)).cast("bigint")
-    points = spark.range(total).select(F.col("id").alias("slot"), point.alias("block"))
-    return points.withColumn("number", interval_of(F.col("block"), blocks)).join(plan, "number")
 
+def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
+    """Add each source's ``weight``, which is 0 where none is given."""
+    if callable(weights):
+        weighted = weights(sources)
+    else:
+        rows = [{"source": source, "weight": weight} for source, weight in weights.items()]
+        given = _keyed(constant_table(sources.sparkSession, rows, "source string, weight double"))
+        weighted = _keyed(sources).join(given.drop("source"), "key", "left")
+    weight = F.coalesce(F.col("weight").cast("double"), F.lit(0.0))
+    checked = F.when((weight >= 0) & (weight < math.inf), weight)
+    refusal = F.raise_error("A weight must be finite and not negative.")
+    return weighted.select(*sources.columns, checked.otherwise(refusal).alias("weight"))
 
-def _fill_slots(slots: DataFrame, slot_count: int, block_words: int, seed: int) -> DataFrame:
+
+def _plan(targets: DataFrame, source_count: int, block_words: int) -> DataFrame:
+    """Add the ``words`` that each source gives, as so many ``blocks`` from ``first_block`` on."""
+    words = F.bround("target").cast("bigint")
+    blocks = _quotient(words + block_words - 1, block_words)
+    sized = targets.withColumns({"words": words, "blocks": blocks})
+    chunk = _chunk_of(sized, "number", source_count)
+    return with_offset(sized, "first_block", [], chunk, ["number"], F.col("blocks"))
+
+
+def _slots(plan: DataFrame, slot_count: int, block_words: int) -> DataFrame:
+    """Every ``slot`` with its point, the ``block``, and the ``number`` of the source that has it.
+
+    ``epoch`` counts how often that source has gone through all its words before the block.
+    """
+    spark, first, run = plan.sparkSession, F.col("first_block"), F.col("run")
+    last = first + F.col("blocks") - 1
+    epoch = _quotient((F.col("block") - first) * block_words, F.col("source_size"))
+    shares = (
+        plan.where(F.col("blocks") > 0)
+        .withColumn("run", F.explode(F.sequence(first, last, F.lit(_BLOCKS_PER_RUN))))
+        .repartition(shuffle_partitions(spark), run)
+        .withColumn("block", F.explode(F.sequence(run, F.least(run + _BLOCKS_PER_RUN - 1, last))))
+        .select("block", "number", epoch.alias("epoch"))
+    )
+    point = F.col("id").cast("decimal(19, 0)") * golden_step(slot_count) % max(slot_count, 1)
+    points = spark.range(slot_count).select("id", point.cast("bigint")).toDF("slot", "block")
+    return points.join(shares, "block")
+
+
+def _fill_slots(slots: DataFrame, slot_count: int, seed: int) -> DataFrame:
     """The ``block`` of every ``slot``. A source goes through its words before it repeats them."""
-    chunk = _quotient(F.col("slot"), slot_count // chunk_count(slots.sparkSession) + 1)
+    chunk = _chunk_of(slots, "slot", slot_count)
     turns = with_offset(slots.select("number", "slot"), "turn", ["number"], chunk, ["slot"])
-    start = (F.col("block") - F.col("first_block")) * block_words
-    blocks = slots.select("number", "block", _quotient(start, F.col("source_size")).alias("epoch"))
+    blocks = slots.select("number", "block", "epoch")
     shuffled = with_shuffled_offset(blocks, "turn", ["number"], "block", seed, tier=F.col("epoch"))
     return turns.join(shuffled, ["number", "turn"]).select("slot", "block")
 
@@ -165,36 +222,26 @@ def mix_sources(
     row without ``doc_id`` is left out. An empty table gives an empty mixture. Other columns are
     ignored.
     """
-    spark = docs.sparkSession
+    if share < 0:
+        raise ValueError("The share may not be negative.")
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint").alias("size")
     named = docs.where(F.col("doc_id").isNotNull())
-    sized = materialize(named.select("doc_id", "source", size).distinct(), "document-sizes")
-
-    sizes = _source_sizes(sized)
-    weight_of = weights(list(sizes)) if callable(weights) else weights
-    if share < 0 or any(weight < 0 for weight in weight_of.values()):
-        raise ValueError("Neither the share nor a weight may be negative.")
-    targets = capped_targets(
-        [weight_of.get(source, 0) for source in sizes],
-        [max_repeats * each for each in sizes.values()],
-        share * sum(sizes.values()),
-    )
-    words = [round(target) for target in targets]
-    blocks = [-(-each // block_words) for each in words]
-    columns = {
-        "source": sizes.keys(),
-        "number": range(len(sizes)),
-        "source_size": sizes.values(),
-        "target": targets,
-        "words": words,
-        "first_block": accumulate(blocks, initial=0),
-    }
-    rows = [dict(zip(columns, values)) for values in zip(*columns.values())]
-    plan = F.broadcast(constant_table(spark, rows, _PLAN))
-
-    documents = sized.join(plan, sized["source"].eqNullSafe(plan["source"])).drop(plan["source"])
-    slots = materialize(_slots(spark, plan, blocks), "mixture-slots")
-    filled = _fill_slots(slots, sum(blocks), block_words, seed)
+    with scratch_tables(docs.sparkSession, "mixture-plan") as store:
+        sized = store(named.select("doc_id", "source", size).distinct())
+        sources = store(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+        source_count, total = sources.agg(F.count("*"), F.sum("source_size")).first()
+
+        weighted = _weighted(_numbered(sources, source_count), weights)
+        capped = store(weighted.withColumn("cap", max_repeats * F.col("source_size")))
+        targets = capped_targets(capped, share * (total or 0)).drop("weight", "cap")
+        plan = store(_plan(targets, source_count, block_words))
+
+        slot_count = plan.agg(F.sum("blocks")).first()[0] or 0
+        slots = materialize(_slots(plan, slot_count, block_words), "mixture-slots")
+        planned = salted_join(_keyed(sized), _keyed(plan).drop("source"), ["key"], "doc_id")
+        documents = materialize(planned.drop("key", "blocks"), "mixture-documents")
+
+    filled = _fill_slots(slots, slot_count, seed)
     return Mixture(
         documents.select("doc_id", "source", "size", "source_size", "target"),
         filled.join(_cut_into_blocks(documents, block_words, seed), "block").drop("block"),

@@ -6,7 +6,6 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``pages`` (page_id,
 
 import logging
 import os
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +50,10 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
-def rotating_weights(sources: list[str | None]) -> dict[str | None, float]:
-    """The production weights, dealt to the sorted sources in turn."""
-    return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
+def rotating_weights(sources: DataFrame) -> DataFrame:
+    """The production weights, dealt to the numbered sources in turn."""
+    turn = (F.col("number") % len(SOURCE_WEIGHTS)).cast("int")
+    return sources.withColumn("weight", F.lit(list(SOURCE_WEIGHTS))[turn])
 
 
 def export_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -4,11 +4,13 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from bookwright.llm.mixing import capped_targets, golden_step, mix_sources
 from bookwright.llm.offsets import interval_of
-from bookwright.llm.queries import golden_ratio_mixture
+from bookwright.llm.queries import golden_ratio_mixture, rotating_weights
+from bookwright.session import constant_table
 from tests.compare import assert_same_rows, records
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, numbered, prose, words_of
 
@@ -30,10 +32,39 @@ def schedule(mixture) -> list[dict]:
     return records(mixture.schedule.orderBy("slot", "place"))
 
 
-def test_excess_is_shared_again_until_no_target_is_above_its_cap():
-    assert capped_targets([5, 2, 1, 0], [30, 45, 900, 900], 100) == [30, 45, 25, 0]
-    assert capped_targets([1, 1], [3, 0], 100) == [3, 0]
-    assert capped_targets([], [], 0) == []
+def test_excess_is_shared_again_until_no_target_is_above_its_cap(spark):
+    def targets(weights: list[float], caps: list[int]) -> list[float]:
+        rows = [dict(zip(("weight", "cap"), each)) for each in zip(weights, caps, strict=True)]
+        sources = constant_table(spark, rows, "weight double, cap bigint")
+        return [row.target for row in capped_targets(sources, 100).collect()]
+
+    assert targets([5, 2, 1, 0], [30, 45, 900, 900]) == [30, 45, 25, 0]
+    assert targets([1, 1], [3, 0]) == [3, 0]
+    assert targets([], []) == []
+
+
+def test_negative_weight_is_refused(spark):
+    with pytest.raises(SparkRuntimeException, match="not negative"):
+        mix_sources(documents(spark, ROWS), {"big": -1})
+
+
+def test_every_domain_can_be_a_source_beside_a_hot_one(spark):
+    domains, number = 210_000, F.col("id")
+    docs = spark.range(domains * 3 // 2).select(
+        number.alias("doc_id"),
+        F.when(number < domains, F.format_string("%06d.example", number)).alias("source"),
+        F.repeat(F.lit("a "), 16).alias("text"),
+    )
+    taken = mix_sources(docs, rotating_weights).taken()
+    turn = F.when(F.col("source").isNotNull(), F.col("doc_id") % 3).alias("turn")
+    sums = taken.groupBy(turn, "target").agg(F.sum("taken").alias("words")).collect()
+
+    unit = 16 * (domains * 3 // 2) / (8 * domains // 3 + 5)
+    targets = {0: 5 * unit, 1: 2 * unit, 2: unit, None: 5 * unit}
+    assert len(sums) == len(targets)
+    for row in sums:
+        assert row.target == pytest.approx(targets[row.turn], rel=1e-12)
+        assert row.words == round(row.target) * (1 if row.turn is None else domains // 3)
 
 
 @pytest.mark.parametrize("slots", [1, 2, 30030, 10**10, 2**40])
@@ -88,6 +119,11 @@ def test_partitioning_does_not_matter(spark, schedule):
     assert_same_rows(mix_sources(docs, WEIGHTS, block_words=BLOCK_WORDS).schedule, schedule)
 
 
+def test_splitting_hot_sources_does_not_matter(slicing_spark, schedule):
+    docs = documents(slicing_spark, ROWS)
+    assert_same_rows(mix_sources(docs, WEIGHTS, block_words=BLOCK_WORDS).schedule, schedule)
+
+
 def test_whole_documents_keep_their_columns(spark, mixture):
     docs = documents(spark, ROWS + ROWS[60:62])
     mixed = mixture.whole_documents(docs)
