@@ -23,7 +23,8 @@ def links_by_key(docs: DataFrame, key: str) -> DataFrame:
     """
     keyed = docs.select("doc_id", F.col(key).alias("key"))
     groups = keyed.groupBy("key").agg(F.min("doc_id").alias("neighbour"), F.count("*").alias("n"))
-    firsts = groups.where(F.col("n") > 1).drop("n")
+    # Spark cannot split the partitions of a join that feeds straight on an aggregation.
+    firsts = materialize(groups.where(F.col("n") > 1).drop("n"), "group-firsts")
     members = salted_join(keyed, firsts, ["key"], "doc_id")
     return members.where(F.col("doc_id") != F.col("neighbour")).select("doc_id", "neighbour")
 
