@@ -81,10 +81,10 @@ def salted_join(
     row_count: int | None = None,
     shaped_like: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join of ``rows`` with ``lookup``, which has at most one row per key.
+    """An inner or left join of ``rows`` with ``lookup``, which has few rows per key.
 
     The rows of a hot key are dealt out over several tasks by the hash of ``spread_by``, a column
-    that differs between them, and only that key's lookup row is copied to each of those tasks.
+    that differs between them, and only that key's lookup rows are copied to each of those tasks.
     Where ``rows`` are costly to compute, hot keys can be sought in the table ``shaped_like``.
     """
     sample = sample_groups(rows if shaped_like is None else shaped_like, keys, (), row_count)
