@@ -4,7 +4,8 @@ A *probe* is a benchmark item or a window of one, seen as a set of word shingles
 document, as long as the probe, matches if it holds a given share of that set. If m of a probe's n
 shingles are needed, the stretch must hold one of any n - m + 1 of them, so only that many are
 joined: those that are rarest in the corpus (Chaudhuri et al., 2006; Xiao et al., 2008). The corpus
-is scanned and never shuffled, so a passage that millions of documents share is no hot key.
+is scanned and never shuffled. Only the matches are, and those of a passage that millions of
+documents share are salted.
 """
 
 import math
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookwright.llm.text import TERM, limit_batches, text_or_empty
+from bookwright.operators.skew import salted_join
 from bookwright.session import materialize
 
 # Maps every byte to its lower case if that belongs to a term, and else to a space.
@@ -196,7 +198,8 @@ def contamination_report(docs: DataFrame, overlaps: Overlaps) -> DataFrame:
     stretches = overlaps.matches.select("doc_id", new_words.alias("new_words"))
     hit = stretches.groupBy("doc_id").agg(F.sum("new_words").alias("n_hit"))
 
-    sources = overlaps.matches.select("doc_id", "probe").distinct().join(overlaps.origins, "probe")
+    held = overlaps.matches.select("doc_id", "probe").distinct()
+    sources = salted_join(held, overlaps.origins, ["probe"], "doc_id", shaped_like=overlaps.matches)
     named = sources.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
     sized = docs.select("doc_id", F.size(_terms()).cast("bigint").alias("n_words"))

@@ -83,6 +83,16 @@ def test_filters_lose_no_partial_match_even_in_blocks(spark):
     assert_same_rows(overlaps.matches.select(*expected[0]), expected)
 
 
+def test_hot_passage_names_all_its_items_in_every_document(slicing_spark):
+    passage = prose(2, 12)
+    items = [(1, passage), (2, f"{passage} and more"), (3, prose(3, 12))]
+    rows = numbered([f"{prose(10 + n, 5)} {passage if n % 3 else ''}" for n in range(90)])
+    docs = documents(slicing_spark, rows)
+    report = contamination_report(docs, find_overlaps(docs, benchmark(slicing_spark, items)))
+    assert "salt" in report._jdf.queryExecution().optimizedPlan().toString()
+    assert_same_rows(report, [report_by_brute_force(row, items) for row in rows])
+
+
 def test_either_side_may_be_empty(spark):
     for rows, items in [([], [(1, "word")]), (numbered(["word"]), [])]:
         docs = documents(spark, rows)
