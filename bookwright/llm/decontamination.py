@@ -28,6 +28,9 @@ _TERM_BYTES = bytes(
     byte if re.fullmatch(TERM, chr(byte)) else ord(" ") for byte in bytes(range(256)).lower()
 )
 
+# The same, but with an x for every byte of a term.
+_TERM_MARKS = re.sub(b"[^ ]", b"x", _TERM_BYTES)
+
 # What a shingle costs in a broadcast table, beyond its text.
 _ENTRY_BYTES = 48
 
@@ -55,6 +58,16 @@ def _terms() -> Column:
     return F.coalesce(split(text_or_empty().cast("binary")), F.array())
 
 
+def _count_terms(texts: pa.Array) -> pa.Array:
+    marked = (b" " + text.as_py().translate(_TERM_MARKS) for text in texts)
+    return pa.array([marks.count(b" x") for marks in marked], pa.int64())
+
+
+def _token(shingle: Column) -> Column:
+    """The join key of a shingle. An array of words hashes like those words as arguments."""
+    return F.xxhash64(F.split(shingle, " "))
+
+
 def _shingles(words: Column, width: Column) -> Column:
     starts = F.sequence(F.lit(1), F.size(words) - width + 1)
     return F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
@@ -86,7 +99,10 @@ def _probes(origins: DataFrame, threshold: float, shingle_words: int) -> DataFra
 
 
 def _occurrences(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """A row for every shingle of every document. Generated code shares ``words`` among them."""
+    """A row with the :func:`_token` of every shingle of every document.
+
+    Generated code shares ``words`` among these rows, and hashes them where they lie.
+    """
     split = docs.select("doc_id", _terms().alias("words"))
     places = split.select("*", F.posexplode_outer("words").alias("at", "word"))
     at, width = F.col("at"), F.col("width")
@@ -94,21 +110,21 @@ def _occurrences(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
     return (
         places.withColumn("width", F.explode(F.lit(list(widths))))
         .where(at + width <= F.size("words"))
-        .withColumn("token", F.xxhash64(F.concat_ws(" ", "word", *rest)))
+        .select("doc_id", "words", at, F.xxhash64("word", *rest).alias("token"))
     )
 
 
 def _prefix_index(probes: DataFrame, occurrences: DataFrame) -> DataFrame:
     """A row for each prefix ``token`` of each probe, with its ``rank`` by rarity."""
     entries = probes.select("probe", F.explode("shingles").alias("shingle"))
-    entries = entries.withColumn("token", F.xxhash64("shingle"))
+    entries = entries.withColumn("token", _token(F.col("shingle")))
     wanted = F.broadcast(entries.select("token").distinct())
     counts = occurrences.join(wanted, "token", "left_semi").groupBy("token").count()
     counted = entries.join(counts, "token", "left").fillna({"count": 0})
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     ordered = counted.groupBy("probe").agg(rarest_first.alias("shingles"))
     prefix = F.slice("shingles", 1, F.size("shingles") - F.col("needed") + 1)
-    tokens = F.transform(prefix, lambda shingle: F.xxhash64(shingle))
+    tokens = F.transform(prefix, _token)
     joined = probes.drop("shingles").join(ordered, "probe")
     return joined.select("*", F.posexplode(tokens).alias("rank", "token"))
 
@@ -118,8 +134,8 @@ def _match(occurrences: DataFrame, index: DataFrame) -> DataFrame:
     # Length bound: the stretches that hold the shared shingle must lie within the document.
     origin = F.greatest(F.lit(0), at + width - length)
     candidates = (
-        occurrences.join(F.broadcast(index), ["token", "width"])
-        .where(length <= F.size("words"))
+        occurrences.join(F.broadcast(index), "token")
+        .where(origin + length <= F.size("words"))
         .withColumn("origin", origin)
         .withColumn("context", F.slice("words", origin + 1, at + length - origin))
         .drop("words")
@@ -202,7 +218,8 @@ def contamination_report(docs: DataFrame, overlaps: Overlaps) -> DataFrame:
     sources = salted_join(held, overlaps.origins, ["probe"], "doc_id", shaped_like=overlaps.matches)
     named = sources.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
-    sized = docs.select("doc_id", F.size(_terms()).cast("bigint").alias("n_words"))
+    n_words = F.arrow_udf(_count_terms, "bigint")(text_or_empty().cast("binary"))
+    sized = docs.select("doc_id", n_words.alias("n_words"))
     return sized.join(hit.join(named, "doc_id"), "doc_id", "left").select(
         "doc_id",
         "n_words",
