@@ -2,6 +2,9 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``docs`` are all the rows that the stage before
 it kept and ``sf_dir`` is the folder of the corpus tables. All but the last return documents.
+
+In every stage, texts of any length are processed whole and an empty table gives an empty result.
+Further columns pass through unchanged, whatever their names, until the last stage ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,29 +19,49 @@ from bookwright.session import scratch_tables
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those that no language wins by a clear margin."""
+    """Drop the documents without letters, and those that no language wins by a clear margin.
+
+    So null and empty texts go, as do ties between languages. Repeated rows are each judged alone.
+    A row without ``lang`` or ``doc_id`` is judged but not learned from; with nothing to learn from,
+    all rows go.
+    """
     dictionaries = fit_dictionaries(docs.where(~is_held_out()))
     judged = identify_language(docs.select("text", F.struct("*").alias("row")), dictionaries)
     return judged.where(~F.col("rejected")).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of every group of documents whose fingerprints are linked."""
+    """Keep the first of every group of documents whose fingerprints are linked.
+
+    Null and empty texts form one group. Among copies the smallest ``doc_id`` stays, a repeated row
+    stays once, and a row without ``doc_id`` goes.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat ten words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that repeat ten words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay. Repeated rows go or stay together, as do all without ``doc_id``.
+    """
     return drop_contaminated(docs, find_overlaps(docs, corpus_table(spark, sf_dir, "benchmark")))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that every source comes to its target."""
+    """Repeat or leave out documents so that every source comes to its target.
+
+    Null is a source like any other. Texts without a word and rows without ``doc_id`` go, and a
+    repeated row counts once. A hash of ``doc_id`` decides which of a source's documents come first.
+    """
     return mix_sources(docs, rotating_weights).whole_documents(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and list each document's place, length and checksum in them."""
+    """Write the token files, and list each document's place, length and checksum in them.
+
+    A null or empty text is only the end id. Repeated rows are all written, next to each other, and
+    rows without ``doc_id`` come first.
+    """
     return export_tokens(docs)
 
 
