@@ -1,4 +1,4 @@
-"""The stages in turn, on the sample corpus with planted documents."""
+"""The stages in turn on the sample corpus with planted documents, and each alone on odd rows."""
 
 from collections import Counter
 
@@ -8,10 +8,24 @@ import corpus_pipeline
 from bookwright.llm.queries import corpus_table
 from bookwright.session import materialize
 from tests.compare import records
-from tests.llm.corpus import ODD_TEXTS, documents, words_of
+from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, numbered, prose, words_of
 
 NO_LETTERS, COPY, LEAK, FIRST_ODD = range(10**6, 10**6 + 4)
 
+# Made up for the tests: the odd texts, a long one, a repeated row and a row without id.
+WORDLESS, REPEATED, LONG = (0, 1, 2), 4, len(ODD_TEXTS)
+ODD_ROWS = numbered([*ODD_TEXTS, LONG_TEXT])
+ODD_ROWS += [ODD_ROWS[REPEATED], {"doc_id": None, "text": prose(1, 40)}]
+ODD_IDS = Counter(row["doc_id"] for row in ODD_ROWS)
+
+
+def kept_ids(stage, spark, rows: list[dict], folder: str) -> Counter:
+    """How often ``stage`` returns each id. Every row that it returns must be one it was given."""
+    docs = documents(spark, rows)
+    given, kept = records(docs), records(stage(spark, docs, folder))
+    assert all(row in given for row in kept)
+    return Counter(row["doc_id"] for row in kept)
+
 
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, sample, sample_dir):
     item = pq.read_table(f"{sample_dir}/benchmark.parquet")["text"][0].as_py()
@@ -39,6 +53,40 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, sample, sample_dir
     assert [row["start"] for row in written] == [0, *ends[:-1]]
 
 
+def test_language_stage_on_odd_rows(spark, sample, sample_dir):
+    clear = max(sample, key=lambda row: len(set(words_of(row["text"]))))["text"]
+    unclear = [(-1, None), (-2, ""), (-3, "1 + 1"), (-4, "q")]
+    planted = [*unclear, (-5, clear), (-5, clear), (-6, f"{clear} " * 20), (None, clear)]
+    rows = [*sample, *[{"doc_id": doc_id, "text": text} for doc_id, text in planted]]
+    kept = kept_ids(corpus_pipeline.keep_identified_languages, spark, rows, sample_dir)
+    assert [kept[doc_id] for doc_id in dict(planted)] == [0, 0, 0, 0, 2, 1, 1]
+    assert not kept_ids(corpus_pipeline.keep_identified_languages, spark, ODD_ROWS, sample_dir)
+
+
+def test_near_duplicate_stage_on_odd_rows(spark, sample_dir):
+    kept = kept_ids(corpus_pipeline.keep_one_of_each_group, spark, ODD_ROWS, sample_dir)
+    assert kept == Counter(ODD_IDS.keys() - {None, *WORDLESS[1:]})
+
+
+def test_decontamination_stage_on_odd_rows(spark, as_folder):
+    items = [(1, ODD_TEXTS[REPEATED]), (2, " ".join(LONG_TEXT.split()[-10:])), (3, None)]
+    folder = as_folder(benchmark=spark.createDataFrame(items, "item_id long, text string"))
+    kept = kept_ids(corpus_pipeline.keep_uncontaminated, spark, ODD_ROWS, folder)
+    assert kept == Counter(ODD_IDS.keys() - {REPEATED, LONG})
+
+
+def test_mixing_stage_on_odd_rows(spark, sample_dir):
+    kept = kept_ids(corpus_pipeline.mix_to_weights, spark, ODD_ROWS, sample_dir)
+    assert kept == Counter(ODD_IDS.keys() - {None, *WORDLESS})
+
+
+def test_token_stage_on_odd_rows(spark, sample_dir):
+    index = corpus_pipeline.write_tokens(spark, documents(spark, ODD_ROWS), sample_dir)
+    written = records(index.orderBy("start"))
+    assert [row["doc_id"] for row in written] == [None, *sorted([*range(LONG + 1), REPEATED])]
+    assert tuple(row["doc_id"] for row in written if row["n_tokens"] == 1) == WORDLESS
+
+
 def test_empty_corpus_runs_through(spark, sample_dir, as_folder):
     benchmark = corpus_table(spark, sample_dir, "benchmark")
     folder = as_folder(documents=documents(spark, []), benchmark=benchmark)
